@@ -12,23 +12,28 @@ Shift rules over the passes of the last ``lookback_days`` before ``as_of``:
   last pass. A shift ends at the earliest boundary strictly after its start;
   none means it is still open.
 
-Both steps are as-of joins per employee (see :mod:`stockyard.operators.asof`),
-split into day buckets so a very busy badge does not land in one task.
+Every step carries the run time in an ``as_of`` column and partitions by it,
+so one job can compute many runs (a backfill) and a single run is simply a
+batch of one. Both shift steps are as-of joins per (run, employee), split
+into day buckets so a very busy badge does not land in one task.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.lookup import lookup, lookup_chain
-from stockyard.functions.time import hour_diff, lookback, ts_literal
+from stockyard.functions.time import hour_diff, minus_days, parse_ts, ts_literal
 from stockyard.operators.asof import asof_join
 
 DEFAULT_AS_OF = "2026-11-25 14:18:00"
 DAY = 86_400
+RUN = "as_of"
 
 
 @dataclass(frozen=True)
@@ -45,24 +50,47 @@ class ShiftRules:
 DEFAULT_SHIFT_RULES = ShiftRules()
 
 
-def window_events(turnstile: DataFrame, as_of, rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
-    """Passes with ``as_of - lookback_days <= dt <= as_of`` (repeated rows kept)."""
-    return turnstile.where(lookback("dt", as_of, rules.lookback_days))
+def as_runs(as_of) -> list[_dt.datetime]:
+    """One run time or a sequence of them, as a sorted list of datetimes."""
+    if isinstance(as_of, (str, _dt.datetime)):
+        return [parse_ts(as_of)]
+    return sorted(parse_ts(a) for a in as_of)
+
+
+def tag_runs(df: DataFrame, runs: Sequence[_dt.datetime], days: int, time_col: str = "dt") -> DataFrame:
+    """Rows inside each run's window ``[as_of - days, as_of]``, one copy per run.
+
+    The outer bounds are a plain filter on the raw column, so Parquet skips
+    everything outside the batch before any copy is made.
+    """
+    runs = list(runs)
+    t = F.col(time_col)
+    lo, hi = minus_days(ts_literal(runs[0]), days), ts_literal(runs[-1])
+    inside = df.where(t.between(lo, hi))
+    if len(runs) == 1:
+        return inside.withColumn(RUN, hi)
+    arr = F.array(*[ts_literal(a) for a in runs])
+    mine = F.filter(arr, lambda a: (t <= a) & (t >= a - F.expr(f"INTERVAL {int(days)} DAYS")))
+    return inside.withColumn(RUN, F.explode(mine))
 
 
 def previous_event(events: DataFrame, rows: DataFrame | None = None,
-                   bucket_seconds: int | None = DAY) -> DataFrame:
+                   bucket_seconds: int | None = DAY, by=(RUN, "employee_id")) -> DataFrame:
     """Add ``prev_dt``/``prev_is_in``: the employee's latest pass strictly before each row."""
     rows = events if rows is None else rows
-    return asof_join(rows, events, "employee_id", "dt", "dt",
+    return asof_join(rows, events, list(by), "dt", "dt",
                      {"dt": "prev_dt", "is_in": "prev_is_in"}, direction="backward",
                      strict=True, bucket_seconds=bucket_seconds)
 
 
-def shift_starts(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
-                 rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
-    """Entries that begin a shift, with the event before each."""
-    events = window_events(turnstile, as_of, rules).select("employee_id", "office_id", "dt", "is_in")
+def run_events(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
+               rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
+    """Passes inside each run's look-back window (repeated rows kept)."""
+    return tag_runs(turnstile.select("employee_id", "office_id", "dt", "is_in"), as_runs(as_of),
+                    rules.lookback_days)
+
+
+def starts_from_events(events: DataFrame, rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
     entries = events.where(F.col("is_in") == 1)
     with_prev = previous_event(events, entries, rules.bucket_seconds)
     gap = hour_diff("prev_dt", "dt")
@@ -70,51 +98,67 @@ def shift_starts(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
         F.col("prev_dt").isNull()
         | ((F.col("prev_is_in") == 0) & (gap > rules.gap_after_exit_h))
         | ((F.col("prev_is_in") == 1) & (gap > rules.gap_after_entry_h)))
-    return starts.select("employee_id", "office_id", F.col("dt").alias("dt_in"),
+    return starts.select(RUN, "employee_id", "office_id", F.col("dt").alias("dt_in"),
                          F.col("prev_dt").alias("dt_prev"),
                          F.col("prev_is_in").cast("int").alias("is_in_prev"))
 
 
-def shift_intervals_from(starts: DataFrame, events: DataFrame,
-                         rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
+def intervals_from(starts: DataFrame, events: DataFrame,
+                   rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
     """Close each start at the earliest boundary strictly after it."""
     boundaries = (starts.where(F.col("dt_prev").isNotNull())
-                  .select("employee_id", F.col("dt_prev").alias("b_dt"))
-                  .unionByName(events.groupBy("employee_id").agg(F.max("dt").alias("b_dt"))))
-    ends = asof_join(starts, boundaries, "employee_id", "dt_in", "b_dt",
+                  .select(RUN, "employee_id", F.col("dt_prev").alias("b_dt"))
+                  .unionByName(events.groupBy(RUN, "employee_id").agg(F.max("dt").alias("b_dt"))))
+    ends = asof_join(starts, boundaries, [RUN, "employee_id"], "dt_in", "b_dt",
                      {"b_dt": "dt_smena_end"}, direction="forward", strict=True,
                      bucket_seconds=rules.bucket_seconds)
-    return ends.select("employee_id", "office_id", F.col("dt_in").alias("dt_smena_start"),
+    return ends.select(RUN, "employee_id", "office_id", F.col("dt_in").alias("dt_smena_start"),
                        "dt_smena_end")
 
 
+def shift_starts(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
+                 rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
+    """Entries that begin a shift, with the event before each (``as_of`` column kept)."""
+    return starts_from_events(run_events(turnstile, as_of, rules), rules)
+
+
 def shift_intervals(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
                     rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
-    """Shifts of every employee over the look-back window (end NULL when open)."""
-    events = window_events(turnstile, as_of, rules).select("employee_id", "office_id", "dt", "is_in")
-    return shift_intervals_from(shift_starts(turnstile, as_of, rules), events, rules)
+    """Shifts of every employee in each run's window (end NULL when open)."""
+    events = run_events(turnstile, as_of, rules)
+    return intervals_from(starts_from_events(events, rules), events, rules)
 
 
-def latest_pass_time(turnstile: DataFrame, as_of) -> DataFrame:
-    """One-row frame: the latest pass at or before ``as_of`` of anyone."""
-    return (turnstile.where(F.col("dt") <= ts_literal(as_of))
-            .agg(F.max("dt").alias("latest_dt")))
+def latest_pass_times(turnstile: DataFrame, as_of) -> dict[_dt.datetime, _dt.datetime | None]:
+    """Latest pass of anyone at or before each run time.
 
+    One conditional aggregation over the log returns one value per run to the
+    Spark driver; the values then fold into the plan as literals.
+    """
+    runs = as_runs(as_of)
+    aggs = [F.max(F.when(F.col("dt") <= ts_literal(a), F.col("dt"))).alias(f"r{i}")
+            for i, a in enumerate(runs)]
+    row = turnstile.where(F.col("dt") <= ts_literal(runs[-1])).agg(*aggs).first()
+    return {a: row[f"r{i}"] for i, a in enumerate(runs)}
 
-def open_shifts(intervals: DataFrame, latest_dt) -> DataFrame:
-    """Open shifts with their age in clock hours up to ``latest_dt``.
 
-    ``latest_dt`` is a timestamp value (the latest pass of anyone), passed as
-    a literal so the filter and arithmetic fold into the plan.
-    """
-    latest = ts_literal(latest_dt) if latest_dt is not None else F.lit(None).cast("timestamp_ntz")
+def _per_run(values: dict, dtype: str = "timestamp_ntz") -> Column:
+    """A column holding ``values[as_of]`` for the row's run."""
+    expr = F.lit(None).cast(dtype)
+    for run, value in values.items():
+        lit = ts_literal(value) if value is not None else F.lit(None).cast(dtype)
+        expr = F.when(F.col(RUN) == ts_literal(run), lit).otherwise(expr)
+    return expr
+
+
+def open_shifts(intervals: DataFrame, latest: dict) -> DataFrame:
+    """Open shifts with their age in clock hours up to the run's latest pass of anyone."""
     return (intervals.where(F.col("dt_smena_end").isNull())
-            .select("employee_id", "office_id", "dt_smena_start",
-                    hour_diff("dt_smena_start", latest).alias("age_h")))
+            .select(RUN, "employee_id", "office_id", "dt_smena_start",
+                    hour_diff("dt_smena_start", _per_run(latest)).alias("age_h")))
 
 
-def employee_department_rollup(dim_employee: DataFrame, dim_department: DataFrame,
-                               employee_rows: int | None = None) -> DataFrame:
+def employee_department_rollup(dim_employee: DataFrame, dim_department: DataFrame) -> DataFrame:
     """Department and its two parent levels for every employee (0 when missing)."""
     base = dim_employee.select("employee_id",
                                F.coalesce("department_id", F.lit(0).cast("long")).alias("dept_id"))
@@ -129,7 +173,7 @@ def open_long_shifts(open_: DataFrame, rollup: DataFrame,
     long_ = open_.where(F.col("age_h").between(rules.min_open_h, rules.max_open_h))
     joined = long_.join(rollup, "employee_id", "left")
     zero = F.lit(0).cast("long")
-    return joined.select("employee_id", "dt_smena_start", "office_id",
+    return joined.select(RUN, "employee_id", "dt_smena_start", "office_id",
                          F.col("age_h").alias("diff_h"),
                          F.coalesce("dept_id", zero).alias("dept_id"),
                          F.coalesce("parent_dept_id", zero).alias("parent_dept_id"),
@@ -138,43 +182,54 @@ def open_long_shifts(open_: DataFrame, rollup: DataFrame,
 
 def recent_operation_counts(operations: DataFrame, dim_prodtype: DataFrame, as_of=DEFAULT_AS_OF,
                             rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
-    """Operations per employee and type over the last ``operations_days`` days."""
-    counts = (operations.where(lookback("dt", as_of, rules.operations_days)
-                               & F.col("employee_id").isNotNull())
-              .groupBy("employee_id", "prodtype_id").agg(F.count(F.lit(1)).alias("qty_opers")))
+    """Operations per run, employee and type over the run's last ``operations_days`` days."""
+    ops = tag_runs(operations.select("employee_id", "prodtype_id", "dt")
+                   .where(F.col("employee_id").isNotNull()),
+                   as_runs(as_of), rules.operations_days)
+    counts = ops.groupBy(RUN, "employee_id", "prodtype_id").agg(F.count(F.lit(1)).alias("qty_opers"))
     # Operation types form a small, fixed-size dictionary: broadcast it.
     counts = lookup(counts, dim_prodtype, "prodtype_id", "prodtype_id",
                     {"ProdTypePart_id": "ProdTypePart_id"}, default=0, broadcast=True)
-    return counts.select("employee_id", "ProdTypePart_id", "prodtype_id", "qty_opers")
+    return counts.select(RUN, "employee_id", "ProdTypePart_id", "prodtype_id", "qty_opers")
 
 
-def shift_hours(start="dt_smena_start", end="dt_smena_end"):
+def shift_hours(start="dt_smena_start", end="dt_smena_end") -> Column:
     return hour_diff(start, end)
 
 
 def avg_shift_duration(intervals: DataFrame) -> DataFrame:
-    """Mean closed-shift length per employee, rounded half to even."""
+    """Mean closed-shift length per run and employee, rounded half to even."""
     return (intervals.where(F.col("dt_smena_end").isNotNull())
-            .groupBy("employee_id")
+            .groupBy(RUN, "employee_id")
             .agg(F.bround(F.avg(shift_hours()), 0).cast("double").alias("avg_smena_duration")))
 
 
-def long_shift_report(intervals: DataFrame, latest_dt, rollup: DataFrame, operations: DataFrame,
+REPORT_COLUMNS = ["employee_id", "office_id", "dt_smena_start", "parent2_dept_id", "prodtype_id",
+                  "diff_h", "avg_smena_duration", "ProdTypePart_id", "qty_opers", "dt_last_load"]
+
+
+def long_shift_report(turnstile: DataFrame, operations: DataFrame, rollup: DataFrame,
                       dim_prodtype: DataFrame, as_of=DEFAULT_AS_OF,
-                      rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
-    """One row per open long shift and operation type of its employee.
+                      rules: ShiftRules = DEFAULT_SHIFT_RULES,
+                      latest: dict | None = None) -> DataFrame:
+    """One row per open long shift and operation type of its employee, per run.
 
     Employees without a closed shift are dropped; an employee without recent
-    operations gets one row of zeros. ``dt_last_load`` is ``as_of``.
+    operations gets one row of zeros. ``dt_last_load`` is the run time.
     """
-    flagged = open_long_shifts(open_shifts(intervals, latest_dt), rollup, rules)
-    who = flagged.select("employee_id").distinct()
-    ops = recent_operation_counts(operations.join(who, "employee_id", "left_semi"),
-                                  dim_prodtype, as_of, rules)
-    avg = avg_shift_duration(intervals.join(who, "employee_id", "left_semi"))
+    runs = as_runs(as_of)
+    latest = latest if latest is not None else latest_pass_times(turnstile, runs)
+    intervals = shift_intervals(turnstile, runs, rules)
+    flagged = open_long_shifts(open_shifts(intervals, latest), rollup, rules)
+    who = flagged.select(RUN, "employee_id").distinct()
+    ops = recent_operation_counts(operations.join(who.select("employee_id").distinct(),
+                                                  "employee_id", "left_semi"),
+                                  dim_prodtype, runs, rules).join(who, [RUN, "employee_id"],
+                                                                  "left_semi")
+    avg = avg_shift_duration(intervals.join(who, [RUN, "employee_id"], "left_semi"))
     zero = F.lit(0).cast("long")
-    out = (flagged.join(ops, "employee_id", "left")
-           .join(avg, "employee_id", "inner"))
+    out = (flagged.join(ops, [RUN, "employee_id"], "left")
+           .join(avg, [RUN, "employee_id"], "inner"))
     return out.select(
         "employee_id", "office_id", "dt_smena_start", "parent2_dept_id",
         F.coalesce("prodtype_id", zero).alias("prodtype_id"),
@@ -182,13 +237,13 @@ def long_shift_report(intervals: DataFrame, latest_dt, rollup: DataFrame, operat
         "avg_smena_duration",
         F.coalesce("ProdTypePart_id", zero).alias("ProdTypePart_id"),
         F.coalesce("qty_opers", zero).alias("qty_opers"),
-        ts_literal(as_of).alias("dt_last_load"))
+        F.col(RUN).alias("dt_last_load"))
 
 
 def employee_shift_summary(intervals: DataFrame) -> DataFrame:
-    """Shifts, open shifts, total and longest closed hours per employee."""
+    """Shifts, open shifts, total and longest closed hours per run and employee."""
     closed_h = F.when(F.col("dt_smena_end").isNotNull(), shift_hours())
-    return (intervals.groupBy("employee_id")
+    return (intervals.groupBy(RUN, "employee_id")
             .agg(F.count(F.lit(1)).alias("shifts"),
                  F.count(F.when(F.col("dt_smena_end").isNull(), 1)).alias("open_shifts"),
                  F.coalesce(F.sum(closed_h), F.lit(0).cast("long")).alias("closed_hours"),
@@ -199,7 +254,7 @@ def shift_duration_quantiles(intervals: DataFrame, accuracy: int = 10_000) -> Da
     """Approximate median and 90th percentile of closed-shift hours per office."""
     hours = shift_hours()
     return (intervals.where(F.col("dt_smena_end").isNotNull())
-            .groupBy("office_id")
+            .groupBy(RUN, "office_id")
             .agg(F.count(F.lit(1)).alias("shifts"),
                  F.percentile_approx(hours, 0.5, accuracy).cast("long").alias("p50_h"),
                  F.percentile_approx(hours, 0.9, accuracy).cast("long").alias("p90_h")))
@@ -216,44 +271,52 @@ def operations_per_shift(intervals: DataFrame, operations: DataFrame) -> DataFra
 
     Shifts are joined to operations on (employee, day) after spreading each
     shift over the days it touches, so the join never pairs all operations of
-    an employee with all its shifts.
+    an employee with all its shifts. Repeated shifts are counted once and
+    repeated in the output.
     """
+    keys = [RUN, "employee_id", "office_id", "dt_smena_start", "dt_smena_end"]
     closed = (intervals.where(F.col("dt_smena_end").isNotNull())
-              .groupBy("employee_id", "office_id", "dt_smena_start", "dt_smena_end")
-              .agg(F.count(F.lit(1)).alias("copies")))
-    spread = _day_buckets(closed, "dt_smena_end")
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")))
+    spread = _day_buckets(closed.drop("copies"), "dt_smena_end")
     ops = (operations.where(F.col("employee_id").isNotNull())
            .select("employee_id", "item_id", "dt", F.to_date("dt").alias("day")))
     hits = (spread.join(ops, ["employee_id", "day"])
             .where((F.col("dt") >= F.col("dt_smena_start")) & (F.col("dt") < F.col("dt_smena_end"))))
-    stats = (hits.groupBy("employee_id", "office_id", "dt_smena_start", "dt_smena_end")
+    stats = (hits.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("qty_opers"),
                   F.count_distinct(F.when(F.col("item_id") > 0, F.col("item_id"))).alias("items")))
-    keys = ["employee_id", "office_id", "dt_smena_start", "dt_smena_end"]
-    out = closed.join(stats, [closed[k].eqNullSafe(stats[k]) for k in keys], "left").select(
-        *[closed[k] for k in keys], "copies",
-        F.coalesce("qty_opers", F.lit(0).cast("long")).alias("qty_opers"),
-        F.coalesce("items", F.lit(0).cast("long")).alias("items"))
+    zero = F.lit(0).cast("long")
+    stats = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "qty_opers", "items")
+    same = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
+    out = closed.join(stats, same, "left").select(
+        *keys, "copies",
+        F.coalesce("qty_opers", zero).alias("qty_opers"),
+        F.coalesce("items", zero).alias("items"))
     return (out.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
             .drop("_copy", "copies"))
 
 
 def operations_outside_shifts(intervals: DataFrame, operations: DataFrame, as_of=DEFAULT_AS_OF,
                               rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
-    """Recent operations of employees with shifts that fall in none of their shifts."""
-    as_of_lit = ts_literal(as_of)
-    cover = (intervals.select("employee_id", "dt_smena_start", "dt_smena_end").distinct()
-             .withColumn("_until", F.coalesce("dt_smena_end", as_of_lit)))
+    """Operations in each run's window, of employees with shifts, that fall in none of them.
+
+    Closed shifts cover ``[start, end)``, open ones ``[start, as_of]``. The
+    test is an anti join on (run, employee, day) with the time condition, so
+    repeated operation rows stay repeated.
+    """
+    cover = (intervals.select(RUN, "employee_id", "dt_smena_start", "dt_smena_end").distinct()
+             .withColumn("_until", F.coalesce("dt_smena_end", F.col(RUN))))
     spread = _day_buckets(cover, "_until").select(
-        F.col("employee_id").alias("_e"), F.col("day").alias("_d"), "dt_smena_start",
-        "dt_smena_end")
-    ops = (operations.where(lookback("dt", as_of, rules.lookback_days))
-           .select("item_id", "employee_id", "prodtype_id", "dt")
-           .join(intervals.select("employee_id").distinct(), "employee_id", "left_semi")
+        F.col(RUN).alias("_r"), F.col("employee_id").alias("_e"), F.col("day").alias("_d"),
+        "dt_smena_start", "dt_smena_end")
+    ops = (tag_runs(operations.select("item_id", "employee_id", "prodtype_id", "dt"),
+                    as_runs(as_of), rules.lookback_days)
+           .join(intervals.select(RUN, "employee_id").distinct(), [RUN, "employee_id"], "left_semi")
            .withColumn("_day", F.to_date("dt")))
-    inside = ((F.col("employee_id") == F.col("_e")) & (F.col("_day") == F.col("_d"))
+    inside = ((F.col(RUN) == F.col("_r")) & (F.col("employee_id") == F.col("_e"))
+              & (F.col("_day") == F.col("_d"))
               & (F.col("dt") >= F.col("dt_smena_start"))
-              & (F.when(F.col("dt_smena_end").isNull(), F.col("dt") <= as_of_lit)
-                 .otherwise(F.col("dt") < F.col("dt_smena_end"))))
-    return (ops.join(spread, inside, "left_anti")
-            .select("item_id", "employee_id", "prodtype_id", "dt"))
+              & F.when(F.col("dt_smena_end").isNull(), F.col("dt") <= F.col(RUN))
+                 .otherwise(F.col("dt") < F.col("dt_smena_end")))
+    return ops.join(spread, inside, "left_anti").select(RUN, "item_id", "employee_id",
+                                                        "prodtype_id", "dt")
