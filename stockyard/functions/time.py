@@ -59,7 +59,7 @@ def seconds_between(a, b) -> Column:
 def truncate_to(t, unit: str) -> Column:
     """Truncate an NTZ timestamp to ``SECOND``, ``MINUTE`` or ``HOUR``; stays NTZ."""
     unit = unit.upper()
-    return F.timestampadd(unit, F.timestamp_diff(unit, ts_literal(EPOCH), _col(t)),
+    return F.timestamp_add(unit, F.timestamp_diff(unit, ts_literal(EPOCH), _col(t)),
                           ts_literal(EPOCH))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockyard.plans.orders import history as hist
 from stockyard.plans.orders import stages as st
 from stockyard.session import table_root
 from stockyard.sinks.refresh import publish_full_refresh, read_current
@@ -104,3 +105,27 @@ def delivery_backlog_job(spark: SparkSession, root: str) -> DataFrame:
 def sample_report_for_audit_job(spark: SparkSession, root: str, fraction: float = 0.01,
                                 seed: int = 17) -> DataFrame:
     return st.sample_for_audit(order_stage_report_compute(spark, root), fraction, seed)
+
+
+def order_log_dedup_job(spark: SparkSession, root: str) -> DataFrame:
+    return hist.order_log_dedup(read_table(spark, root, "order_log"))
+
+
+def position_current_row_job(spark: SparkSession, root: str) -> DataFrame:
+    return hist.position_current_row(read_table(spark, root, "order_log"))
+
+
+def status_dwell_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return hist.status_dwell_times(read_table(spark, root, "order_log"))
+
+
+def late_order_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    return hist.late_order_rows(read_table(spark, root, "order_log"))
+
+
+def delivery_date_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return hist.delivery_date_changes(read_table(spark, root, "order_log"))
+
+
+def shared_item_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    return hist.shared_item_groups(read_table(spark, root, "order_log"))

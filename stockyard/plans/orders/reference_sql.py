@@ -179,3 +179,44 @@ SELECT a.stage stage_from, b.stage stage_to, count(*)::BIGINT positions
 FROM a FULL OUTER JOIN b ON a.position_id = b.position_id
 GROUP BY a.stage, b.stage
 """
+
+ORDER_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM order_log"
+
+POSITION_CURRENT_ROW_SQL = """
+SELECT log_id, position_id, item_id, status_id, dt, delivery_dt, is_marketplace FROM (
+  SELECT *, row_number() OVER (PARTITION BY position_id ORDER BY log_id DESC) rn
+  FROM (SELECT DISTINCT * FROM order_log)) WHERE rn = 1
+"""
+
+STATUS_DWELL_TIMES_SQL = """
+SELECT log_id, position_id, status_id, dt, next_dt,
+       date_diff('second', dt, next_dt) dwell_seconds FROM (
+  SELECT *, lead(dt) OVER (PARTITION BY position_id ORDER BY dt, log_id) next_dt
+  FROM (SELECT DISTINCT * FROM order_log))
+"""
+
+LATE_ORDER_ROWS_SQL = """
+SELECT log_id, position_id, dt, prior_max_dt, date_diff('second', dt, prior_max_dt) lag_seconds
+FROM (SELECT *, max(dt) OVER (PARTITION BY position_id ORDER BY log_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) prior_max_dt
+      FROM (SELECT DISTINCT * FROM order_log))
+WHERE dt < prior_max_dt
+"""
+
+DELIVERY_DATE_CHANGES_SQL = """
+SELECT position_id, arg_min(delivery_dt, log_id) first_delivery_dt,
+       arg_max(delivery_dt, log_id) last_delivery_dt, count(DISTINCT delivery_dt) dates
+FROM order_log WHERE delivery_dt IS NOT NULL GROUP BY position_id
+HAVING count(DISTINCT delivery_dt) >= 2
+"""
+
+SHARED_ITEM_GROUPS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT position_id, item_id FROM order_log WHERE item_id > 0),
+pp AS (SELECT DISTINCT a.position_id p, b.position_id q FROM e a JOIN e b USING (item_id)),
+reach(p, q) AS (
+  SELECT p, q FROM pp
+  UNION
+  SELECT r.p, pp.q FROM reach r JOIN pp ON pp.p = r.q),
+g AS (SELECT p position_id, min(q) group_id FROM reach GROUP BY p)
+SELECT position_id, group_id, count(*) OVER (PARTITION BY group_id) group_positions FROM g
+"""

@@ -1,0 +1,46 @@
+"""DuckDB statements of what the storage-place queries return, used to test them."""
+
+_LAST_PLACE = """
+SELECT item_id, mx FROM (
+  SELECT item_id, mx, row_number() OVER (PARTITION BY item_id ORDER BY dt DESC, mx DESC) rn
+  FROM item_places WHERE isdeleted = 0 AND mx <> 0) WHERE rn = 1
+"""
+
+PLACE_OCCUPANCY_SQL = f"""
+SELECT l.mx, coalesce(d.mx_type_id, 0) mx_type_id, count(*) items
+FROM ({_LAST_PLACE}) l LEFT JOIN dim_place d USING (mx)
+WHERE l.item_id > 0 GROUP BY l.mx, coalesce(d.mx_type_id, 0)
+"""
+
+PLACE_TYPE_ITEM_COUNTS_SQL = f"""
+SELECT coalesce(d.mx_type_id, 0) mx_type_id, count(*) items, count(DISTINCT l.mx) places
+FROM ({_LAST_PLACE}) l LEFT JOIN dim_place d USING (mx)
+WHERE l.item_id > 0 GROUP BY 1
+"""
+
+ITEM_MOVES_PER_DAY_SQL = """
+SELECT p.dt::DATE AS day, coalesce(d.mx_type_id, 0) mx_type_id, count(*) moves,
+       count(DISTINCT p.item_id) items
+FROM item_places p LEFT JOIN dim_place d USING (mx)
+WHERE p.isdeleted = 0 AND p.mx <> 0 GROUP BY 1, 2
+"""
+
+ITEM_PLACE_AT_OPERATION_SQL = """
+WITH mv AS (SELECT item_id, dt, max(mx) mx FROM item_places
+            WHERE isdeleted = 0 AND mx <> 0 GROUP BY item_id, dt),
+o AS (SELECT o.item_id, o.employee_id, o.prodtype_id, o.dt,
+             (SELECT max(m.dt) FROM mv m WHERE m.item_id = o.item_id AND m.dt < o.dt) place_dt
+      FROM operations o WHERE o.item_id > 0)
+SELECT o.item_id, o.employee_id, o.prodtype_id, o.dt, mv.mx, o.place_dt
+FROM o LEFT JOIN mv ON mv.item_id = o.item_id AND mv.dt = o.place_dt
+"""
+
+ITEM_STATE_AT_OPERATION_SQL = """
+WITH sv AS (SELECT item_id, dt, max(state_id) state_id FROM item_states
+            WHERE state_id IS NOT NULL GROUP BY item_id, dt),
+o AS (SELECT o.item_id, o.employee_id, o.prodtype_id, o.dt,
+             (SELECT max(s.dt) FROM sv s WHERE s.item_id = o.item_id AND s.dt < o.dt) state_dt
+      FROM operations o WHERE o.item_id > 0)
+SELECT o.item_id, o.employee_id, o.prodtype_id, o.dt, sv.state_id, o.state_dt
+FROM o LEFT JOIN sv ON sv.item_id = o.item_id AND sv.dt = o.state_dt
+"""
