@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.plans.workforce import departments as dp
+from stockyard.plans.workforce import estimates as est
 from stockyard.plans.workforce import passes as ps
 from stockyard.plans.workforce import work as wk
 from stockyard.sources.dictionaries import check_dictionary
@@ -92,3 +93,15 @@ def department_headcount_rollup_job(spark: SparkSession, root: str) -> DataFrame
     check_dictionary(emp, "dim_employee")
     check_dictionary(dept, "dim_department")
     return dp.department_headcount_rollup(emp, dept)
+
+
+def approx_daily_active_employees_job(spark: SparkSession, root: str) -> DataFrame:
+    return est.approx_daily_active_employees(_turnstile(spark, root))
+
+
+def approx_distinct_items_operated_job(spark: SparkSession, root: str) -> DataFrame:
+    return est.approx_distinct_items_operated(_operations(spark, root))
+
+
+def approx_operation_heavy_hitters_job(spark: SparkSession, root: str) -> DataFrame:
+    return est.operation_heavy_hitters(_operations(spark, root))

@@ -27,3 +27,8 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -50,11 +50,21 @@ def new_version_name() -> str:
 
 
 def publish_full_refresh(df: DataFrame, root: str, sort_by: list[str] | None = None,
-                         partitions: int | None = None) -> str:
-    """Write ``df`` as a new committed version of the table at ``root``; returns its path."""
+                         partitions: int | None = None,
+                         partition_by: list[str] | None = None,
+                         version: str | None = None) -> str:
+    """Write ``df`` as a new committed version of the table at ``root``; returns its path.
+
+    ``version`` names the version explicitly (names must sort in publication
+    order); by default it is the current UTC time plus a random suffix.
+    """
     out = df if not sort_by else sorted_for_write(df, sort_by, partitions)
-    path = f"{root.rstrip('/')}/{new_version_name()}"
-    out.write.mode("errorifexists").parquet(path)
+    name = f"{VERSION_PREFIX}{version}" if version else new_version_name()
+    path = f"{root.rstrip('/')}/{name}"
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
