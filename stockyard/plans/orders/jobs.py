@@ -129,3 +129,48 @@ def delivery_date_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_item_groups_job(spark: SparkSession, root: str) -> DataFrame:
     return hist.shared_item_groups(read_table(spark, root, "order_log"))
+
+
+def _stage_rows(spark: SparkSession, root: str, stage: int) -> DataFrame:
+    """Report rows claimed by one stage rule."""
+    return order_stage_report_compute(spark, root).where(f"stage = {int(stage)}")
+
+
+def stage_9_item_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Positions whose item's latest state is a stage-9 code (one position per item)."""
+    return _stage_rows(spark, root, 9)
+
+
+def stage_8_place_type_job(spark: SparkSession, root: str) -> DataFrame:
+    """Positions whose item's current place has a stage-8 place type (one per item)."""
+    return _stage_rows(spark, root, 8)
+
+
+def stage_7_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return _stage_rows(spark, root, 7)
+
+
+def stage_3_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return _stage_rows(spark, root, 3)
+
+
+def stage_6_operation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Positions claimed by the item's latest stage-6 operation (latest start before it)."""
+    return _stage_rows(spark, root, 6)
+
+
+def stage_5_operation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Positions claimed by the item's latest stage-5 operation (latest start before it)."""
+    return _stage_rows(spark, root, 5)
+
+
+def stage_4_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return _stage_rows(spark, root, 4)
+
+
+def stage_2_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return _stage_rows(spark, root, 2)
+
+
+def stage_1_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return _stage_rows(spark, root, 1)

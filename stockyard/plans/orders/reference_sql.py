@@ -220,3 +220,19 @@ reach(p, q) AS (
 g AS (SELECT p position_id, min(q) group_id FROM reach GROUP BY p)
 SELECT position_id, group_id, count(*) OVER (PARTITION BY group_id) group_positions FROM g
 """
+
+
+def stage_rows_sql(stage: int) -> str:
+    """Report rows of one stage."""
+    return f"SELECT * FROM ({ORDER_STAGE_REPORT_SQL}) WHERE stage = {int(stage)}"
+
+
+STAGE_9_ITEM_STATE_SQL = stage_rows_sql(9)
+STAGE_8_PLACE_TYPE_SQL = stage_rows_sql(8)
+STAGE_7_STATUS_SQL = stage_rows_sql(7)
+STAGE_3_STATUS_SQL = stage_rows_sql(3)
+STAGE_6_OPERATION_SQL = stage_rows_sql(6)
+STAGE_5_OPERATION_SQL = stage_rows_sql(5)
+STAGE_4_STATUS_SQL = stage_rows_sql(4)
+STAGE_2_STATUS_SQL = stage_rows_sql(2)
+STAGE_1_STATUS_SQL = stage_rows_sql(1)
