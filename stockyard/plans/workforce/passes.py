@@ -32,7 +32,7 @@ def previous_pass(turnstile: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
     return out.select(*PASS_COLUMNS, "prev_dt", F.col("prev_is_in").cast("int").alias("prev_is_in"))
 
 
-def _pass_seconds(turnstile: DataFrame) -> DataFrame:
+def pass_seconds(turnstile: DataFrame) -> DataFrame:
     """One row per employee and second with a pass, flagging whether an exit is among them."""
     return (turnstile.where(F.col("employee_id").isNotNull() & F.col("dt").isNotNull())
             .groupBy("employee_id", "dt")
@@ -42,7 +42,7 @@ def _pass_seconds(turnstile: DataFrame) -> DataFrame:
 def next_pass(turnstile: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
     """Every entry with the time of the employee's next pass and whether it holds an exit."""
     entries = turnstile.where(F.col("is_in") == 1).select("employee_id", "office_id", "dt")
-    out = asof_join(entries, _pass_seconds(turnstile), ["employee_id"], "dt", "dt",
+    out = asof_join(entries, pass_seconds(turnstile), ["employee_id"], "dt", "dt",
                     {"dt": "next_dt", "has_exit": "next_has_exit"}, direction="forward",
                     strict=True, bucket_seconds=bucket_seconds)
     return out.select("employee_id", "office_id", "dt", "next_dt",
