@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.lookup import lookup
+from stockyard.functions.time import epoch_seconds
+from stockyard.session import ensure_checkpoint_dir
 from stockyard.operators.latest import arg_max, max_if
 from stockyard.operators.topk import top_k
 from stockyard.sources.dictionaries import check_dictionary
@@ -180,20 +182,30 @@ def assign_stages(pwp: DataFrame, evidence: DataFrame,
         "elig6": not_early & F.col("op6_dt").isNotNull() & (F.col("dt_start") < F.col("op6_dt")),
         "elig5": not_early & F.col("op5_dt").isNotNull() & (F.col("dt_start") < F.col("op5_dt")),
     })
+    # Four branches read these rows (three candidate rankings and the final
+    # join); a reliable checkpoint computes the evidence joins once.
+    ensure_checkpoint_dir(x.sparkSession)
+    x = x.checkpoint()
 
     # Candidate positions per item for the item-level rules. Rule 8 can lose
     # one position to rule 9, rule 6 two to rules 9 and 8, rule 5 three.
-    cand_src = x.where(F.col("item_q") | F.col("elig6") | F.col("elig5")).select(
-        "item_id", "position_id", "dt_start", "state_q", "place_q", "item_q", "elig6", "elig5")
-    small = top_k(cand_src.where("item_q"), "item_id", [F.col("position_id").asc()], 2,
-                  rank_col="r", salt_buckets=rules.salt_buckets).withColumn("kind", F.lit(0))
-    op6 = top_k(cand_src.where("elig6"), "item_id",
-                [F.col("dt_start").desc(), F.col("position_id").asc()], 3,
-                rank_col="r", salt_buckets=rules.salt_buckets).withColumn("kind", F.lit(6))
-    op5 = top_k(cand_src.where("elig5"), "item_id",
-                [F.col("dt_start").desc(), F.col("position_id").asc()], 4,
-                rank_col="r", salt_buckets=rules.salt_buckets).withColumn("kind", F.lit(5))
-    cands = small.unionByName(op6).unionByName(op5)
+    # All three rankings run as one salted top-k over (item, rule kind): each
+    # eligible position contributes one row per rule it is eligible for, with
+    # a common ascending sort key (start time descending for the operation
+    # rules, then position id).
+    neg_start = -epoch_seconds("dt_start")
+    entries = F.array(
+        F.when(F.col("item_q"), F.struct(F.lit(0).alias("kind"), F.lit(0).cast("long").alias("o1"))),
+        F.when(F.col("elig6"), F.struct(F.lit(6).alias("kind"), neg_start.alias("o1"))),
+        F.when(F.col("elig5"), F.struct(F.lit(5).alias("kind"), neg_start.alias("o1"))))
+    cand_src = (x.where(F.col("item_q") | F.col("elig6") | F.col("elig5"))
+                .select("item_id", "position_id", "state_q", "place_q",
+                        F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"))
+                .select("item_id", "position_id", "state_q", "place_q", "_e.kind", "_e.o1"))
+    limit = F.when(F.col("kind") == 0, 2).when(F.col("kind") == 6, 3).otherwise(4)
+    cands = (top_k(cand_src, ["item_id", "kind"], [F.col("o1").asc(), F.col("position_id").asc()],
+                   4, rank_col="r", salt_buckets=rules.salt_buckets)
+             .where(F.col("r") <= limit))
 
     per_item = cands.groupBy("item_id").agg(
         F.max("state_q").alias("state_q"),
