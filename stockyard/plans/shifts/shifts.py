@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.lookup import lookup, lookup_chain
 from stockyard.functions.time import hour_diff, minus_days, parse_ts, ts_literal
 from stockyard.operators.asof import asof_join
+from stockyard.session import ensure_checkpoint_dir
 
 DEFAULT_AS_OF = "2026-11-25 14:18:00"
 DAY = 86_400
@@ -219,7 +220,10 @@ def long_shift_report(turnstile: DataFrame, operations: DataFrame, rollup: DataF
     """
     runs = as_runs(as_of)
     latest = latest if latest is not None else latest_pass_times(turnstile, runs)
-    intervals = shift_intervals(turnstile, runs, rules)
+    # The intervals feed the flagged shifts, the employee filter and the
+    # averages; a reliable checkpoint computes them once per batch of runs.
+    ensure_checkpoint_dir(turnstile.sparkSession)
+    intervals = shift_intervals(turnstile, runs, rules).checkpoint()
     flagged = open_long_shifts(open_shifts(intervals, latest), rollup, rules)
     who = flagged.select(RUN, "employee_id").distinct()
     ops = recent_operation_counts(operations.join(who.select("employee_id").distinct(),
