@@ -26,3 +26,36 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def _report_union_sql(runs):
+    return " UNION ALL ".join(f"SELECT * FROM ({ref.long_shift_report_sql(r)})" for r in runs)
+
+
+def test_report_run_appends_once(spark, small):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="long-shift-")
+    first = jobs.long_shift_report_job(spark, small, out_root=out).count()
+    again = jobs.long_shift_report_job(spark, small, out_root=out).count()
+    assert first == again
+    from stockyard.sinks.snapshots import read_snapshots
+    from stockyard.sources.schemas import LONG_SHIFT_REPORT
+    assert read_snapshots(spark, out, LONG_SHIFT_REPORT).count() == first
+
+
+def test_backfill_resumes_and_never_repeats(spark, odd):
+    import tempfile
+    from stockyard.sinks.snapshots import read_snapshots, written_runs
+    from stockyard.sources.schemas import LONG_SHIFT_REPORT
+    out = tempfile.mkdtemp(prefix="backfill-")
+    start, end = "2026-11-20 06:18:00", "2026-11-20 11:18:00"
+    # A first run that stopped after the first three hours ...
+    jobs.long_shift_backfill(spark, odd, start, "2026-11-20 08:18:00", out_root=out, batch_runs=2)
+    assert len(written_runs(spark, out)) == 3
+    # ... then the full period, twice.
+    jobs.long_shift_backfill(spark, odd, start, end, out_root=out, batch_runs=2)
+    jobs.long_shift_backfill(spark, odd, start, end, out_root=out, batch_runs=2)
+    runs = [r.strftime("%Y-%m-%d %H:%M:%S") for r in jobs.hourly_runs(start, end)]
+    assert len(written_runs(spark, out)) == len(runs)
+    assert_same_rows(read_snapshots(spark, out, LONG_SHIFT_REPORT), duck(odd),
+                     _report_union_sql(runs))
