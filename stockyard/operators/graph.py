@@ -49,6 +49,21 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest vertex.
+
+    With edges as (larger, smaller), that holds exactly when no vertex is
+    both a leaf and a centre and every leaf has one centre. One aggregation
+    over the vertices decides it.
+    """
+    roles = (edges.select(F.col("a").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+             .unionByName(edges.select(F.col("b").alias("v"), F.lit(0).alias("leaf"),
+                                       F.lit(1).alias("centre")))
+             .groupBy("v").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre")))
+    bad = roles.where((F.col("leaf") > 1) | ((F.col("leaf") >= 1) & (F.col("centre") == 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
     """``vertex, component`` for every vertex of ``edges``; component = smallest vertex.
@@ -64,12 +79,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         .distinct()
     current = _canonical(base).checkpoint()
     for _ in range(max_rounds):
-        step = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
-        changed = (step.exceptAll(current).limit(1).count()
-                   + current.exceptAll(step).limit(1).count())
-        current = step
-        if changed == 0:
+        if _is_star_forest(current):
             break
+        current = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its smallest vertex.
