@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from stockyard.plans.orders import jobs
-from stockyard.plans.orders import reference_sql as ref
+from stockyard.plans.orders import statements as ref
 
 CASES = [
     (jobs.order_position_snapshot_job, ref.ORDER_POSITION_SNAPSHOT_SQL),
@@ -27,6 +27,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_statements(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)

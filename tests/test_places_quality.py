@@ -4,11 +4,11 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from stockyard.plans.orders import jobs as order_jobs
-from stockyard.plans.orders import reference_sql as order_ref
+from stockyard.plans.orders import statements as order_ref
 from stockyard.plans.places import jobs as place_jobs
-from stockyard.plans.places import reference_sql as place_ref
+from stockyard.plans.places import statements as place_ref
 from stockyard.plans.quality import jobs as quality_jobs
-from stockyard.plans.quality import reference_sql as quality_ref
+from stockyard.plans.quality import statements as quality_ref
 
 CASES = [
     (place_jobs.place_occupancy_job, place_ref.PLACE_OCCUPANCY_SQL),
@@ -30,6 +30,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_statements(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)

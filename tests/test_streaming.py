@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from stockyard.plans.orders import reference_sql as order_ref
-from stockyard.plans.shifts import reference_sql as shift_ref
-from stockyard.plans.workforce import reference_sql as workforce_ref
+from stockyard.plans.orders import statements as order_ref
+from stockyard.plans.shifts import statements as shift_ref
+from stockyard.plans.workforce import statements as workforce_ref
 from stockyard.sources.tables import read_table
 from stockyard.streaming import jobs
 
