@@ -28,9 +28,12 @@ FROM operations GROUP BY 1, 2
 """
 
 
-def split_copy(spark, root, name, folder):
+def split_copy(spark, root, name, folder, until=None):
     """Write ``name`` as PIECES files in random row order (late rows arrive first or last)."""
-    df = read_table(spark, root, name).orderBy(F.rand(7)).repartition(PIECES)
+    df = read_table(spark, root, name)
+    if until:
+        df = df.where(F.col("dt") <= F.lit(until).cast("timestamp_ntz"))
+    df = df.orderBy(F.rand(7)).repartition(PIECES)
     df.write.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
@@ -56,12 +59,14 @@ def test_stream_matches_batch(spark, odd, job, log, sql):
 
 def test_long_shift_alerts_match_batch_at_latest_pass(spark, small):
     folder = tempfile.mkdtemp(prefix="stream-src-")
-    split_copy(spark, small, "turnstile", folder)
+    # Passes up to a time when a long shift is open, so the alert set is not empty.
+    split_copy(spark, small, "turnstile", folder, until="2026-11-25 14:18:00")
     for name in ("dim_employee", "dim_department"):
         read_table(spark, small, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
     out = run_twice(jobs.long_shift_alert_stream_job, spark, folder,
                     tempfile.mkdtemp(prefix="stream-out-"))
-    con = duck(small)
+    con = duck(folder)
     latest = con.execute("SELECT max(dt) FROM turnstile").fetchone()[0]
+    assert out.count() > 0
     sql = f"WITH {shift_ref.shift_ctes(str(latest))} SELECT * FROM long_s"
     assert_same_rows(out, con, sql)
