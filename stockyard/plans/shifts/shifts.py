@@ -130,17 +130,32 @@ def shift_intervals(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
     return intervals_from(starts_from_events(events, rules), events, rules)
 
 
-def latest_pass_times(turnstile: DataFrame, as_of) -> dict[_dt.datetime, _dt.datetime | None]:
-    """Latest pass of anyone at or before each run time.
-
-    One conditional aggregation over the log returns one value per run to the
-    Spark driver; the values then fold into the plan as literals.
+def latest_pass_times(turnstile: DataFrame, as_of,
+                      recent_days: int = 1) -> dict[_dt.datetime, _dt.datetime | None]:
+    """Latest pass of anyone at or before each run time, over the whole history.
+
+    The latest pass before a run normally lies in its last day, so the first
+    aggregation reads only ``[first run - recent_days, last run]`` (Parquet
+    skips everything older). A run with no pass in that range falls back to
+    a scan of all history up to it. Either way one value per run reaches the
+    Spark driver and folds into the plan as a literal.
     """
     runs = as_runs(as_of)
-    aggs = [F.max(F.when(F.col("dt") <= ts_literal(a), F.col("dt"))).alias(f"r{i}")
-            for i, a in enumerate(runs)]
-    row = turnstile.where(F.col("dt") <= ts_literal(runs[-1])).agg(*aggs).first()
-    return {a: row[f"r{i}"] for i, a in enumerate(runs)}
+
+    def per_run(df: DataFrame, todo: list) -> dict:
+        aggs = [F.max(F.when(F.col("dt") <= ts_literal(a), F.col("dt"))).alias(f"r{i}")
+                for i, a in enumerate(todo)]
+        row = df.agg(*aggs).first()
+        return {a: row[f"r{i}"] for i, a in enumerate(todo)}
+
+    lo = runs[0] - _dt.timedelta(days=recent_days)
+    recent = turnstile.where(F.col("dt").between(ts_literal(lo), ts_literal(runs[-1])))
+    found = per_run(recent, runs)
+    missing = [a for a, v in found.items() if v is None]
+    if missing:
+        older = turnstile.where(F.col("dt") <= ts_literal(missing[-1]))
+        found.update(per_run(older, missing))
+    return found
 
 
 def _per_run(values: dict, dtype: str = "timestamp_ntz") -> Column:
