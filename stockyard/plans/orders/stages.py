@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.lookup import lookup
 from stockyard.functions.time import epoch_seconds
-from stockyard.session import ensure_checkpoint_dir
+from stockyard.session import materialize
 from stockyard.operators.latest import arg_max, max_if
 from stockyard.operators.topk import top_k
 from stockyard.sources.dictionaries import check_dictionary
@@ -182,10 +182,9 @@ def assign_stages(pwp: DataFrame, evidence: DataFrame,
         "elig6": not_early & F.col("op6_dt").isNotNull() & (F.col("dt_start") < F.col("op6_dt")),
         "elig5": not_early & F.col("op5_dt").isNotNull() & (F.col("dt_start") < F.col("op5_dt")),
     })
-    # Four branches read these rows (three candidate rankings and the final
-    # join); a reliable checkpoint computes the evidence joins once.
-    ensure_checkpoint_dir(x.sparkSession)
-    x = x.checkpoint()
+    # Two branches read these rows (the candidate ranking and the final join);
+    # writing them once to the shared folder computes the evidence joins once.
+    x = materialize(x, "stage-candidates")
 
     # Candidate positions per item for the item-level rules. Rule 8 can lose
     # one position to rule 9, rule 6 two to rules 9 and 8, rule 5 three.

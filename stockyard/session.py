@@ -82,3 +82,16 @@ def table_root(spark: SparkSession, name: str) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared directory for one run."""
     return f"{shared_dir(spark)}/scratch/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Cuts the lineage like a reliable checkpoint, but stores columns, so later
+    readers prune to what they use; a lost executor re-reads the files
+    instead of recomputing the inputs. The folder is new for every call.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
