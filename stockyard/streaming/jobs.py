@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,17 +120,37 @@ class LongShiftAlertSink:
 
     def __init__(self, home: str, rollup: DataFrame, rules: sh.ShiftRules = sh.DEFAULT_SHIFT_RULES):
         self.home, self.rollup, self.rules = home, rollup, rules
-        self.landing, self.alerts, self.changes = (f"{home}/landing", f"{home}/alerts",
-                                                   f"{home}/changes")
-
-    def _landed(self, spark: SparkSession) -> DataFrame | None:
-        parts = [f"{self.landing}/{n}" for n in list_dirs(spark, self.landing)
-                 if n.startswith("batch=") and committed(spark, f"{self.landing}/{n}")]
-        if not parts:
+        self.landing, self.landed = f"{home}/landing", f"{home}/landed"
+        self.alerts, self.changes = f"{home}/alerts", f"{home}/changes"
+
+    def _landed_tags(self, spark: SparkSession) -> dict[str, str]:
+        """Batch version -> tag of its first committed landing attempt."""
+        tags: dict[str, str] = {}
+        for name in sorted(list_dirs(spark, self.landed)):
+            if committed(spark, f"{self.landed}/{name}"):
+                tags.setdefault(name[:13], name)
+        return tags
+
+    def _latest(self, spark: SparkSession):
+        tags = self._landed_tags(spark)
+        if not tags:
+            return None
+        paths = [f"{self.landed}/{t}" for t in tags.values()]
+        return (spark.read.schema("batch string, max_dt timestamp_ntz").parquet(*paths)
+                .agg(F.max("max_dt")).first()[0])
+
+    def _landed(self, spark: SparkSession, since) -> DataFrame | None:
+        """Passes of every landed batch from day ``since`` on (partitions pruned)."""
+        tags = self._landed_tags(spark)
+        if not tags:
             return None
-        schema = StructType([*TURNSTILE.fields, StructField("batch", StringType()),
-                             StructField("day", DateType())])
-        return spark.read.schema(schema).option("basePath", self.landing).parquet(*parts)
+        schema = StructType([*TURNSTILE.fields, StructField("day", DateType()),
+                             StructField("batch", StringType())])
+        passes = spark.read.schema(schema).parquet(self.landing).where(
+            F.col("batch").isin(list(tags.values())))
+        if since is not None:
+            passes = passes.where(F.col("day") >= F.lit(since))
+        return passes
 
     def current(self, spark: SparkSession) -> DataFrame:
         return read_current(spark, self.alerts, LONG_SHIFT_ALERTS)
@@ -138,18 +159,23 @@ class LongShiftAlertSink:
         spark = batch.sparkSession
         if batch_done(spark, self.alerts, batch_id):
             return
-        land = f"{self.landing}/batch={batch_version(batch_id)}"
-        if not committed(spark, land):
-            (batch.select(*TURNSTILE.fieldNames()).withColumn("day", F.to_date("dt"))
-             .write.mode("overwrite").partitionBy("day").parquet(land))
-        passes = self._landed(spark)
-        latest = passes.agg(F.max("dt").alias("m")).first()["m"] if passes is not None else None
+        if batch_version(batch_id) not in self._landed_tags(spark):
+            # Passes land partitioned by day and attempt; the attempt counts once
+            # its marker commits, and only the first committed attempt is read.
+            tag = f"{batch_version(batch_id)}-{uuid.uuid4().hex[:8]}"
+            (batch.select(*TURNSTILE.fieldNames())
+             .withColumns({"day": F.to_date("dt"), "batch": F.lit(tag)})
+             .write.mode("append").partitionBy("day", "batch").parquet(self.landing))
+            # The marker also records the batch's latest pass, so the latest pass
+            # of everything landed is a read of the markers, not of the passes.
+            (batch.agg(F.max("dt").alias("max_dt")).select(F.lit(tag).alias("batch"), "max_dt")
+             .coalesce(1).write.mode("errorifexists").parquet(f"{self.landed}/{tag}"))
+        latest = self._latest(spark)
         if latest is None:
             alerts = spark.createDataFrame([], LONG_SHIFT_ALERTS)
         else:
             window_start = (latest - _dt.timedelta(days=self.rules.lookback_days)).date()
-            recent = (passes.where(F.col("day") >= F.lit(window_start))
-                      .select(*TURNSTILE.fieldNames()))
+            recent = self._landed(spark, window_start).select(*TURNSTILE.fieldNames())
             intervals = sh.shift_intervals(recent, latest, self.rules)
             open_ = sh.open_shifts(intervals, {latest: latest})
             alerts = sh.open_long_shifts(open_, self.rollup, self.rules).drop(sh.RUN)
@@ -159,7 +185,8 @@ class LongShiftAlertSink:
         opened = alerts.exceptAll(before).withColumn("change", F.lit("opened"))
         closed = before.exceptAll(alerts).withColumn("change", F.lit("closed"))
         (opened.unionByName(closed).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{self.changes}/batch={batch_version(batch_id)}"))
+         .write.mode("errorifexists")
+         .parquet(f"{self.changes}/batch={batch_version(batch_id)}-{uuid.uuid4().hex[:8]}"))
         publish_full_refresh(alerts.select(*key), self.alerts, version=version)
 
 

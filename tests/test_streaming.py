@@ -70,3 +70,16 @@ def test_long_shift_alerts_match_batch_at_latest_pass(spark, small):
     assert out.count() > 0
     sql = f"WITH {shift_ref.shift_ctes(str(latest))} SELECT * FROM long_s"
     assert_same_rows(out, con, sql)
+
+
+def test_keyed_sink_compacts_and_skips_replayed_batches(spark):
+    from stockyard.streaming.keyed import KeyedTableSink
+    schema = "k long, v long"
+    sink = KeyedTableSink(tempfile.mkdtemp(prefix="keyed-"), ["k"],
+                          spark.createDataFrame([], schema).schema, compact_every=2)
+    # Made-up micro-batches: absolute values per changed key.
+    batches = [[(1, 10), (2, 20)], [(2, 21)], [(3, 30)], [(1, 11)], [(4, 40)]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), i)
+    sink(spark.createDataFrame([(1, 999)], schema), 3)  # a replayed batch id changes nothing
+    assert sorted(map(tuple, sink.current(spark).collect())) == [(1, 11), (2, 21), (3, 30), (4, 40)]
