@@ -7,11 +7,13 @@ new rows per position, union with the stored state, take the maxima again".
 That merge is commutative and idempotent: increments may come in any
 split, in any order, and merging one twice changes nothing.
 
-Each merge upserts by ``position_id`` and commits the result as a new
-version of the state table (:mod:`stockyard.sinks.refresh`); readers keep
-seeing the previous version until the new one commits. The stored rows are
-range-partitioned and sorted by ``position_id`` so a lookup of one position
-reads few row groups.
+The table is log-structured: a merge only writes the increment's partial
+state as a new delta folder (its cost is the increment's size, not the
+table's), and readers combine the latest compacted base with the deltas
+after it. Every ``compact_every`` merges a compaction writes a new base
+version, range-partitioned and sorted by ``position_id``. A delta or base
+counts only once its write has committed, so a failed merge leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from pyspark.sql.types import StructType
 
 from stockyard.operators.latest import arg_max, max_if
 from stockyard.plans.orders.stages import DEFAULT_RULES, StageRules
-from stockyard.sinks.refresh import publish_full_refresh, read_current
+from stockyard.sinks.files import committed, list_dirs
+from stockyard.sinks.refresh import (VERSION_PREFIX, current_version, new_version_name,
+                                     publish_full_refresh)
 
 STATE_COLUMNS = ["position_id", "_item", "_status", "dt", "dt_start", "delivery_dt"]
 
@@ -38,11 +42,15 @@ def partial_state(order_log: DataFrame, rules: StageRules = DEFAULT_RULES) -> Da
                  F.max("delivery_dt").alias("delivery_dt")))
 
 
+def maxima(states: DataFrame) -> DataFrame:
+    """One row per position: the maxima over all its partial-state rows."""
+    return (states.groupBy("position_id")
+            .agg(*[F.max(c).alias(c) for c in STATE_COLUMNS if c != "position_id"]))
+
+
 def combine(state: DataFrame, increment: DataFrame) -> DataFrame:
     """Upsert: positions of both sides combined by maxima, one row per position."""
-    both = state.select(*STATE_COLUMNS).unionByName(increment.select(*STATE_COLUMNS))
-    return (both.groupBy("position_id")
-            .agg(*[F.max(c).alias(c) for c in STATE_COLUMNS if c != "position_id"]))
+    return maxima(state.select(*STATE_COLUMNS).unionByName(increment.select(*STATE_COLUMNS)))
 
 
 def state_view(state: DataFrame) -> DataFrame:
@@ -60,13 +68,45 @@ def _state_schema(spark: SparkSession, rules: StageRules) -> StructType:
     return partial_state(empty, rules).schema
 
 
+DELTA_PREFIX = "merge="
+
+
+def _base(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """Name of the newest delta the latest base covers ("" if none), and the base folder."""
+    path = current_version(spark, f"{table}/base")
+    if path is None:
+        return "", None
+    return path.rsplit(VERSION_PREFIX, 1)[1], path
+
+
+def _open_deltas(spark: SparkSession, table: str, covered: str) -> list[str]:
+    """Committed delta folders newer than ``covered``, oldest first."""
+    folder = f"{table}/delta"
+    names = [n for n in list_dirs(spark, folder)
+             if n.startswith(DELTA_PREFIX) and n[len(DELTA_PREFIX):] > covered
+             and committed(spark, f"{folder}/{n}")]
+    return [f"{folder}/{n}" for n in sorted(names)]
+
+
 def current_state(spark: SparkSession, table: str, rules: StageRules = DEFAULT_RULES) -> DataFrame:
-    """The stored state (empty before the first merge)."""
-    return read_current(spark, table, _state_schema(spark, rules))
+    """The stored state: the latest base combined with the newer deltas (empty at first)."""
+    schema = _state_schema(spark, rules)
+    covered, base = _base(spark, table)
+    paths = ([base] if base else []) + _open_deltas(spark, table, covered)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(*paths)
+    return maxima(stored)
 
 
 def merge_increment(spark: SparkSession, table: str, rows: DataFrame,
-                    rules: StageRules = DEFAULT_RULES) -> str:
-    """Merge order-log ``rows`` into the state table at ``table``; returns the new version."""
-    merged = combine(current_state(spark, table, rules), partial_state(rows, rules))
-    return publish_full_refresh(merged, table, sort_by=["position_id"])
+                    rules: StageRules = DEFAULT_RULES, compact_every: int = 8) -> str:
+    """Merge order-log ``rows`` into the state table at ``table``; returns the delta folder."""
+    name = new_version_name()[len(VERSION_PREFIX):]
+    delta = f"{table}/delta/{DELTA_PREFIX}{name}"
+    partial_state(rows, rules).write.mode("errorifexists").parquet(delta)
+    covered, _ = _base(spark, table)
+    if len(_open_deltas(spark, table, covered)) >= compact_every:
+        publish_full_refresh(current_state(spark, table, rules), f"{table}/base",
+                             sort_by=["position_id"], version=name)
+    return delta
