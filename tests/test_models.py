@@ -76,3 +76,46 @@ def test_clusters_and_stage_forecast_invariants(spark, small):
     from stockyard.plans.orders import jobs as order_jobs
     assert fc.count() == order_jobs.order_stage_report_compute(spark, small).count()
     assert fc.where(F.col("predicted_next_dt") < F.col("last_dt")).count() == 0
+
+
+def _passes(spark, rows):
+    return (spark.createDataFrame(rows, "employee_id long, office_id long, dt string, is_in int")
+            .withColumn("dt", F.col("dt").cast("timestamp_ntz")))
+
+
+def test_risk_and_expected_end_match_a_brute_force_count(spark):
+    from stockyard.plans.models import shift_models
+    # Made-up passes for the test: employee 1 works 8, 8, 16 and 16 hours, employee 2 works
+    # 12-hour shifts, and employee 1 has a shift open for 10 clock hours at the run time.
+    rows = [(1, 1, "2026-11-01 08:00:00", 1), (1, 1, "2026-11-01 16:00:00", 0),
+            (1, 1, "2026-11-02 08:00:00", 1), (1, 1, "2026-11-02 16:00:00", 0),
+            (1, 1, "2026-11-03 08:00:00", 1), (1, 1, "2026-11-04 00:00:00", 0),
+            (1, 1, "2026-11-05 08:00:00", 1), (1, 1, "2026-11-06 00:00:00", 0),
+            (1, 1, "2026-11-07 08:00:00", 1)]
+    for day in range(1, 7):
+        rows += [(2, 1, f"2026-11-0{day} 07:00:00", 1), (2, 1, f"2026-11-0{day} 19:00:00", 0)]
+    rows.append((2, 1, "2026-11-07 18:30:00", 1))
+    dims = spark.createDataFrame([(1, 10), (2, 10)], "employee_id long, department_id long")
+    as_of = "2026-11-07 18:40:00"
+    got = {r["employee_id"]: r for r in
+           shift_models.open_shift_estimates(_passes(spark, rows), dims, as_of).collect()}
+    w = shift_models.ModelRules().prior_weight
+    lengths = {1: [8, 8, 16, 16], 2: [12] * 6}
+    everyone = lengths[1] + lengths[2]
+
+    def rate(ls, age):
+        at_least = [h for h in ls if h >= age]
+        return len(at_least), len([h for h in at_least if h >= 15]), sum(h + 0.5 for h in at_least)
+
+    age = 10
+    s_n, s_long, s_hours = rate(everyone, age)
+    p_staff = s_long / s_n
+    p_dept = (s_long + w * p_staff) / (s_n + w)
+    e_n, e_long, e_hours = rate(lengths[1], age)
+    assert got[1]["age_h"] == age
+    assert abs(got[1]["p_long"] - (e_long + w * p_dept) / (e_n + w)) < 1e-9
+    m_staff = s_hours / s_n
+    m_dept = (s_hours + w * m_staff) / (s_n + w)
+    expected = max((e_hours + w * m_dept) / (e_n + w), age + 0.5)
+    assert abs(got[1]["expected_hours"] - expected) < 1e-9
+    assert set(got) == {1, 2}
