@@ -21,6 +21,8 @@ from stockyard.plans.shifts import shifts as sh
 from stockyard.plans.workforce.passes import pass_seconds
 
 MAX_HOURS = 48
+# An open shift is identified by its employee and start time.
+SHIFT_KEY = ["employee_id", "dt_smena_start"]
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,14 @@ def length_histograms(history: DataFrame, dim_employee: DataFrame):
 def _conditional(open_: DataFrame, hist: DataFrame, keys: list[str], long_h: int,
                  prefix: str) -> DataFrame:
     """Per open shift: shifts at least as long as its age, how many reached ``long_h``, and
-    their summed hours, from one histogram."""
-    joined = open_.select("shift_key", "age_h", *keys).join(hist, keys)
+    their summed hours, from one histogram.
+
+    Open shifts are identified by employee and start; repeated starts count once.
+    """
+    shifts = open_.select(*SHIFT_KEY, "age_h", *keys).distinct()
+    joined = shifts.join(hist, keys)
     at_least = F.col("h") >= F.col("age_h")
-    return (joined.groupBy("shift_key")
+    return (joined.groupBy(*SHIFT_KEY)
             .agg(F.sum(F.when(at_least, F.col("n")).otherwise(0)).alias(f"{prefix}_n"),
                  F.sum(F.when(at_least & (F.col("h") >= long_h), F.col("n")).otherwise(0))
                  .alias(f"{prefix}_long"),
@@ -84,8 +90,7 @@ def open_shift_estimates(turnstile: DataFrame, dim_employee: DataFrame, as_of,
     history = shift_history(turnstile, runs[0], rules)
     open_ = (sh.open_shifts(sh.shift_intervals(turnstile, runs), latest).drop(sh.RUN)
              .join(_departments(dim_employee), "employee_id", "left")
-             .withColumn("dept_id", F.coalesce("dept_id", F.lit(0).cast("long")))
-             .withColumn("shift_key", F.monotonically_increasing_id()))
+             .withColumn("dept_id", F.coalesce("dept_id", F.lit(0).cast("long"))))
     emp, dept, staff = length_histograms(history, dim_employee)
     # Department and staff histograms have at most (departments x hours) and
     # (MAX_HOURS + 1) rows: broadcast them. The department tree is a fixed-size
@@ -93,10 +98,10 @@ def open_shift_estimates(turnstile: DataFrame, dim_employee: DataFrame, as_of,
     dept = F.broadcast(dept)
     staff = F.broadcast(staff.withColumn("_all", F.lit(1)))
     est = (open_
-           .join(_conditional(open_, emp, ["employee_id"], rules.long_h, "e"), "shift_key", "left")
-           .join(_conditional(open_, dept, ["dept_id"], rules.long_h, "d"), "shift_key", "left")
+           .join(_conditional(open_, emp, ["employee_id"], rules.long_h, "e"), SHIFT_KEY, "left")
+           .join(_conditional(open_, dept, ["dept_id"], rules.long_h, "d"), SHIFT_KEY, "left")
            .join(_conditional(open_.withColumn("_all", F.lit(1)), staff, ["_all"], rules.long_h,
-                              "s"), "shift_key", "left"))
+                              "s"), SHIFT_KEY, "left"))
     w = rules.prior_weight
     p_staff = F.coalesce(F.col("s_long") / F.col("s_n"), F.lit(0.0))
     p_dept = _shrunk("d_long", "d_n", p_staff, w)
