@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.plans.models import anomalies, clusters, shift_models, stage_forecast, volume
 from stockyard.plans.orders import stages as st
 from stockyard.plans.shifts.shifts import DEFAULT_AS_OF
-from stockyard.sources.dictionaries import check_dictionary
+from stockyard.sources.dictionaries import load_dictionary
 from stockyard.sources.tables import read_table
 
 
 def _dim(spark, root, name):
-    dim = read_table(spark, root, name)
-    check_dictionary(dim, name)
-    return dim
+    return load_dictionary(spark, root, name)
 
 
 def operations_volume_forecast_job(spark: SparkSession, root: str,

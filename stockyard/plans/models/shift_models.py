@@ -92,10 +92,7 @@ def open_shift_estimates(turnstile: DataFrame, dim_employee: DataFrame, as_of,
              .join(_departments(dim_employee), "employee_id", "left")
              .withColumn("dept_id", F.coalesce("dept_id", F.lit(0).cast("long"))))
     emp, dept, staff = length_histograms(history, dim_employee)
-    # Department and staff histograms have at most (departments x hours) and
-    # (MAX_HOURS + 1) rows: broadcast them. The department tree is a fixed-size
-    # dictionary.
-    dept = F.broadcast(dept)
+    # The staff histogram has at most MAX_HOURS + 1 rows: broadcast it.
     staff = F.broadcast(staff.withColumn("_all", F.lit(1)))
     est = (open_
            .join(_conditional(open_, emp, ["employee_id"], rules.long_h, "e"), SHIFT_KEY, "left")

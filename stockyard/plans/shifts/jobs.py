@@ -18,7 +18,7 @@ from stockyard.functions.time import parse_ts
 from stockyard.plans.shifts import shifts as sh
 from stockyard.session import table_root
 from stockyard.sinks.snapshots import RUN_KEY, append_runs, read_snapshots, written_runs
-from stockyard.sources.dictionaries import check_dictionary
+from stockyard.sources.dictionaries import load_dictionary
 from stockyard.sources.schemas import LONG_SHIFT_REPORT
 from stockyard.sources.tables import read_table
 
@@ -55,10 +55,8 @@ def open_shifts_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def employee_department_rollup_job(spark: SparkSession, root: str) -> DataFrame:
-    emp, dept = read_table(spark, root, "dim_employee"), read_table(spark, root, "dim_department")
-    check_dictionary(emp, "dim_employee")
-    check_dictionary(dept, "dim_department")
-    return sh.employee_department_rollup(emp, dept)
+    return sh.employee_department_rollup(load_dictionary(spark, root, "dim_employee"),
+                                         load_dictionary(spark, root, "dim_department"))
 
 
 def open_long_shifts_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -68,8 +66,7 @@ def open_long_shifts_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 
 def recent_operation_counts_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    prodtype = read_table(spark, root, "dim_prodtype")
-    check_dictionary(prodtype, "dim_prodtype")
+    prodtype = load_dictionary(spark, root, "dim_prodtype")
     return sh.recent_operation_counts(read_table(spark, root, "operations"), prodtype,
                                       as_of).drop(RUN)
 
@@ -99,9 +96,8 @@ def operations_outside_shifts_job(spark: SparkSession, root: str, as_of=DEFAULT_
 
 
 def _report_inputs(spark: SparkSession, root: str):
-    dims = {n: read_table(spark, root, n) for n in ("dim_employee", "dim_department", "dim_prodtype")}
-    for name, df in dims.items():
-        check_dictionary(df, name)
+    dims = {n: load_dictionary(spark, root, n)
+            for n in ("dim_employee", "dim_department", "dim_prodtype")}
     rollup = sh.employee_department_rollup(dims["dim_employee"], dims["dim_department"])
     return _turnstile(spark, root), read_table(spark, root, "operations"), rollup, dims["dim_prodtype"]
 

@@ -178,9 +178,8 @@ def employee_department_rollup(dim_employee: DataFrame, dim_department: DataFram
     """Department and its two parent levels for every employee (0 when missing)."""
     base = dim_employee.select("employee_id",
                                F.coalesce("department_id", F.lit(0).cast("long")).alias("dept_id"))
-    # The department tree is a small, fixed-size dictionary: broadcast it.
     return lookup_chain(base, dim_department, "dept_id", "department_id", "parent_department_id",
-                        ["parent_dept_id", "parent2_dept_id"], default=0, broadcast=True)
+                        ["parent_dept_id", "parent2_dept_id"], default=0)
 
 
 def open_long_shifts(open_: DataFrame, rollup: DataFrame,
@@ -203,9 +202,8 @@ def recent_operation_counts(operations: DataFrame, dim_prodtype: DataFrame, as_o
                    .where(F.col("employee_id").isNotNull()),
                    as_runs(as_of), rules.operations_days)
     counts = ops.groupBy(RUN, "employee_id", "prodtype_id").agg(F.count(F.lit(1)).alias("qty_opers"))
-    # Operation types form a small, fixed-size dictionary: broadcast it.
     counts = lookup(counts, dim_prodtype, "prodtype_id", "prodtype_id",
-                    {"ProdTypePart_id": "ProdTypePart_id"}, default=0, broadcast=True)
+                    {"ProdTypePart_id": "ProdTypePart_id"}, default=0)
     return counts.select(RUN, "employee_id", "ProdTypePart_id", "prodtype_id", "qty_opers")
 
 

@@ -8,7 +8,7 @@ from stockyard.plans.workforce import departments as dp
 from stockyard.plans.workforce import estimates as est
 from stockyard.plans.workforce import passes as ps
 from stockyard.plans.workforce import work as wk
-from stockyard.sources.dictionaries import check_dictionary
+from stockyard.sources.dictionaries import load_dictionary
 from stockyard.sources.tables import read_table
 
 DEFAULT_AS_OF = wk.DEFAULT_AS_OF
@@ -23,9 +23,7 @@ def _operations(spark, root):
 
 
 def _prodtype(spark, root):
-    dim = read_table(spark, root, "dim_prodtype")
-    check_dictionary(dim, "dim_prodtype")
-    return dim
+    return load_dictionary(spark, root, "dim_prodtype")
 
 
 def turnstile_previous_event_job(spark: SparkSession, root: str) -> DataFrame:
@@ -83,16 +81,12 @@ def operation_type_sequence_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def department_ancestry_job(spark: SparkSession, root: str) -> DataFrame:
-    dept = read_table(spark, root, "dim_department")
-    check_dictionary(dept, "dim_department")
-    return dp.department_ancestry(dept)
+    return dp.department_ancestry(load_dictionary(spark, root, "dim_department"))
 
 
 def department_headcount_rollup_job(spark: SparkSession, root: str) -> DataFrame:
-    emp, dept = read_table(spark, root, "dim_employee"), read_table(spark, root, "dim_department")
-    check_dictionary(emp, "dim_employee")
-    check_dictionary(dept, "dim_department")
-    return dp.department_headcount_rollup(emp, dept)
+    return dp.department_headcount_rollup(load_dictionary(spark, root, "dim_employee"),
+                                          load_dictionary(spark, root, "dim_department"))
 
 
 def approx_daily_active_employees_job(spark: SparkSession, root: str) -> DataFrame:

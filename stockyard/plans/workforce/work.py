@@ -20,10 +20,13 @@ DEFAULT_AS_OF = "2026-11-25 14:18:00"
 
 
 def with_group(operations: DataFrame, dim_prodtype: DataFrame) -> DataFrame:
-    """Add ``ProdTypePart_id`` (0 when the type is missing from the dictionary)."""
-    # The operation-type dictionary is small and fixed in size: broadcast it.
+    """Add ``ProdTypePart_id`` (0 when the type is missing from the dictionary).
+
+    A dictionary loaded with :func:`stockyard.sources.dictionaries.load_dictionary`
+    carries a broadcast mark when its checked size allows it.
+    """
     return lookup(operations, dim_prodtype, "prodtype_id", "prodtype_id",
-                  {"ProdTypePart_id": "ProdTypePart_id"}, default=0, broadcast=True)
+                  {"ProdTypePart_id": "ProdTypePart_id"}, default=0)
 
 
 def _known_employee() -> F.Column:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.sources.schemas import DICTIONARY_KEYS
+from stockyard.functions.lookup import sized
 from stockyard.sources.tables import read_table
 
 
@@ -58,6 +59,17 @@ def check_dictionary(df: DataFrame, name: str, key: str | None = None) -> Dictio
     return check
 
 
+def load_dictionary(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a dictionary, stop on a NULL or repeated key, and mark it for broadcast
+    when its checked row count is under the broadcast bound.
+
+    Above the bound the dictionary stays a normal join side; adaptive
+    execution can still broadcast it at run time from its measured size.
+    """
+    df = read_table(spark, root, name)
+    return sized(df, rows=check_dictionary(df, name).rows)
+
+
 def dictionary_load_validated(dictionaries: dict[str, DataFrame]) -> DataFrame:
     """Summary rows of all given dictionaries (no exception raised)."""
     parts = [dictionary_summary(df, name, DICTIONARY_KEYS.get(name) or df.columns[0])

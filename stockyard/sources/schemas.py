@@ -7,7 +7,7 @@ columns, and fails fast when a file's type cannot be read as declared.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType,
+from pyspark.sql.types import (DateType, DoubleType,
                                IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
@@ -70,5 +70,4 @@ LONG_SHIFT_ALERTS = _schema(("employee_id", L), ("dt_smena_start", TS), ("office
                             ("diff_h", L), ("dept_id", L), ("parent_dept_id", L),
                             ("parent2_dept_id", L))
 
-__all__ = ["INPUTS", "DICTIONARY_KEYS", "ArrayType", "BooleanType"] + [
-    name for name in dir() if name.isupper()]
+__all__ = ["INPUTS", "DICTIONARY_KEYS"] + [name for name in dir() if name.isupper()]

@@ -32,10 +32,9 @@ from stockyard.plans.shifts import shifts as sh
 from stockyard.session import table_root
 from stockyard.sinks.files import committed, list_dirs
 from stockyard.sinks.refresh import publish_full_refresh, read_current
-from stockyard.sources.dictionaries import check_dictionary
+from stockyard.sources.dictionaries import load_dictionary
 from stockyard.sources.schemas import (ITEM_PLACE, LONG_SHIFT_ALERTS, OPERATIONS_PER_MINUTE,
                                        POSITION_STATE, PRESENCE, TURNSTILE)
-from stockyard.sources.tables import read_table
 from stockyard.streaming.keyed import KeyedTableSink, batch_done, batch_version, run_to_end, stream_log
 
 
@@ -193,10 +192,9 @@ class LongShiftAlertSink:
 def long_shift_alert_stream_job(spark: SparkSession, root: str, out_root: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     home = _home(spark, root, "long_shift_alerts", out_root)
-    emp, dept = read_table(spark, root, "dim_employee"), read_table(spark, root, "dim_department")
-    check_dictionary(emp, "dim_employee")
-    check_dictionary(dept, "dim_department")
-    sink = LongShiftAlertSink(home, sh.employee_department_rollup(emp, dept))
+    rollup = sh.employee_department_rollup(load_dictionary(spark, root, "dim_employee"),
+                                           load_dictionary(spark, root, "dim_department"))
+    sink = LongShiftAlertSink(home, rollup)
     writer = stream_log(spark, root, "turnstile", max_files_per_trigger).writeStream.foreachBatch(sink)
     run_to_end(writer, f"{home}/checkpoint")
     return sink.current(spark)
