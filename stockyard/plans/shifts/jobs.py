@@ -18,7 +18,7 @@ from stockyard.functions.time import parse_ts
 from stockyard.plans.shifts import shifts as sh
 from stockyard.session import table_root
 from stockyard.sinks.snapshots import RUN_KEY, append_runs, read_snapshots, written_runs
-from stockyard.sources.dictionaries import load_dictionary
+from stockyard.sources.dictionaries import load_dictionary, load_validated_dictionaries
 from stockyard.sources.schemas import LONG_SHIFT_REPORT
 from stockyard.sources.tables import read_table
 
@@ -96,8 +96,8 @@ def operations_outside_shifts_job(spark: SparkSession, root: str, as_of=DEFAULT_
 
 
 def _report_inputs(spark: SparkSession, root: str):
-    dims = {n: load_dictionary(spark, root, n)
-            for n in ("dim_employee", "dim_department", "dim_prodtype")}
+    dims = load_validated_dictionaries(spark, root, ("dim_employee", "dim_department",
+                                                     "dim_prodtype"))
     rollup = sh.employee_department_rollup(dims["dim_employee"], dims["dim_department"])
     return _turnstile(spark, root), read_table(spark, root, "operations"), rollup, dims["dim_prodtype"]
 

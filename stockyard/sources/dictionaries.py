@@ -79,7 +79,8 @@ def dictionary_load_validated(dictionaries: dict[str, DataFrame]) -> DataFrame:
 
 def load_validated_dictionaries(spark: SparkSession, root: str,
                                 names=tuple(DICTIONARY_KEYS)) -> dict[str, DataFrame]:
-    """Read dictionaries and stop the run if any key is NULL or repeated."""
+    """Read dictionaries, check them all in one Spark job, and stop the run if any key
+    is NULL or repeated. Each is marked for broadcast as in :func:`load_dictionary`."""
     dictionaries = {name: read_table(spark, root, name) for name in names}
     summary = dictionary_load_validated(dictionaries).collect()
     bad = [r for r in summary if not r["valid"]]
@@ -87,7 +88,8 @@ def load_validated_dictionaries(spark: SparkSession, root: str,
         raise InvalidDictionaryError(
             "; ".join(f"{r['dictionary']}: {r['rows']} rows, {r['distinct_keys']} distinct keys"
                       for r in bad))
-    return dictionaries
+    rows = {r["dictionary"]: int(r["rows"]) for r in summary}
+    return {name: sized(df, rows=rows[name]) for name, df in dictionaries.items()}
 
 
 def dictionary_load_validated_job(spark: SparkSession, root: str) -> DataFrame:

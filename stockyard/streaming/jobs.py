@@ -32,7 +32,7 @@ from stockyard.plans.shifts import shifts as sh
 from stockyard.session import table_root
 from stockyard.sinks.files import committed, list_dirs
 from stockyard.sinks.refresh import publish_full_refresh, read_current
-from stockyard.sources.dictionaries import load_dictionary
+from stockyard.sources.dictionaries import load_validated_dictionaries
 from stockyard.sources.schemas import (ITEM_PLACE, LONG_SHIFT_ALERTS, OPERATIONS_PER_MINUTE,
                                        POSITION_STATE, PRESENCE, TURNSTILE)
 from stockyard.streaming.keyed import KeyedTableSink, batch_done, batch_version, run_to_end, stream_log
@@ -192,8 +192,8 @@ class LongShiftAlertSink:
 def long_shift_alert_stream_job(spark: SparkSession, root: str, out_root: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     home = _home(spark, root, "long_shift_alerts", out_root)
-    rollup = sh.employee_department_rollup(load_dictionary(spark, root, "dim_employee"),
-                                           load_dictionary(spark, root, "dim_department"))
+    dims = load_validated_dictionaries(spark, root, ("dim_employee", "dim_department"))
+    rollup = sh.employee_department_rollup(dims["dim_employee"], dims["dim_department"])
     sink = LongShiftAlertSink(home, rollup)
     writer = stream_log(spark, root, "turnstile", max_files_per_trigger).writeStream.foreachBatch(sink)
     run_to_end(writer, f"{home}/checkpoint")
