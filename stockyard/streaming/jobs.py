@@ -22,7 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from stockyard.functions.time import truncate_to
 from stockyard.operators.latest import arg_max
@@ -154,6 +154,18 @@ class LongShiftAlertSink:
     def current(self, spark: SparkSession) -> DataFrame:
         return read_current(spark, self.alerts, LONG_SHIFT_ALERTS)
 
+    def change_log(self, spark: SparkSession) -> DataFrame:
+        """Every alert that opened or closed, with the batch that changed it."""
+        schema = StructType([*LONG_SHIFT_ALERTS.fields, StructField("change", StringType()),
+                             StructField("batch_id", LongType())])
+        done: dict[str, str] = {}
+        for name in sorted(list_dirs(spark, self.changes)):
+            if name.startswith("batch=b") and committed(spark, f"{self.changes}/{name}"):
+                done.setdefault(name[:len("batch=b") + 12], f"{self.changes}/{name}")
+        if not done:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*done.values())
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_done(spark, self.alerts, batch_id):

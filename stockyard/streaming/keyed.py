@@ -77,11 +77,13 @@ class KeyedTableSink:
         """Batch id -> committed delta folder, for batches after ``after``."""
         found: dict[int, str] = {}
         for name in sorted(list_dirs(spark, self.deltas)):
-            if not name.startswith("batch=b") or not committed(spark, f"{self.deltas}/{name}"):
+            if not name.startswith("batch=b"):
                 continue
             batch_id = int(name[len("batch=b"):len("batch=b") + 12])
-            if batch_id > after:
-                found.setdefault(batch_id, f"{self.deltas}/{name}")
+            # Folders the base already covers are skipped without touching them.
+            if batch_id > after and batch_id not in found \
+                    and committed(spark, f"{self.deltas}/{name}"):
+                found[batch_id] = f"{self.deltas}/{name}"
         return found
 
     def current(self, spark: SparkSession) -> DataFrame:

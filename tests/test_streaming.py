@@ -63,13 +63,20 @@ def test_long_shift_alerts_match_batch_at_latest_pass(spark, small):
     split_copy(spark, small, "turnstile", folder, until="2026-11-25 14:18:00")
     for name in ("dim_employee", "dim_department"):
         read_table(spark, small, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
-    out = run_twice(jobs.long_shift_alert_stream_job, spark, folder,
-                    tempfile.mkdtemp(prefix="stream-out-"))
+    home = tempfile.mkdtemp(prefix="stream-out-")
+    out = run_twice(jobs.long_shift_alert_stream_job, spark, folder, home)
     con = duck(folder)
     latest = con.execute("SELECT max(dt) FROM turnstile").fetchone()[0]
     assert out.count() > 0
     sql = f"WITH {shift_ref.shift_ctes(str(latest))} SELECT * FROM long_s"
     assert_same_rows(out, con, sql)
+    # Replaying the change log (opened minus closed) gives the current alert set.
+    from stockyard.streaming.jobs import LongShiftAlertSink
+    log = LongShiftAlertSink(home, None).change_log(spark)
+    cols = out.columns
+    replay = (log.where("change = 'opened'").select(*cols)
+              .exceptAll(log.where("change = 'closed'").select(*cols)))
+    assert sorted(map(tuple, replay.collect())) == sorted(map(tuple, out.collect()))
 
 
 def test_keyed_sink_compacts_and_skips_replayed_batches(spark):
