@@ -28,6 +28,7 @@ short arrays, and the claims join back on the unique ``position_id``.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,32 +277,32 @@ def read_order_inputs(spark: SparkSession, root: str, validate: bool = True) ->
                        dim_place, rows)
 
 
-@dataclass
 class OrderStagePlan:
-    """All intermediate results of one order-stage computation."""
+    """All intermediate results of one order-stage computation.
+
+    Every step is a lazy DataFrame. The cascade runs only when ``report`` is
+    first used, since it writes its input once to the shared folder.
+    """
+
+    def __init__(self, inputs: OrderInputs, rules: StageRules = DEFAULT_RULES):
+        self.rules = rules
+        self.snapshot = order_position_snapshot(inputs.order_log, rules)
+        self.active = active_positions(self.snapshot, rules)
+        self.last_place = item_last_place(inputs.item_places)
+        self.pwp = positions_with_place(self.active, self.last_place)
+        self.latest_state = item_latest_state(inputs.item_states)
+        self.op_times = operation_group_times(inputs.operations, rules)
+        self.evidence = item_stage_evidence(self.pwp, self.latest_state, self.last_place,
+                                            inputs.dim_place, self.op_times,
+                                            inputs.dim_place_rows)
 
-    snapshot: DataFrame
-    active: DataFrame
-    last_place: DataFrame
-    pwp: DataFrame
-    latest_state: DataFrame
-    op_times: DataFrame
-    evidence: DataFrame
-    report: DataFrame
+    @cached_property
+    def report(self) -> DataFrame:
+        return assign_stages(self.pwp, self.evidence, self.rules)
 
 
 def plan_order_stages(inputs: OrderInputs, rules: StageRules = DEFAULT_RULES) -> OrderStagePlan:
-    snapshot = order_position_snapshot(inputs.order_log, rules)
-    active = active_positions(snapshot, rules)
-    last_place = item_last_place(inputs.item_places)
-    pwp = positions_with_place(active, last_place)
-    latest_state = item_latest_state(inputs.item_states)
-    op_times = operation_group_times(inputs.operations, rules)
-    evidence = item_stage_evidence(pwp, latest_state, last_place, inputs.dim_place, op_times,
-                                   inputs.dim_place_rows)
-    report = assign_stages(pwp, evidence, rules)
-    return OrderStagePlan(snapshot, active, last_place, pwp, latest_state, op_times, evidence,
-                          report)
+    return OrderStagePlan(inputs, rules)
 
 
 def order_stage_report(inputs: OrderInputs, rules: StageRules = DEFAULT_RULES) -> DataFrame:
