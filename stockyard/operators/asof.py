@@ -12,6 +12,8 @@ match lies in an earlier bucket takes the carried-in value, which is computed
 from one aggregated row per right bucket (a small window over buckets, not
 rows). A key that holds a large share of the rows is thus spread over as many
 tasks as it has buckets.
+A key that is hot within a single bucket needs a smaller ``bucket_seconds``
+(an hour instead of a day); the result does not depend on the bucket size.
 
 Right rows with a NULL key or time never match; left rows with one get no
 match. Right rows are first reduced to one row per key and time (ties: the

@@ -5,6 +5,10 @@ task. Here rows are first spread over ``salt_buckets`` sub-groups per key,
 each sub-group keeps its own top k, and the final ranking runs over at most
 ``k * salt_buckets`` rows per key. The ordering must be total (end it with a
 unique column) for the result to be deterministic.
+
+The salt only decides which sub-group a row is ranked in first; any split
+gives the same final rows, so a recomputed task that salts its rows
+differently after an executor loss cannot change the result.
 """
 
 from __future__ import annotations
