@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stockyard.llm.rows import with_row
 from stockyard.llm.words import Words, blocks, signed, window_hashes
+from stockyard.session import materialize
 
 WIDTH = 35
 PERIOD = 21
@@ -118,10 +119,13 @@ def cut_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     if width < PERIOD + 3:
         raise ValueError(f"width must be at least {PERIOD + 3} words")
-    keyed, kind = with_row(docs, "text", F.xxhash64("doc_id", "text").alias("key"))
+    keyed, kind = with_row(docs, F.xxhash64("doc_id", "text").alias("key"))
     rows = "hash long, key long, place int"
-    anchors = keyed.select("key", "text").mapInArrow(_anchors(width), rows)
-    around = keyed.select("key", "text").join(_repeated(anchors), "key")
-    windows = around.mapInArrow(_windows(width), rows)
-    return (keyed.join(_repeated(windows), "key", "left")
+    anchors = keyed.select("key", "row.text").mapInArrow(_anchors(width), rows)
+    # Both joins take the same columns, so that the texts are shuffled once for the two.
+    columns = ["key", "row", "row.text", "places"]
+    shared = materialize(_repeated(anchors), "anchors")
+    windows = (keyed.join(shared, "key").select(*columns)
+               .mapInArrow(_windows(width), rows))
+    return (keyed.join(_repeated(windows), "key", "left").select(*columns)
             .mapInArrow(_cut(width), f"row {kind}, text string, n_words long, n_removed long"))
