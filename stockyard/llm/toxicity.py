@@ -24,7 +24,7 @@ from stockyard.llm.words import NOT_ALPHANUMERIC, Words, blocks, mix
 BITS = 20
 STEMS = (4, 5, 6)
 #: Learning rate and its smoothing, L1 and L2 strength, passes over the sample.
-ALPHA, BETA, L1, L2, PASSES = 0.1, 1.0, 1.0, 1.0, 4
+ALPHA, BETA, L1, L2, PASSES = 0.3, 1.0, 3.0, 1.0, 4
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = 3000,
     rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(sample, "doc_id")
             .select("doc_id", "toxic", "text")
             .mapInArrow(extract, "doc_id long, toxic int, features array<int>")
-            .repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "toxic")
+            # Another hash than that of the choice, which may have cut one label shorter.
+            .repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), "doc_id", "toxic")
             .mapInArrow(learn, "feature long, weight double").toPandas())
     used = rows[rows["feature"] >= 0]
     return ToxicityModel(used["feature"].to_numpy(), used["weight"].to_numpy(),
