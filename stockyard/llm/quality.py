@@ -80,7 +80,9 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame, limit: int = 10_000) -
     """One row: ``weights``, the log-ratio of every feature, ``2 ** BITS`` doubles.
 
     ``trusted`` (doc_id) names trusted documents, of which at most ``limit`` are used,
-    chosen by a hash of ``doc_id``; the corpus side counts every text of ``docs``.
+    chosen by a hash of ``doc_id``; the corpus side counts every text of ``docs``. The
+    trusted side starts from one count a feature, spread like the corpus, so a small
+    trusted set condemns little.
     """
     chosen = (trusted.where("doc_id IS NOT NULL").select("doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct())
@@ -91,7 +93,6 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame, limit: int = 10_000) -
     both = counts.agg(
         F.sum("raw").alias("n_raw"), F.sum("good").alias("n_good"),
         F.sort_array(F.collect_list(F.struct("feature", "raw", "good"))).alias("all"))
-    # One count is added to every feature on the trusted side, spread like the corpus.
     return both.select(F.transform("all", lambda x: F.log(
         (x["good"] + (x["raw"] + 1.0) * (1 << BITS) / (F.col("n_raw") + (1 << BITS)))
         / (F.col("n_good") + (1 << BITS))
