@@ -68,6 +68,9 @@ class PieceSampler:
             hashes[long] = self._longer(hashes[long], codes)
         order = np.argsort(hashes)
         self.hashes = hashes[order]
+        # Most runs of characters are no piece; their hashes rarely begin like one.
+        self.begins = np.zeros(1 << 20, bool)
+        self.begins[self.hashes >> np.uint64(44)] = True
         self.ids = np.array(list(pieces.values()))[order]
         self.scores = np.array(list(scores.values()))[order] * sharpness
         self.unseen = -np.log(2 + self.size) * sharpness
@@ -93,20 +96,26 @@ class PieceSampler:
         starts = np.cumsum(lengths + 1) - lengths - 1
         place = np.arange(len(codes)) - np.repeat(starts, lengths + 1)
         ends, begins, ids, weights = [], [], [], []
-        hashes = np.ones(len(codes) + 1, np.uint64)
+        first = np.flatnonzero(place > 0)
+        left = np.repeat(lengths, lengths + 1)[first] - place[first] + 1
+        hashes = np.ones(len(first), np.uint64)
         for length in range(1, min(self.longest, int(lengths.max())) + 1):
-            hashes = self._longer(hashes[:-1], codes[length - 1:])
-            to = np.flatnonzero(place >= length)
-            wanted = hashes[to - length + 1]
+            if length > 1:
+                fits = left >= length
+                first, left, hashes = first[fits], left[fits], hashes[fits]
+            hashes = self._longer(hashes, codes[first + (length - 1)])
+            likely = np.flatnonzero(self.begins[hashes >> np.uint64(44)])
+            wanted = hashes[likely]
             at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-            found = self.hashes[at] == wanted
-            ends.append(to[found])
-            begins.append(to[found] - length)
-            ids.append(self.ids[at[found]])
-            weights.append(self.scores[at[found]])
+            same = self.hashes[at] == wanted
+            found, at = likely[same], at[same]
+            ends.append(first[found] + (length - 1))
+            begins.append(first[found] - 1)
+            ids.append(self.ids[at])
+            weights.append(self.scores[at])
             if length == 1:
                 # Without a piece of its own, a character stands for its bytes.
-                to = to[~found]
+                to = np.delete(first, found)
                 ends.append(to)
                 begins.append(to - 1)
                 ids.append(self.size + codes[to].astype(np.int64))
@@ -116,7 +125,7 @@ class PieceSampler:
         return end[order], begin[order], number[order], weight[order], place, starts + lengths
 
     def _filter(self, units: list[str]) -> tuple[np.ndarray, ...]:
-        """For every node its edges with cumulative probabilities, and each unit's last node."""
+        """Edges with cumulative probabilities, each node's first edge, each unit's last node."""
         end, begin, number, weight, place, last = self._lattice(units)
         total = np.zeros(len(place))
         share = np.empty(len(end))
@@ -134,14 +143,17 @@ class PieceSampler:
             sums = np.add.reduceat(value, at)
             total[end[lo + at]] = top + np.log(sums)
             share[lo:hi] = value / np.repeat(sums, size)
-        order = np.argsort(end, kind="stable")
+        # The longest piece of a node comes first, as it is mostly the likeliest.
+        order = np.lexsort((begin, end))
         end, begin, number, share = end[order], begin[order], number[order], share[order]
         first = np.flatnonzero(np.append(True, end[1:] != end[:-1]))
         size = np.diff(np.append(first, len(end)))
         upto = np.cumsum(share)
         upto -= np.repeat(upto[first] - share[first], size)
         upto[first + size - 1] = 1
-        return end + np.minimum(upto, 1), begin, number, place == 0, last
+        edge = np.full(len(place), -1)
+        edge[end[first]] = first
+        return upto, begin, number, edge, last
 
     def encode(self, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts one after the other, and the number of each text."""
@@ -151,18 +163,23 @@ class PieceSampler:
         if not size.sum():
             return np.zeros(0, np.int64), size
         units = pa.array([u for found in split for u in found]).dictionary_encode()
-        chance, begin, number, is_start, last = self._filter(units.dictionary.to_pylist())
+        chance, begin, number, first, last = self._filter(units.dictionary.to_pylist())
         node = last[units.indices.to_numpy(False)]
         place = np.arange(len(node)) - np.repeat(np.cumsum(size) - size, size)
         seed = mix(np.repeat(mix(keys.astype(np.uint64)), size) + place.astype(np.uint64) * _STEP)
         active, drawn, count = np.arange(len(node)), [], np.zeros(len(node), np.int64)
         while len(active):
-            dice = mix(seed[active] + np.uint64(len(drawn) + 1)) >> np.uint64(11)
-            edge = np.searchsorted(chance, node + dice * 2.0 ** -53, "right")
+            dice = (mix(seed[active] + np.uint64(len(drawn) + 1)) >> np.uint64(11)) * 2.0 ** -53
+            edge = first[node]
+            beyond = np.flatnonzero(chance[edge] <= dice)
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[chance[edge[beyond]] <= dice[beyond]]
             drawn.append((active, number[edge]))
             count[active] += 1
-            going = ~is_start[begin[edge]]
-            active, node = active[going], begin[edge][going]
+            node = begin[edge]
+            going = first[node] >= 0
+            active, node = active[going], node[going]
         # Pieces were drawn from the end of each unit to its start.
         ids, ends = np.empty(count.sum(), np.int64), np.cumsum(count)
         for step, (at, found) in enumerate(drawn):

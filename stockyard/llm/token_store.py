@@ -15,6 +15,8 @@ before each block of 512 bits (unsigned 32-bit) and the bits, lowest first, in w
 
 from __future__ import annotations
 
+import itertools
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -32,7 +34,8 @@ from stockyard.session import materialize
 
 MAGIC = b"WAVM"
 BLOCK = 512
-REMEMBERED = 300_000
+#: Distinct words whose ids a task remembers, and bytes of text encoded together.
+REMEMBERED, BLOCK_BYTES = 600_000, 3 << 20
 
 
 class WaveletMatrix:
@@ -160,9 +163,15 @@ class _Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         split = self.tokenizer.pre_tokenizer
         self.by_word = split is not None and not split.pre_tokenize_str(" \n\t")
+        # If case and the place of commas make no difference, there are fewer words to encode.
+        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Ab.C,", "ab .c ,")]
+        self.plain = self.by_word and ids[0] == ids[1]
+        self.special = self.tokenizer.get_added_tokens_decoder().values()
         self._forget()
 
     def _forget(self) -> None:
@@ -176,12 +185,17 @@ class _Encoder:
         begin = len(self.flat) + np.cumsum(length) - length
         self.slots.update(zip(words, range(len(self.begin), len(self.begin) + len(words))))
         self.begin, self.length = np.append(self.begin, begin), np.append(self.length, length)
-        self.flat = np.concatenate([self.flat, *[np.array(f, np.uint32) for f in [
-            [i for ids in found for i in ids]]]])
+        self.flat = np.concatenate([self.flat, np.fromiter(
+            itertools.chain.from_iterable(found), np.uint32, int(length.sum()))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids of every text."""
         texts = pc.fill_null(texts, "")
+        if self.plain:
+            lower = pc.ascii_lower(texts)
+            if all(pc.sum(pc.count_substring(lower, t.content)).as_py()
+                   == pc.sum(pc.count_substring(texts, t.content)).as_py() for t in self.special):
+                texts = pc.replace_substring_regex(lower, r"([a-z])([.,])", r"\1 \2")
         if self.by_word:
             lists = pc.ascii_split_whitespace(texts)
             words, ends = lists.flatten().dictionary_encode(), lists.offsets.to_numpy(False)
@@ -233,7 +247,7 @@ def write_token_shards(docs: DataFrame, vocabulary: str, folder: str, end_id: in
             return pa.RecordBatch.from_pydict(
                 {"part": [part], "number": [number], "path": [path], "n_tokens": [len(ids)]})
 
-        for block in blocks(batches):
+        for block in blocks(batches, limit=BLOCK_BYTES):
             ids, lengths = encoder.encode(block.column("text"))
             if held and size + len(ids) > shard_tokens:
                 yield close()
