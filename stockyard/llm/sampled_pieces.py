@@ -27,7 +27,7 @@ from stockyard.llm.words import blocks, mix, take_runs
 
 SPACE_SIGN = "\u2581"
 #: Bytes of text whose words share their lattices.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: What a lattice spans: spaces with the word after them, spaces alone, or a line end.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
