@@ -64,8 +64,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertex, component`` for every vertex of ``edges``; component = smallest vertex.
 
     Edges with a NULL end are ignored; a self loop makes its vertex a
@@ -78,12 +77,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     vertices = base.select(F.col("a").alias("v")).unionByName(base.select(F.col("b").alias("v"))) \
         .distinct()
     current = _canonical(base).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its smallest vertex.
     star = current.groupBy("a").agg(F.min("b").alias("component"))
     return (vertices.join(star, vertices["v"] == star["a"], "left")
@@ -91,8 +86,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                     F.coalesce("component", "v").alias("component")))
 
 
-def ancestor_closure(nodes: DataFrame, key: str, parent: str, root_value=0,
-                     max_depth: int = 64) -> DataFrame:
+def ancestor_closure(nodes: DataFrame, key: str, parent: str, root_value=0) -> DataFrame:
     """``node, ancestor, depth`` for every node of a parent-pointer table.
 
     Paths stop at ``root_value``, at a parent missing from ``nodes`` (which is
@@ -106,7 +100,7 @@ def ancestor_closure(nodes: DataFrame, key: str, parent: str, root_value=0,
     frontier = links.select(F.col("_k").alias("node"), F.col("_k").alias("at"),
                             F.lit(0).alias("depth"), F.array(F.col("_k")).alias("path"))
     found = []
-    for _ in range(max_depth):
+    while True:
         step = (frontier.join(links, frontier["at"] == links["_k"])
                 .where(F.col("_p").isNotNull() & (F.col("_p") != F.lit(root_value))
                        & ~F.array_contains("path", F.col("_p")))
@@ -117,8 +111,6 @@ def ancestor_closure(nodes: DataFrame, key: str, parent: str, root_value=0,
             break
         found.append(step.select("node", F.col("at").alias("ancestor"), "depth"))
         frontier = step.join(known, step["at"] == known["_known"], "left_semi")
-    else:
-        raise RuntimeError(f"ancestor paths longer than {max_depth}")
     if not found:
         return nodes.sparkSession.createDataFrame(
             [], "node bigint, ancestor bigint, depth int")

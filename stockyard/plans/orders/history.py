@@ -71,25 +71,19 @@ def delivery_date_changes(order_log: DataFrame) -> DataFrame:
 def shared_item_groups(order_log: DataFrame) -> DataFrame:
     """Positions linked directly or through chains by sharing physical items.
 
-    Positions and items are vertices of one graph (a position id ``p`` is
-    vertex ``2p``, an item id ``i`` is ``2i + 1``); every row with an item is
-    an edge. An item of a single position cannot link two positions, so only
-    items of two or more positions enter :func:`connected_components`;
-    every other position is a group of its own.
+    Each position is linked to the smallest position of every item it had, so ids
+    of any size are vertices as they are and one busy item adds no pairs. A
+    position that shares no item is a group of its own.
     """
     links = (order_log.where(F.col("item_id") > 0)
              .select("position_id", "item_id").distinct())
-    shared = (links.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= 2).select("item_id"))
-    edges = (links.join(shared, "item_id", "left_semi")
-             .select((F.col("position_id") * 2).alias("src"),
-                     (F.col("item_id") * 2 + 1).alias("dst")))
-    comp = connected_components(edges)
-    linked = (comp.where(F.col("vertex") % 2 == 0)
-              .select((F.col("vertex") / 2).cast("long").alias("position_id"), "component"))
+    first = links.groupBy("item_id").agg(F.min("position_id").alias("dst"))
+    edges = (links.join(first, "item_id").where(F.col("position_id") != F.col("dst"))
+             .select(F.col("position_id").alias("src"), "dst"))
+    linked = connected_components(edges).withColumnRenamed("vertex", "position_id")
     positions = (links.select("position_id").distinct()
                  .join(linked, "position_id", "left")
-                 .withColumn("component", F.coalesce("component", F.col("position_id") * 2)))
+                 .withColumn("component", F.coalesce("component", "position_id")))
     groups = positions.groupBy("component").agg(F.min("position_id").alias("group_id"),
                                                  F.count(F.lit(1)).alias("group_positions"))
     return positions.join(groups, "component").select("position_id", "group_id",

@@ -1,16 +1,10 @@
 """Approximate counts for dashboards over long histories.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): each
-task keeps a fixed-size sketch per group and sketches merge in the shuffle,
-so memory per group stays constant however many rows a group has. The
-relative standard deviation is set to 1%, well inside a 5% tolerance.
-
-A sketch is exact in expectation but a small group can lose one value to
-a register collision, which is a large relative error when the group holds
-only a handful of values. :func:`approx_distinct` therefore recounts exactly
-the groups whose estimate is under ``exact_below`` (a second aggregation
-over only the rows of those groups, after a null-safe semi join); large
-groups keep the sketch estimate.
+Distinct counts use Theta sketches: each task keeps a sketch of bounded size
+per group and sketches merge in the shuffle, so memory per group stays
+constant however many rows a group has. A sketch of 2 ** 14 entries is exact
+up to that many values and within about 2% beyond, so groups of every size
+take the same path.
 
 Operation-type shares are exact: the per-type counts are a partial
 aggregation whose size is the number of operation types (a small, fixed
@@ -22,40 +16,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RSD = 0.01
-
-
-EXACT_BELOW = 1000
-
+#: Binary logarithm of the number of entries of a sketch.
+SKETCH_BITS = 14
 
-def approx_distinct(df: DataFrame, groups: list[str], value: str, name: str, rsd: float = RSD,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per group; small groups counted exactly.
 
-    NULL group keys form their own group.
-    """
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(
-        *[F.col(g).alias(f"_s_{g}") for g in groups])
-    same = [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in groups]
-    exact = (df.join(small, same, "left_semi")
-             .groupBy(*[F.col(g).alias(f"_s_{g}") for g in groups])
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, same, "left")
-            .select(*groups, F.coalesce("_exact", "_est").cast("double").alias(name)))
+def approx_distinct(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per group; NULL group keys form their own group."""
+    sketch = F.theta_sketch_agg(value, SKETCH_BITS)
+    return df.groupBy(*groups).agg(F.theta_sketch_estimate(sketch).cast("double").alias(name))
 
 
-def approx_daily_active_employees(turnstile: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_daily_active_employees(turnstile: DataFrame) -> DataFrame:
     """Estimated distinct employees per office and calendar day."""
     days = turnstile.select("office_id", F.to_date("dt").alias("day"), "employee_id")
-    return approx_distinct(days, ["office_id", "day"], "employee_id", "employees_est", rsd)
+    return approx_distinct(days, ["office_id", "day"], "employee_id", "employees_est")
 
 
-def approx_distinct_items_operated(operations: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_distinct_items_operated(operations: DataFrame) -> DataFrame:
     """Estimated distinct items (id > 0) operated on per calendar day."""
     days = operations.select(F.to_date("dt").alias("day"),
                              F.when(F.col("item_id") > 0, F.col("item_id")).alias("item"))
-    return approx_distinct(days, ["day"], "item", "items_est", rsd)
+    return approx_distinct(days, ["day"], "item", "items_est")
 
 
 def operation_heavy_hitters(operations: DataFrame, min_share: float = 0.05) -> DataFrame:
