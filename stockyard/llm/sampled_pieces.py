@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -207,6 +208,12 @@ class PieceSampler:
         return pc.utf8_slice_codeunits(texts, 1)
 
 
+@lru_cache(maxsize=1)
+def _sampler(model: bytes, sharpness: float) -> PieceSampler:
+    """One sampler for all tasks of a Python worker."""
+    return PieceSampler(model, sharpness)
+
+
 def sample_pieces(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFrame:
     """``row, pieces`` for every row of ``docs`` (doc_id, text).
 
@@ -219,7 +226,7 @@ def sample_pieces(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFr
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(shared.value, sharpness)
+        sampler = _sampler(shared.value, sharpness)
         for part in blocks(batches, limit=BLOCK_BYTES):
             texts = part.column("text")
             ids, counts = sampler.encode(texts, part.column("key").to_numpy(False))
@@ -243,7 +250,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(shared.value, 1.0)
+        sampler = _sampler(shared.value, 1.0)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

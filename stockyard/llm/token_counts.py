@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from stockyard.llm.words import blocks
 
 NEVER = np.iinfo(np.int64).max
-#: Distinct words whose counts a task remembers between blocks.
+#: Distinct words whose counts a Python worker remembers between blocks.
 REMEMBERED = 400_000
 
 
@@ -144,6 +145,12 @@ class MergeCounter:
         return total + np.diff(upto[ends])
 
 
+@lru_cache(maxsize=1)
+def _counter(definition: str) -> MergeCounter:
+    """One counter a Python worker, so that its later tasks know the words of earlier ones."""
+    return MergeCounter(definition)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row of ``docs`` (doc_id, text).
 
@@ -155,7 +162,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = MergeCounter(shared.value)
+        counter = _counter(shared.value)
         for part in blocks(batches):
             texts = part.column("text")
             yield pa.RecordBatch.from_arrays(

@@ -19,6 +19,7 @@ import itertools
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from stockyard.session import materialize
 
 MAGIC = b"WAVM"
 BLOCK = 512
-#: Distinct words whose ids a task remembers, and bytes of text encoded together.
+#: Distinct words whose ids a Python worker remembers, and bytes of text encoded together.
 REMEMBERED, BLOCK_BYTES = 600_000, 3 << 20
 
 
@@ -203,9 +204,10 @@ class _Encoder:
         else:
             words, ends = texts.dictionary_encode(), np.arange(1, len(texts) + 1)
         names = words.dictionary.to_pylist()
-        if len(self.slots) + len(names) > REMEMBERED or not self.by_word:
-            self._forget()
         new = [w for w in names if w not in self.slots]
+        if len(self.slots) + len(new) > REMEMBERED or not self.by_word:
+            self._forget()
+            new = [w for w in names if w]
         if new:
             self._learn(new)
         slots = np.fromiter(map(self.slots.__getitem__, names), np.int64, len(names))
@@ -215,6 +217,12 @@ class _Encoder:
         return ids, np.diff(upto, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int) -> _Encoder:
+    """One encoder a Python worker, so that its later tasks know the words of earlier ones."""
+    return _Encoder(definition, end_id)
+
+
 def write_token_shards(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 1,
                        shard_tokens: int = 1 << 22) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into shard files under ``folder`` and list them.
@@ -235,7 +243,7 @@ def write_token_shards(docs: DataFrame, vocabulary: str, folder: str, end_id: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        encoder = _Encoder(shared.value, end_id)
+        encoder = _encoder(shared.value, end_id)
         part = TaskContext.get().partitionId()
         number, held, size = 0, [], 0
 
