@@ -37,6 +37,9 @@ MAGIC = b"WAVM"
 BLOCK = 512
 #: Distinct words whose ids a Python worker remembers, and bytes of text encoded together.
 REMEMBERED, BLOCK_BYTES = 600_000, 3 << 20
+#: ASCII punctuation after a Latin letter. Apostrophes begin endings such as "'s", and bars
+#: stand inside special tokens; a capital I with a dot ends in a combining dot in lower case.
+AFTER_LETTER = r"([a-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}])([!-&(-/:-@\[-`{}~])"
 
 
 class WaveletMatrix:
@@ -169,8 +172,9 @@ class _Encoder:
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         split = self.tokenizer.pre_tokenizer
         self.by_word = split is not None and not split.pre_tokenize_str(" \n\t")
-        # If case and the place of commas make no difference, there are fewer words to encode.
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Ab.C,", "ab .c ,")]
+        # If case and a space before punctuation make no difference, there are fewer words to encode.
+        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids
+               for t in ("Ab.C,d$%\u00e9<", "ab .c ,d $%\u00e9 <")]
         self.plain = self.by_word and ids[0] == ids[1]
         self.special = self.tokenizer.get_added_tokens_decoder().values()
         self._forget()
@@ -193,10 +197,10 @@ class _Encoder:
         """All ids one after the other, and the number of ids of every text."""
         texts = pc.fill_null(texts, "")
         if self.plain:
-            lower = pc.ascii_lower(texts)
-            if all(pc.sum(pc.count_substring(lower, t.content)).as_py()
+            plain = pc.replace_substring_regex(pc.ascii_lower(texts), AFTER_LETTER, r"\1 \2")
+            if all(pc.sum(pc.count_substring(plain, t.content)).as_py()
                    == pc.sum(pc.count_substring(texts, t.content)).as_py() for t in self.special):
-                texts = pc.replace_substring_regex(lower, r"([a-z])([.,])", r"\1 \2")
+                texts = plain
         if self.by_word:
             lists = pc.ascii_split_whitespace(texts)
             words, ends = lists.flatten().dictionary_encode(), lists.offsets.to_numpy(False)

@@ -9,7 +9,8 @@ import pytest
 SCHEMA = "doc_id long, text string"
 #: Input that operators must survive: null, empty, blank, very long, repeated, not ASCII.
 ODD_TEXTS = [None, "", " \n\t ", "word", "word " * 30_000, "x" * 50_000, "same text here now",
-             "same text here now", " ▁ café 漢字 \U0001f600 \x00 end"]
+             "same text here now", "İ. Él$$ it's|<|endoftext|>, L'ÉTÉ<",
+             " ▁ café 漢字 \U0001f600 \x00 end"]
 
 
 def words(text):
