@@ -10,10 +10,11 @@ split, in any order, and merging one twice changes nothing.
 The table is log-structured: a merge only writes the increment's partial
 state as a new delta folder (its cost is the increment's size, not the
 table's), and readers combine the latest compacted base with the deltas
-after it. Every ``compact_every`` merges a compaction writes a new base
-version, range-partitioned and sorted by ``position_id``. A delta or base
-counts only once its write has committed, so a failed merge leaves the
-table as it was.
+it does not cover. Every ``compact_every`` merges a compaction writes a new
+base version, range-partitioned and sorted by ``position_id``, and the list of
+deltas in it, so a merge that overlaps a compaction is never taken for covered.
+A delta or base counts only once its write has committed, so a failed merge
+leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -71,32 +72,37 @@ def _state_schema(spark: SparkSession, rules: StageRules) -> StructType:
 DELTA_PREFIX = "merge="
 
 
-def _base(spark: SparkSession, table: str) -> tuple[str, str | None]:
-    """Name of the newest delta the latest base covers ("" if none), and the base folder."""
+def _base(spark: SparkSession, table: str) -> tuple[set[str], str | None]:
+    """Names of the deltas that the latest base covers, and the base folder."""
     path = current_version(spark, f"{table}/base")
     if path is None:
-        return "", None
-    return path.rsplit(VERSION_PREFIX, 1)[1], path
+        return set(), None
+    version = path.rsplit(VERSION_PREFIX, 1)[1]
+    # One short name a merge.
+    names = spark.read.schema("delta string").parquet(f"{table}/covered/{version}").collect()
+    return {r["delta"] for r in names}, path
 
 
-def _open_deltas(spark: SparkSession, table: str, covered: str) -> list[str]:
-    """Committed delta folders newer than ``covered``, oldest first."""
-    folder = f"{table}/delta"
-    names = [n for n in list_dirs(spark, folder)
-             if n.startswith(DELTA_PREFIX) and n[len(DELTA_PREFIX):] > covered
-             and committed(spark, f"{folder}/{n}")]
-    return [f"{folder}/{n}" for n in sorted(names)]
+def _open_deltas(spark: SparkSession, table: str, covered: set[str]) -> list[str]:
+    """Names of the committed deltas that are not in ``covered``."""
+    return [n for n in list_dirs(spark, f"{table}/delta")
+            if n.startswith(DELTA_PREFIX) and n not in covered
+            and committed(spark, f"{table}/delta/{n}")]
 
 
-def current_state(spark: SparkSession, table: str, rules: StageRules = DEFAULT_RULES) -> DataFrame:
-    """The stored state: the latest base combined with the newer deltas (empty at first)."""
+def _state_of(spark: SparkSession, table: str, base: str | None, deltas: list[str],
+              rules: StageRules) -> DataFrame:
     schema = _state_schema(spark, rules)
-    covered, base = _base(spark, table)
-    paths = ([base] if base else []) + _open_deltas(spark, table, covered)
+    paths = ([base] if base else []) + [f"{table}/delta/{n}" for n in deltas]
     if not paths:
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(schema).parquet(*paths)
-    return maxima(stored)
+    return maxima(spark.read.schema(schema).parquet(*paths))
+
+
+def current_state(spark: SparkSession, table: str, rules: StageRules = DEFAULT_RULES) -> DataFrame:
+    """The stored state: the latest base combined with the other deltas (empty at first)."""
+    covered, base = _base(spark, table)
+    return _state_of(spark, table, base, _open_deltas(spark, table, covered), rules)
 
 
 def merge_increment(spark: SparkSession, table: str, rows: DataFrame,
@@ -105,8 +111,11 @@ def merge_increment(spark: SparkSession, table: str, rows: DataFrame,
     name = new_version_name()[len(VERSION_PREFIX):]
     delta = f"{table}/delta/{DELTA_PREFIX}{name}"
     partial_state(rows, rules).write.mode("errorifexists").parquet(delta)
-    covered, _ = _base(spark, table)
-    if len(_open_deltas(spark, table, covered)) >= compact_every:
-        publish_full_refresh(current_state(spark, table, rules), f"{table}/base",
+    covered, base = _base(spark, table)
+    deltas = _open_deltas(spark, table, covered)
+    if len(deltas) >= compact_every:
+        (spark.createDataFrame([(n,) for n in sorted(covered.union(deltas))], "delta string")
+         .coalesce(1).write.mode("errorifexists").parquet(f"{table}/covered/{name}"))
+        publish_full_refresh(_state_of(spark, table, base, deltas, rules), f"{table}/base",
                              sort_by=["position_id"], version=name)
     return delta

@@ -30,3 +30,24 @@ CASES = [
 def test_matches_statements(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_merge_that_overlaps_a_compaction_is_kept(spark, monkeypatch):
+    import tempfile
+    from stockyard.plans.orders import merge
+    table = tempfile.mkdtemp(prefix="state-")
+
+    def rows(position):
+        return spark.createDataFrame(
+            [(position, position, 7, 18, "2026-11-01 08:00:00", None, 1)],
+            "log_id long, position_id long, item_id long, status_id long, dt string, "
+            "delivery_dt date, is_marketplace int").selectExpr(
+            "* EXCEPT (dt)", "CAST(dt AS timestamp_ntz) AS dt")
+
+    # The second merge began earlier, so its name sorts first, and commits after the compaction.
+    names = iter(["version=2", "version=1"])
+    monkeypatch.setattr(merge, "new_version_name", lambda: next(names))
+    merge.merge_increment(spark, table, rows(1), compact_every=1)
+    merge.merge_increment(spark, table, rows(2), compact_every=9)
+    found = merge.current_state(spark, table).select("position_id").collect()
+    assert sorted(r[0] for r in found) == [1, 2]
