@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.plans.models import anomalies, clusters, shift_models, stage_forecast, volume
 from stockyard.plans.orders import stages as st
@@ -32,8 +33,7 @@ def shift_length_forecast_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
 
 
 def missing_exit_imputation_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return shift_models.missing_exit_imputation(read_table(spark, root, "turnstile"),
-                                                _dim(spark, root, "dim_employee"), as_of)
+    return shift_models.missing_exit_imputation(read_table(spark, root, "turnstile"), as_of)
 
 
 def turnstile_anomaly_scores_job(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +45,11 @@ def employee_work_clusters_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_
                                            _dim(spark, root, "dim_prodtype"), as_of)
 
 
-def stage_time_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+def stage_time_forecast_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """``as_of`` makes the forecast of a past moment; by default it is the latest change."""
     inputs = st.read_order_inputs(spark, root)
+    if as_of is not None:
+        inputs = inputs.up_to(as_of)
+    run_time = as_of or inputs.order_log.agg(F.max("dt")).first()[0] or DEFAULT_AS_OF
     plan = st.plan_order_stages(inputs)
-    return stage_forecast.stage_time_forecast(plan.report, plan.snapshot, inputs.order_log)
+    return stage_forecast.stage_time_forecast(plan.active, plan.report, inputs.order_log, run_time)

@@ -2,9 +2,10 @@
 
 All three learn from the closed shifts of the whole turnstile history, as
 length histograms in whole hours per employee and per department. A
-histogram has at most ``MAX_HOURS + 1`` rows per employee, so joining an open
-shift to its employee's and department's histograms is bounded work however
-many shifts a department has. Estimates are shrunk towards the department
+histogram has one row for each length that occurs, so joining an open shift to
+its employee's and department's histograms is little work however many shifts a
+department has. Shifts whose exit was forgotten have no length and are not
+learned from. Estimates are shrunk towards the department
 and then the whole staff (empirical Bayes with ``prior_weight`` pseudo
 shifts), so an employee with few past shifts gets a sensible value.
 """
@@ -16,11 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.time import seconds_between
+from stockyard.functions.time import hour_diff, seconds_between, ts_literal
 from stockyard.plans.shifts import shifts as sh
-from stockyard.plans.workforce.passes import pass_seconds
 
-MAX_HOURS = 48
 # An open shift is identified by its employee and start time.
 SHIFT_KEY = ["employee_id", "dt_smena_start"]
 
@@ -29,17 +28,15 @@ SHIFT_KEY = ["employee_id", "dt_smena_start"]
 class ModelRules:
     long_h: int = 15
     prior_weight: float = 5.0
-    history_days: int = 36_500
 
 
-def shift_history(turnstile: DataFrame, as_of, rules: ModelRules = ModelRules()) -> DataFrame:
-    """All shifts up to ``as_of`` with their exact length in hours and whether an exit ended them."""
-    shift_rules = sh.ShiftRules(lookback_days=rules.history_days)
-    intervals = sh.shift_intervals(turnstile, as_of, shift_rules).drop(sh.RUN)
-    ends = pass_seconds(turnstile).select("employee_id", F.col("dt").alias("dt_smena_end"),
-                                           F.col("has_exit").alias("ended_by_exit"))
-    return (intervals.join(ends, ["employee_id", "dt_smena_end"], "left")
-            .withColumn("length_h", seconds_between("dt_smena_start", "dt_smena_end") / 3600.0))
+def past_shifts(turnstile: DataFrame, as_of) -> DataFrame:
+    """All shifts in the passes up to ``as_of``; ``complete`` ones ended by an exit for good."""
+    rules = sh.DEFAULT_SHIFT_RULES
+    now = ts_literal(as_of)
+    over = hour_diff("last_pass_dt", now) > rules.gap_after_exit_h
+    return sh.shift_history(turnstile.where(F.col("dt") <= now), rules).withColumns({
+        "complete": F.col("ended_by_exit") & over, "length_h": F.col("length_seconds") / 3600.0})
 
 
 def _departments(dim_employee: DataFrame) -> DataFrame:
@@ -49,8 +46,8 @@ def _departments(dim_employee: DataFrame) -> DataFrame:
 
 def length_histograms(history: DataFrame, dim_employee: DataFrame):
     """Per-employee, per-department and staff-wide counts of complete shifts by whole hour."""
-    complete = (history.where(F.col("ended_by_exit"))
-                .withColumn("h", F.least(F.floor("length_h"), F.lit(MAX_HOURS)).cast("int"))
+    complete = (history.where("complete")
+                .withColumn("h", F.floor("length_h").cast("int"))
                 .join(_departments(dim_employee), "employee_id", "left")
                 .withColumn("dept_id", F.coalesce("dept_id", F.lit(0).cast("long"))))
     emp = complete.groupBy("employee_id", "h").agg(F.count(F.lit(1)).alias("n"))
@@ -60,16 +57,16 @@ def length_histograms(history: DataFrame, dim_employee: DataFrame):
 
 
 def _conditional(open_: DataFrame, hist: DataFrame, keys: list[str], long_h: int,
-                 prefix: str) -> DataFrame:
+                 prefix: str, per: list[str] = SHIFT_KEY) -> DataFrame:
     """Per open shift: shifts at least as long as its age, how many reached ``long_h``, and
     their summed hours, from one histogram.
 
-    Open shifts are identified by employee and start; repeated starts count once.
+    Open shifts are identified by ``per``, employee and start; repeated ones count once.
     """
-    shifts = open_.select(*SHIFT_KEY, "age_h", *keys).distinct()
+    shifts = open_.select(*{*per, "age_h", *keys}).distinct()
     joined = shifts.join(hist, keys)
     at_least = F.col("h") >= F.col("age_h")
-    return (joined.groupBy(*SHIFT_KEY)
+    return (joined.groupBy(*per)
             .agg(F.sum(F.when(at_least, F.col("n")).otherwise(0)).alias(f"{prefix}_n"),
                  F.sum(F.when(at_least & (F.col("h") >= long_h), F.col("n")).otherwise(0))
                  .alias(f"{prefix}_long"),
@@ -87,18 +84,18 @@ def open_shift_estimates(turnstile: DataFrame, dim_employee: DataFrame, as_of,
     """Every shift open at ``as_of`` with P(length >= long_h) and its expected end."""
     runs = sh.as_runs(as_of)
     latest = sh.latest_pass_times(turnstile, runs)
-    history = shift_history(turnstile, runs[0], rules)
+    history = past_shifts(turnstile, runs[0])
     open_ = (sh.open_shifts(sh.shift_intervals(turnstile, runs), latest).drop(sh.RUN)
              .join(_departments(dim_employee), "employee_id", "left")
              .withColumn("dept_id", F.coalesce("dept_id", F.lit(0).cast("long"))))
     emp, dept, staff = length_histograms(history, dim_employee)
-    # The staff histogram has at most MAX_HOURS + 1 rows: broadcast it.
-    staff = F.broadcast(staff.withColumn("_all", F.lit(1)))
+    # All staff share one histogram, so it is read once for each age, not for each shift.
+    staff = staff.withColumn("_all", F.lit(1))
     est = (open_
            .join(_conditional(open_, emp, ["employee_id"], rules.long_h, "e"), SHIFT_KEY, "left")
            .join(_conditional(open_, dept, ["dept_id"], rules.long_h, "d"), SHIFT_KEY, "left")
            .join(_conditional(open_.withColumn("_all", F.lit(1)), staff, ["_all"], rules.long_h,
-                              "s"), SHIFT_KEY, "left"))
+                              "s", per=["age_h"]), "age_h", "left"))
     w = rules.prior_weight
     p_staff = F.coalesce(F.col("s_long") / F.col("s_n"), F.lit(0.0))
     p_dept = _shrunk("d_long", "d_n", p_staff, w)
@@ -130,31 +127,33 @@ def shift_length_forecast(turnstile: DataFrame, dim_employee: DataFrame, as_of,
         "expected_hours", "expected_end")
 
 
-def missing_exit_imputation(turnstile: DataFrame, dim_employee: DataFrame, as_of,
+def missing_exit_imputation(turnstile: DataFrame, as_of,
                             rules: ModelRules = ModelRules()) -> DataFrame:
-    """Closed shifts whose last pass is an entry (no exit), with an estimated exit time.
+    """Past shifts whose last pass is an entry (no exit), with an estimated exit time.
 
-    The estimate is the employee's median complete-shift length, shrunk
-    towards the staff median when the employee has few complete shifts, and
-    never before the last recorded pass.
+    The estimate is the employee's median complete-shift length, shrunk towards the
+    staff median when the employee has few complete shifts, and never before the last
+    recorded pass. An exit counts as forgotten once more clock hours have passed than a
+    shift may stay open.
     """
-    history = shift_history(turnstile, as_of, rules)
-    complete = history.where(F.col("ended_by_exit"))
+    history = past_shifts(turnstile, as_of)
+    complete = history.where("complete")
     per_emp = complete.groupBy("employee_id").agg(
         F.percentile_approx("length_h", 0.5, 1000).alias("emp_median"),
         F.count(F.lit(1)).alias("emp_shifts"))
     staff_median = complete.agg(F.percentile_approx("length_h", 0.5, 1000).alias("m")).first()["m"]
     staff_median = float(staff_median) if staff_median is not None else 0.0
     w = rules.prior_weight
-    missing = (history.where(F.col("dt_smena_end").isNotNull() & ~F.col("ended_by_exit"))
+    forgotten = hour_diff("last_pass_dt", ts_literal(as_of)) > sh.DEFAULT_SHIFT_RULES.max_open_h
+    missing = (history.where(~F.col("ended_by_exit") & forgotten)
                .join(per_emp, "employee_id", "left"))
     typical = ((F.coalesce("emp_median", F.lit(staff_median)) * F.coalesce("emp_shifts", F.lit(0))
                 + F.lit(w * staff_median)) / (F.coalesce("emp_shifts", F.lit(0)) + F.lit(w)))
-    imputed_end = F.greatest(F.col("dt_smena_end"), F.col("dt_smena_start") + F.make_dt_interval(
+    imputed_end = F.greatest(F.col("last_pass_dt"), F.col("dt_smena_start") + F.make_dt_interval(
         secs=F.round(typical * 3600).cast("decimal(18,6)")))
     return missing.select(
-        "employee_id", "office_id", "dt_smena_start", F.col("dt_smena_end").alias("last_pass_dt"),
-        F.col("length_h").alias("observed_hours"), typical.alias("typical_hours"),
-        imputed_end.alias("imputed_end"),
+        "employee_id", "office_id", "dt_smena_start", "last_pass_dt",
+        (seconds_between("dt_smena_start", "last_pass_dt") / 3600.0).alias("observed_hours"),
+        typical.alias("typical_hours"), imputed_end.alias("imputed_end"),
         (seconds_between("dt_smena_start", imputed_end) / 3600.0).alias("imputed_hours"),
         F.coalesce("emp_shifts", F.lit(0)).cast("long").alias("employee_shifts"))

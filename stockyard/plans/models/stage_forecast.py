@@ -1,11 +1,11 @@
-"""Predicted time at which each live order position reaches its next stage.
-
-A position moves on when its status changes. The typical time a position
-spends in a status is learned from the whole order log as the approximate
-median of the completed dwell times of that status (the time to the
-position's next change); the prediction is the position's last change plus
-that median, never earlier than the run time's latest change. Statuses with
-no completed dwell use the median over all statuses.
+"""Predicted time at which each live order position moves on.
+
+A position moves on when its status changes. How long positions stay in a status
+is learned from the whole order log as a curve of approximate quantiles of the
+completed dwell times. A position that has already waited some time is compared
+only with those that waited longer: the prediction is their median, so it never
+lies before the run time. One that has waited longer than all others is due now.
+Statuses with no completed dwell use the curve over all statuses.
 """
 
 from __future__ import annotations
@@ -13,27 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.functions.time import seconds_between, ts_literal
 from stockyard.plans.orders.history import status_dwell_times
 
-
-def status_dwell_medians(order_log: DataFrame) -> DataFrame:
-    done = status_dwell_times(order_log).where(F.col("dwell_seconds").isNotNull())
-    return done.groupBy("status_id").agg(
-        F.percentile_approx("dwell_seconds", 0.5, 10_000).alias("median_dwell_s"),
-        F.count(F.lit(1)).alias("dwell_samples"))
+QUANTILES = [i / 100 for i in range(101)]
 
 
-def stage_time_forecast(report: DataFrame, snapshot: DataFrame, order_log: DataFrame) -> DataFrame:
-    medians = status_dwell_medians(order_log)
-    overall = (status_dwell_times(order_log).where(F.col("dwell_seconds").isNotNull())
-               .agg(F.percentile_approx("dwell_seconds", 0.5, 10_000).alias("m")).first()["m"])
-    overall = int(overall) if overall is not None else 0
-    live = report.join(snapshot.select("position_id", "status_id", F.col("dt").alias("last_dt")),
-                       "position_id")
-    out = live.join(medians, "status_id", "left")
-    dwell = F.coalesce("median_dwell_s", F.lit(overall)).cast("long")
-    return out.select("position_id", "item_id", "stage", "status_id", "last_dt",
-                      dwell.alias("expected_dwell_s"),
-                      F.coalesce("dwell_samples", F.lit(0)).cast("long").alias("dwell_samples"),
-                      (F.col("last_dt") + F.make_dt_interval(secs=dwell.cast("decimal(18,6)")))
-                      .alias("predicted_next_dt"))
+def stage_time_forecast(active: DataFrame, report: DataFrame, order_log: DataFrame,
+                        run_time) -> DataFrame:
+    """One row per position of ``active``; ``stage`` is NULL where ``report`` has none."""
+    now = ts_literal(run_time)
+    done = status_dwell_times(order_log).where(F.col("dwell_seconds").isNotNull())
+    curve = F.percentile_approx("dwell_seconds", QUANTILES, 10_000)
+    curves = done.groupBy("status_id").agg(curve.alias("curve"),
+                                           F.count(F.lit(1)).alias("dwell_samples"))
+    # At most a hundred numbers, whatever the size of the log.
+    overall = done.agg(curve.alias("curve")).first()["curve"] or [0]
+    live = (active.select("position_id", "item_id", "status_id", F.col("dt").alias("last_dt"))
+            .join(report.select("position_id", "stage"), "position_id", "left")
+            .join(curves, "status_id", "left"))
+    spent = seconds_between("last_dt", now)
+    longer = F.filter(F.coalesce("curve", F.lit(overall).cast("array<bigint>")),
+                      lambda q: q > spent)
+    dwell = F.coalesce(F.get(longer, F.floor(F.size(longer) / 2).cast("int")), spent).cast("long")
+    return live.select("position_id", "item_id", "stage", "status_id", "last_dt",
+                       dwell.alias("expected_dwell_s"),
+                       F.coalesce("dwell_samples", F.lit(0)).cast("long").alias("dwell_samples"),
+                       F.timestamp_add("SECOND", dwell, F.col("last_dt"))
+                       .alias("predicted_next_dt"))

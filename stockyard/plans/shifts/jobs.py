@@ -84,9 +84,22 @@ def approx_shift_duration_quantiles_job(spark: SparkSession, root: str,
     return sh.shift_duration_quantiles(sh.shift_intervals(_turnstile(spark, root), as_of)).drop(RUN)
 
 
+def shift_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every shift ever, with its exact length: what the shift models learn from."""
+    return sh.shift_history(_turnstile(spark, root))
+
+
+def operations_in_open_shift_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    turnstile = _turnstile(spark, root)
+    open_ = sh.open_shifts(sh.shift_intervals(turnstile, as_of),
+                           sh.latest_pass_times(turnstile, as_of))
+    return sh.operations_in_open_shift(open_, read_table(spark, root, "operations"), as_of).drop(RUN)
+
+
 def operations_per_shift_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     intervals = sh.shift_intervals(_turnstile(spark, root), as_of)
-    return sh.operations_per_shift(intervals, read_table(spark, root, "operations")).drop(RUN)
+    return sh.operations_per_shift(intervals, read_table(spark, root, "operations"),
+                                   as_of).drop(RUN)
 
 
 def operations_outside_shifts_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -28,8 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.lookup import lookup, lookup_chain
-from stockyard.functions.time import hour_diff, minus_days, parse_ts, ts_literal
+from stockyard.functions.time import (epoch_seconds, hour_diff, minus_days, parse_ts,
+                                      seconds_between, ts_literal)
 from stockyard.operators.asof import asof_join
+from stockyard.operators.ordered import next_in_order
 from stockyard.session import ensure_checkpoint_dir
 
 DEFAULT_AS_OF = "2026-11-25 14:18:00"
@@ -130,6 +132,41 @@ def shift_intervals(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
     return intervals_from(starts_from_events(events, rules), events, rules)
 
 
+def shift_history(turnstile: DataFrame, rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
+    """Every shift of the whole pass history, with its exact length if an exit ended it.
+
+    An employee's passes are cut into runs where two successive ones lie more than
+    ``gap_after_exit_h`` clock hours apart (``gap_after_entry_h`` from an entry to an exit,
+    which is time at work). A run that begins with an entry is a shift. So a forgotten exit
+    ends its shift at the last pass, without a length, and never borrows a later exit.
+    Passes of one second count as one: an entry if any of them is.
+    """
+    entry = F.coalesce(F.col("is_in") == 1, F.lit(False))
+    passes = (turnstile.where(F.col("employee_id").isNotNull() & F.col("dt").isNotNull())
+              .groupBy("employee_id", "dt")
+              .agg(F.max(entry).alias("entry"),
+                   F.min(F.when(entry, F.col("office_id"))).alias("office_id")))
+    bucket = F.floor(epoch_seconds("dt") / F.lit(rules.bucket_seconds)).cast("long")
+    paired = next_in_order(passes, ["employee_id"], ["dt"], bucket,
+                           {"dt": "next_dt", "entry": "next_entry", "office_id": "next_office"})
+    at_work = F.col("entry") & ~F.col("next_entry")
+    longest = F.when(at_work, rules.gap_after_entry_h).otherwise(rules.gap_after_exit_h)
+    last = paired.where(F.col("next_dt").isNull() | (hour_diff("dt", "next_dt") > longest))
+    first = (passes.groupBy("employee_id").agg(F.min(F.struct("dt", "entry", "office_id")).alias("p"))
+             .select("employee_id", "p.*")
+             .unionByName(last.where(F.col("next_dt").isNotNull()).select(
+                 "employee_id", F.col("next_dt").alias("dt"), F.col("next_entry").alias("entry"),
+                 F.col("next_office").alias("office_id"))))
+    shifts = asof_join(first.where("entry"), last, ["employee_id"], "dt", "dt",
+                       {"dt": "last_pass_dt", "entry": "still_in"}, direction="forward",
+                       strict=False, bucket_seconds=rules.bucket_seconds)
+    return shifts.select(
+        "employee_id", F.col("dt").alias("dt_smena_start"), "office_id", "last_pass_dt",
+        (~F.col("still_in")).alias("ended_by_exit"),
+        F.when(~F.col("still_in"), seconds_between("dt", "last_pass_dt")).cast("long")
+        .alias("length_seconds"))
+
+
 def latest_pass_times(turnstile: DataFrame, as_of,
                       recent_days: int = 1) -> dict[_dt.datetime, _dt.datetime | None]:
     """Latest pass of anyone at or before each run time, over the whole history.
@@ -283,9 +320,32 @@ def _day_buckets(intervals: DataFrame, end_col: str) -> DataFrame:
         "day", F.explode(F.sequence(F.to_date("dt_smena_start"), F.to_date(F.col(end_col)))))
 
 
-def operations_per_shift(intervals: DataFrame, operations: DataFrame) -> DataFrame:
+def operations_in_open_shift(open_: DataFrame, operations: DataFrame, as_of=DEFAULT_AS_OF,
+                             rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
+    """Operations, distinct items and the latest operation so far in every open shift."""
+    keys = [RUN, "employee_id", "dt_smena_start"]
+    ops = tag_runs(operations.select("employee_id", "item_id", "dt"), as_runs(as_of),
+                   rules.lookback_days)
+    stats = (ops.join(open_.select(*keys).distinct(), [RUN, "employee_id"])
+             .where(F.col("dt") >= F.col("dt_smena_start"))
+             .groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("qty_opers"),
+                  F.count_distinct(F.when(F.col("item_id") > 0, F.col("item_id"))).alias("items"),
+                  F.max("dt").alias("last_dt")))
+    zero = F.lit(0).cast("long")
+    return open_.join(stats, keys, "left").select(
+        RUN, "employee_id", "office_id", "dt_smena_start",
+        F.coalesce("qty_opers", zero).alias("qty_opers"), F.coalesce("items", zero).alias("items"),
+        "last_dt")
+
+
+def operations_per_shift(intervals: DataFrame, operations: DataFrame, as_of=DEFAULT_AS_OF,
+                         rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
     """Operations and distinct items inside each closed shift ``[start, end)``.
 
+    Only operations inside the runs' look-back windows, by employees with shifts, are
+    read and shuffled.
+
     Shifts are joined to operations on (employee, day) after spreading each
     shift over the days it touches, so the join never pairs all operations of
     an employee with all its shifts. Repeated shifts are counted once and
@@ -295,7 +355,11 @@ def operations_per_shift(intervals: DataFrame, operations: DataFrame) -> DataFra
     closed = (intervals.where(F.col("dt_smena_end").isNotNull())
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")))
     spread = _day_buckets(closed.drop("copies"), "dt_smena_end")
-    ops = (operations.where(F.col("employee_id").isNotNull())
+    runs = as_runs(as_of)
+    window = F.col("dt").between(minus_days(ts_literal(runs[0]), rules.lookback_days),
+                                 ts_literal(runs[-1]))
+    ops = (operations.where(F.col("employee_id").isNotNull() & window)
+           .join(closed.select("employee_id").distinct(), "employee_id", "left_semi")
            .select("employee_id", "item_id", "dt", F.to_date("dt").alias("day")))
     hits = (spread.join(ops, ["employee_id", "day"])
             .where((F.col("dt") >= F.col("dt_smena_start")) & (F.col("dt") < F.col("dt_smena_end"))))

@@ -119,3 +119,34 @@ WHERE o.dt BETWEEN TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 14 DAY AND TIMESTAMP '
       AND (CASE WHEN i.dt_smena_end IS NULL THEN o.dt <= TIMESTAMP '{DEFAULT_AS_OF}'
                 ELSE o.dt < i.dt_smena_end END))
 """
+
+SHIFT_HISTORY_SQL = f"""WITH passes AS (
+  SELECT employee_id, dt, max(CASE WHEN is_in = 1 THEN 1 ELSE 0 END) entry,
+         min(office_id) FILTER (WHERE is_in = 1) office_id
+  FROM turnstile WHERE employee_id IS NOT NULL AND dt IS NOT NULL GROUP BY employee_id, dt),
+paired AS (
+  SELECT *, lag(dt) OVER w prev_dt, lag(entry) OVER w prev_entry
+  FROM passes WINDOW w AS (PARTITION BY employee_id ORDER BY dt)),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE prev_dt IS NULL OR {hours('prev_dt', 'dt')}
+                             > CASE WHEN prev_entry = 1 AND entry = 0 THEN 22 ELSE 7 END)
+            OVER (PARTITION BY employee_id ORDER BY dt) run
+  FROM paired)
+SELECT employee_id, min(dt) dt_smena_start, first(office_id ORDER BY dt) office_id,
+       max(dt) last_pass_dt, last(entry ORDER BY dt) = 0 ended_by_exit,
+       CASE WHEN last(entry ORDER BY dt) = 0 THEN date_diff('second', min(dt), max(dt)) END
+         length_seconds
+FROM runs GROUP BY employee_id, run HAVING first(entry ORDER BY dt) = 1
+"""
+
+OPERATIONS_IN_OPEN_SHIFT_SQL = f"""WITH {_W}, work AS (
+  SELECT s.employee_id, s.dt_smena_start, count(*) qty_opers,
+         count(DISTINCT o.item_id) FILTER (WHERE o.item_id > 0) items, max(o.dt) last_dt
+  FROM (SELECT DISTINCT employee_id, dt_smena_start FROM open_s) s
+  JOIN operations o ON o.employee_id = s.employee_id AND o.dt >= s.dt_smena_start
+                   AND o.dt <= TIMESTAMP '{DEFAULT_AS_OF}'
+  GROUP BY s.employee_id, s.dt_smena_start)
+SELECT s.employee_id, s.office_id, s.dt_smena_start, coalesce(w.qty_opers, 0) qty_opers,
+       coalesce(w.items, 0) items, w.last_dt
+FROM open_s s LEFT JOIN work w USING (employee_id, dt_smena_start)
+"""

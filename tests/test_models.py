@@ -1,6 +1,7 @@
 """Model-based queries: quality bars, held-out checks and invariants."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,8 +75,44 @@ def test_clusters_and_stage_forecast_invariants(spark, small):
     assert all(0 <= r["cluster"] < 4 for r in cl)
     fc = jobs.stage_time_forecast_job(spark, small)
     from stockyard.plans.orders import jobs as order_jobs
-    assert fc.count() == order_jobs.order_stage_report_compute(spark, small).count()
-    assert fc.where(F.col("predicted_next_dt") < F.col("last_dt")).count() == 0
+    assert fc.count() == order_jobs.active_marketplace_positions_job(spark, small).count()
+    latest = duck(small).execute("SELECT max(dt) FROM order_log").fetchone()[0]
+    assert fc.where(F.col("predicted_next_dt") < F.lit(latest)).count() == 0
+
+
+def test_past_stage_forecast_beats_one_median(spark):
+    # The smallest tables have only four positions to compare at this moment.
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    now = "2026-11-15 00:00:00"
+    con = duck(root)
+    actual = dict(con.execute(f"""SELECT position_id, min(dt) FROM order_log
+                                  WHERE dt > '{now}' GROUP BY 1""").fetchall())
+    median = con.execute(f"""
+        SELECT median(gap) FROM (
+          SELECT date_diff('second', dt, lead(dt) OVER (PARTITION BY position_id ORDER BY dt, log_id)) gap
+          FROM (SELECT DISTINCT * FROM order_log) WHERE dt <= '{now}')""").fetchone()[0]
+    ours = one = 0
+    for r in jobs.stage_time_forecast_job(spark, root, as_of=now).collect():
+        if r["position_id"] in actual:
+            truth = actual[r["position_id"]]
+            plain = max(r["last_dt"] + dt.timedelta(seconds=median), dt.datetime.fromisoformat(now))
+            ours += abs((r["predicted_next_dt"] - truth).total_seconds())
+            one += abs((plain - truth).total_seconds())
+    assert 0 < ours < one
+
+
+def test_forgotten_exit_is_imputed_and_not_learned_from(spark):
+    from stockyard.plans.models import shift_models
+    # Made-up passes for the test: ten-hour days, but no exit on 1 November.
+    rows = [(1, 1, "2026-11-01 08:00:00", 1)]
+    for day in range(2, 8):
+        rows += [(1, 1, f"2026-11-0{day} 08:00:00", 1), (1, 1, f"2026-11-0{day} 18:00:00", 0)]
+    passes = _passes(spark, rows)
+    past = shift_models.past_shifts(passes, "2026-11-09 12:00:00")
+    assert [r["length_h"] for r in past.where("complete").collect()] == [10.0] * 6
+    found = shift_models.missing_exit_imputation(passes, "2026-11-09 12:00:00").collect()
+    assert [(str(r["dt_smena_start"]), str(r["imputed_end"])) for r in found] == [
+        ("2026-11-01 08:00:00", "2026-11-01 18:00:00")]
 
 
 def _passes(spark, rows):

@@ -17,6 +17,8 @@ CASES = [
     (jobs.employee_shift_summary_job, ref.EMPLOYEE_SHIFT_SUMMARY_SQL),
     (jobs.operations_per_shift_job, ref.OPERATIONS_PER_SHIFT_SQL),
     (jobs.operations_outside_shifts_job, ref.OPERATIONS_OUTSIDE_SHIFTS_SQL),
+    (jobs.shift_history_job, ref.SHIFT_HISTORY_SQL),
+    (jobs.operations_in_open_shift_job, ref.OPERATIONS_IN_OPEN_SHIFT_SQL),
     (jobs.long_shift_report_compute, ref.LONG_SHIFT_REPORT_SQL),
 ]
 
