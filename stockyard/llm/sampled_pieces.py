@@ -6,8 +6,9 @@ with its share of that sum (sampling), so whole segmentations come out with thei
 probability. The random numbers are hashes of the row's key, the place in the text and
 the step: the same row always gives the same pieces, on any cluster and after any retry.
 
-Pieces never continue past a space, so lattices are built once for each distinct word of
-a block, and all occurrences are then drawn together.
+Pieces never continue past a space, so a lattice is built once for each distinct word and
+remembered for later texts; all occurrences in a block are then drawn together. Chances are
+whole numbers of 2**-53, so a word's draws do not depend on the words around it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from stockyard.llm.words import blocks, mix, take_runs
 SPACE_SIGN = "\u2581"
 #: Bytes of text whose words share their lattices.
 BLOCK_BYTES = 3 << 19
+#: Lattice edges that a Python worker remembers between blocks, 14 bytes each.
+REMEMBERED = 6_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: What a lattice spans: spaces with the word after them, spaces alone, or a line end.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
@@ -63,21 +66,46 @@ class PieceSampler:
         if all(s == int(s) for s in scores.values()):
             scores = {p: -np.log(2 + min(-s, self.size)) for p, s in scores.items()}
         hashes = np.ones(len(pieces), np.uint64)
+        # Most runs of characters begin no piece; few of their hashes begin as those that do.
+        self.begins = np.zeros(1 << 20, bool)
         for i in range(self.longest):
             long = np.array([len(p) > i for p in pieces])
             codes = np.array([ord(p[i]) for p in pieces if len(p) > i], np.uint64)
             hashes[long] = self._longer(hashes[long], codes)
+            self.begins[hashes[long] >> np.uint64(44)] = True
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        # Most runs of characters are no piece; their hashes rarely begin like one.
-        self.begins = np.zeros(1 << 20, bool)
-        self.begins[self.hashes >> np.uint64(44)] = True
         self.ids = np.array(list(pieces.values()))[order]
         self.scores = np.array(list(scores.values()))[order] * sharpness
         self.unseen = -np.log(2 + self.size) * sharpness
         self.flat = np.frombuffer(b"".join(bytes_of), np.uint8)
         self.length = np.fromiter(map(len, bytes_of), np.int64, self.size)
         self.begin = np.cumsum(self.length) - self.length
+        self._forget()
+
+    def _forget(self) -> None:
+        """Drop all lattices: edges are sorted by the node they end at, longest first."""
+        self.slots: dict[str, int] = {}
+        self.chance, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.width = np.zeros(0, np.int16)
+        # The first edge of every node (-1: a unit's start), and the last node of every unit.
+        self.first, self.last = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _last_nodes(self, units: list[str]) -> np.ndarray:
+        """The last node of every unit, with lattices built for those not yet known."""
+        if len(self.chance) > REMEMBERED:
+            self._forget()
+        new = [u for u in units if u not in self.slots]
+        if new:
+            chance, width, number, first, last = self._filter(new)
+            nodes, edges = len(self.first), len(self.chance)
+            self.slots.update(zip(new, range(len(self.last), len(self.last) + len(new))))
+            self.chance = np.append(self.chance, chance)
+            self.width = np.append(self.width, width.astype(np.int16))
+            self.number = np.append(self.number, number.astype(np.int32))
+            self.first = np.append(self.first, np.where(first < 0, -1, first + edges))
+            self.last = np.append(self.last, last + nodes)
+        return self.last[np.fromiter(map(self.slots.__getitem__, units), np.int64, len(units))]
 
     @staticmethod
     def _longer(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -86,7 +114,7 @@ class PieceSampler:
         return out ^ (out >> np.uint64(29))
 
     def _lattice(self, units: list[str]) -> tuple[np.ndarray, ...]:
-        """Edges of all units, sorted by their end: end, start, id and log weight.
+        """Edges of all units by their end, longest first: end, start, id and log weight.
 
         Place ``i`` of a unit's characters, which lie one after the other with one place
         more for each unit's start, is a node.
@@ -106,55 +134,55 @@ class PieceSampler:
                 first, left, hashes = first[fits], left[fits], hashes[fits]
             hashes = self._longer(hashes, codes[first + (length - 1)])
             likely = np.flatnonzero(self.begins[hashes >> np.uint64(44)])
-            wanted = hashes[likely]
-            at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-            same = self.hashes[at] == wanted
-            found, at = likely[same], at[same]
+            every, first, left, hashes = first, first[likely], left[likely], hashes[likely]
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found = np.flatnonzero(self.hashes[at] == hashes)
+            at = at[found]
             ends.append(first[found] + (length - 1))
             begins.append(first[found] - 1)
             ids.append(self.ids[at])
             weights.append(self.scores[at])
             if length == 1:
                 # Without a piece of its own, a character stands for its bytes.
-                to = np.delete(first, found)
+                to = np.delete(every, likely[found])
                 ends.append(to)
                 begins.append(to - 1)
                 ids.append(self.size + codes[to].astype(np.int64))
                 weights.append(np.full(len(to), self.unseen))
         end, begin, number, weight = map(np.concatenate, (ends, begins, ids, weights))
-        order = np.lexsort((end, place[end]))
+        order = np.argsort(end * self.longest + (begin - end))
         return end[order], begin[order], number[order], weight[order], place, starts + lengths
 
     def _filter(self, units: list[str]) -> tuple[np.ndarray, ...]:
-        """Edges with cumulative probabilities, each node's first edge, each unit's last node."""
+        """Cumulative chance, length and id of all edges, each node's first edge, each unit's last node."""
         end, begin, number, weight, place, last = self._lattice(units)
-        total = np.zeros(len(place))
-        share = np.empty(len(end))
         first = np.flatnonzero(np.append(True, end[1:] != end[:-1]))
+        size = np.diff(np.append(first, len(end)))
+        # All nodes that lie equally far from their unit's start are summed together.
         level = place[end[first]]
-        cuts = np.searchsorted(level, np.arange(1, level[-1] + 2))
-        first = np.append(first, len(end))
+        order = np.argsort(level, kind="stable")
+        edges, sizes = take_runs(np.arange(len(end)), first, size, order)
+        nodes, sources, weight = end[first][order], begin[edges], weight[edges]
+        cuts = np.searchsorted(level[order], np.arange(1, level.max() + 2))
+        starts = np.append(0, np.cumsum(sizes))
+        total, share = np.zeros(len(place)), np.empty(len(end))
         for a, b in zip(cuts[:-1], cuts[1:]):
-            lo, hi = first[a], first[b]
-            at = first[a:b] - lo
-            size = np.diff(first[a:b + 1])
-            value = total[begin[lo:hi]] + weight[lo:hi]
+            lo, hi = starts[a], starts[b]
+            at = starts[a:b] - lo
+            value = total[sources[lo:hi]] + weight[lo:hi]
             top = np.maximum.reduceat(value, at)
-            value = np.exp(value - np.repeat(top, size))
+            value = np.exp(value - np.repeat(top, sizes[a:b]))
             sums = np.add.reduceat(value, at)
-            total[end[lo + at]] = top + np.log(sums)
-            share[lo:hi] = value / np.repeat(sums, size)
-        # The longest piece of a node comes first, as it is mostly the likeliest.
-        order = np.lexsort((begin, end))
-        end, begin, number, share = end[order], begin[order], number[order], share[order]
-        first = np.flatnonzero(np.append(True, end[1:] != end[:-1]))
-        size = np.diff(np.append(first, len(end)))
+            total[nodes[a:b]] = top + np.log(sums)
+            share[edges[lo:hi]] = value / np.repeat(sums, sizes[a:b])
+        # Sums of whole numbers may run over: differences stay exact.
+        share = (share * 2.0 ** 53).astype(np.uint64)
         upto = np.cumsum(share)
         upto -= np.repeat(upto[first] - share[first], size)
-        upto[first + size - 1] = 1
+        upto[first + size - 1] = 1 << 53
         edge = np.full(len(place), -1)
         edge[end[first]] = first
-        return upto, begin, number, edge, last
+        return upto, end - begin, number, edge, last
 
     def encode(self, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts one after the other, and the number of each text."""
@@ -164,13 +192,13 @@ class PieceSampler:
         if not size.sum():
             return np.zeros(0, np.int64), size
         units = pa.array([u for found in split for u in found]).dictionary_encode()
-        chance, begin, number, first, last = self._filter(units.dictionary.to_pylist())
-        node = last[units.indices.to_numpy(False)]
+        node = self._last_nodes(units.dictionary.to_pylist())[units.indices.to_numpy(False)]
+        chance, width, number, first = self.chance, self.width, self.number, self.first
         place = np.arange(len(node)) - np.repeat(np.cumsum(size) - size, size)
         seed = mix(np.repeat(mix(keys.astype(np.uint64)), size) + place.astype(np.uint64) * _STEP)
         active, drawn, count = np.arange(len(node)), [], np.zeros(len(node), np.int64)
         while len(active):
-            dice = (mix(seed[active] + np.uint64(len(drawn) + 1)) >> np.uint64(11)) * 2.0 ** -53
+            dice = mix(seed[active] + np.uint64(len(drawn) + 1)) >> np.uint64(11)
             edge = first[node]
             beyond = np.flatnonzero(chance[edge] <= dice)
             while len(beyond):
@@ -178,7 +206,7 @@ class PieceSampler:
                 beyond = beyond[chance[edge[beyond]] <= dice[beyond]]
             drawn.append((active, number[edge]))
             count[active] += 1
-            node = begin[edge]
+            node = node - width[edge]
             going = first[node] >= 0
             active, node = active[going], node[going]
         # Pieces were drawn from the end of each unit to its start.
