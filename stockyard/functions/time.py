@@ -67,15 +67,6 @@ def minus_days(t, days: int) -> Column:
     return _col(t) - F.expr(f"INTERVAL {int(days)} DAYS")
 
 
-def plus_days(t, days: int) -> Column:
-    return _col(t) + F.expr(f"INTERVAL {int(days)} DAYS")
-
-
-def minus_months(t, months: int) -> Column:
-    """Calendar months back, keeping the time of day (clamped to month end)."""
-    return _col(t) - F.expr(f"INTERVAL {int(months)} MONTHS")
-
-
 def lookback(t, as_of, days: int) -> Column:
     """``as_of - days <= t <= as_of`` (both ends included)."""
     as_of = ts_literal(as_of) if not isinstance(as_of, Column) else as_of

@@ -16,27 +16,13 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockyard.operators.latest import arg_max
 from stockyard.sinks.files import committed, list_dirs
 
 VERSION_PREFIX = "version="
 
 
-def dedup_by_key(df: DataFrame, keys: list[str], precedence: list[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``precedence`` columns.
-
-    An aggregation rather than a ranking window, so rows of a very common key
-    are combined before the shuffle.
-    """
-    rest = [c for c in df.columns if c not in keys]
-    best = df.groupBy(*keys).agg(arg_max(rest, precedence).alias("_best"))
-    return best.select(*keys, *[F.col("_best").getField(c).alias(c) for c in rest]).select(
-        *df.columns)
-
-
 def sorted_for_write(df: DataFrame, sort_by: list[str], partitions: int | None = None) -> DataFrame:
     """Range-partition and sort so Parquet min/max statistics skip row groups by key."""
     ranged = (df.repartitionByRange(partitions, *sort_by) if partitions
