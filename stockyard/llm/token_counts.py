@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import PreTokenizedString, Tokenizer
 
 from stockyard.llm.words import blocks
 
@@ -104,20 +104,18 @@ class MergeCounter:
         return counts
 
     def _count_new(self, words: list[str]) -> np.ndarray:
-        text = self.tokenizer.normalizer.normalize_str(" ".join(words))
-        if text.count(" ") != len(words) - 1:
-            # Some word holds white space beyond ASCII, which ends it for the vocabulary.
-            if len(words) == 1:
-                return np.array([sum(self._count_new(w.split()).sum() for w in [text] if w.split())])
-            half = len(words) // 2
-            return np.concatenate([self._count_new(words[:half]), self._count_new(words[half:])])
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        # White space beyond ASCII may end, split or blank a word, so every pre-token is
+        # traced to its word by its place in the text before normalising.
+        text = PreTokenizedString(" ".join(words))
+        text.normalize(self.tokenizer.normalizer.normalize)
+        self.tokenizer.pre_tokenizer.pre_tokenize(text)
+        split = text.get_splits("original", "char")
         if not split:
             return np.zeros(len(words), np.int64)
-        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32)
-        pieces = pa.array([p for p, _ in split]).dictionary_encode()
+        pieces = pa.array([p for p, *_ in split]).dictionary_encode()
         counts = self.merge(pieces.dictionary.to_pylist())[pieces.indices.to_numpy(False)]
-        word = np.searchsorted(spaces, np.fromiter((a for _, (a, _) in split), np.int64, len(split)))
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+        word = np.searchsorted(ends, np.fromiter((a for _, (a, _), _ in split), np.int64, len(split)))
         return np.bincount(word, counts, len(words)).astype(np.int64)
 
     def count(self, texts: pa.Array) -> np.ndarray:

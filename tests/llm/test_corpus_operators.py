@@ -23,7 +23,7 @@ from stockyard.llm.neighbours import build_index, search_index
 from stockyard.llm.passages import cut_repeated_passages
 from stockyard.llm.quality import quality_report
 from stockyard.llm.sampled_pieces import decode_pieces, sample_pieces
-from stockyard.llm.token_counts import count_tokens
+from stockyard.llm.token_counts import MergeCounter, count_tokens
 from stockyard.llm.token_store import (WaveletMatrix, pack_shard, read_token_shards, unpack_shard,
                                        write_token_shards)
 from stockyard.llm.toxicity import fit_toxicity, score_toxicity
@@ -155,6 +155,17 @@ def test_token_counts_equal_the_library(spark, no_docs):
     assert count_tokens(no_docs, VOCABULARY).count() == 0
 
 
+def test_token_counts_with_white_space_beyond_ascii():
+    # One word is only such a space, another holds one: together as many spaces as plain words.
+    texts = ["a \u00a0 b 10\u00a0km c", "b", "c", "10\u00a0km", "\u3000", "\u3000漢\u3000\u3000字 é", "km"]
+    own = Tokenizer.from_file(VOCABULARY)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        counter = MergeCounter(file.read())
+    want = [len(own.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert counter.count(pa.array(texts)).tolist() == want
+    assert counter.count(pa.array(texts[::-1])).tolist() == want[::-1]
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(2).integers(0, 37, 3000).astype(np.uint32)
     doc_ids, ends, matrix = unpack_shard(pack_shard(
