@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.llm.jobs import tokenizer_file
 from stockyard.llm.mixing import mix_sources
@@ -27,10 +28,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).where("score < 0.5").select("row.*")
 
 
+def with_place(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every row of ``docs``, read from Parquet files, as ``row`` with its own number ``place``.
+
+    The number is made of the file and the row's position there, so it is the same
+    each time the files are read.
+    """
+    at = docs.metadataColumn("_metadata")
+    paths = sorted(r[0] for r in docs.select(at["file_path"]).distinct().collect())
+    files = spark.createDataFrame(list(enumerate(paths)), "file long, path string")
+    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        at["file_path"].alias("path"), at["row_index"].alias("index"))
+            .join(F.broadcast(files), "path")
+            .select("row", (F.shiftleft("file", 40) + F.col("index")).alias("place")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, that with the smallest id.
+
+    Rows count one by one, so of a row that was delivered twice, or once more without
+    an id, a single one stays.
+    """
+    rows = with_place(spark, docs)
+    groups = near_duplicate_groups(rows.select(F.col("place").alias("doc_id"), "row.text"))
+    members = materialize(
+        groups.select(F.col("doc_id").alias("place"), "component_id")
+        .join(rows.select("place", "row.doc_id"), "place"), "group-members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "place")).alias("first"))
+    others = members.join(first.select("first.place"), "place", "left_anti").select("place")
+    return rows.join(others, "place", "left_anti").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
