@@ -55,11 +55,13 @@ def _trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def fit_languages(labelled: DataFrame, sample: int = 10_000) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); rows without text or lang are ignored.
 
-    At most ``sample`` documents are read, chosen by a hash of ``doc_id``.
+    Of a language with more than ``sample`` documents about that many are read, chosen
+    by a hash of ``doc_id``; of any other language all are, so rare ones stay known.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
-    chosen = (known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-              .distinct())
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n_docs"))
+    # Evenly spread over [0, 1).
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0 ** 53)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
@@ -78,7 +80,8 @@ def fit_languages(labelled: DataFrame, sample: int = 10_000) -> LanguageModel:
                  pa.array(keys % (2 * BUCKETS)), pa.array(n)], ["lang", "feature", "n"])
 
     # At most 2 ** 16 trigram buckets and ten scripts for each language.
-    rows = (known.join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    rows = (known.join(F.broadcast(sizes), "lang").where(place < sample / F.col("n_docs"))
+            .select("lang", "text")
             .mapInArrow(count, "lang string, feature long, n long")
             .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["lang"].unique())

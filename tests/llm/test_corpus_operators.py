@@ -304,6 +304,18 @@ def test_language_of_mixed_and_odd_texts(spark, odd_docs, no_docs):
     assert identify_languages(odd_docs, fit_languages(no_docs)).count() == odd_docs.count()
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rng = random.Random(7)
+    say = {"aa": "abcdefgh", "bb": "mnopqrst", "cc": "абвгде"}
+    rows = [(i, " ".join(prose(rng, 20, say[lang])), lang)
+            for i, lang in enumerate(["aa"] * 900 + ["bb"] * 2 + ["cc"])]
+    known = spark.createDataFrame(rows, SCHEMA + ", lang string")
+    model = fit_languages(known, sample=50)
+    assert model.languages == ["aa", "bb", "cc"]
+    got = identify_languages(known.where("doc_id >= 890"), model).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in got)
+
+
 def test_toxicity_held_out(spark, odd_docs, no_docs):
     rng = random.Random(8)
     rows = []
