@@ -1,4 +1,5 @@
-"""Corpus queries over a folder of tables: ``documents``, ``embeddings`` and ``labels``.
+"""Corpus queries over a folder of tables: ``documents``, ``labels``, ``embeddings``, ``pages``
+and ``benchmark``.
 
 Tokenizer files are looked up in ``tokenizers``, by default the folder that the
 environment variable TOKENIZER_DIR names.
@@ -11,12 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.llm.centroids import cluster_vectors
 from stockyard.llm.language import fit_languages, identify_languages
+from stockyard.llm.main_text import extract_main_text
 from stockyard.llm.mixing import mix_sources
 from stockyard.llm.near_duplicates import near_duplicate_groups
 from stockyard.llm.neighbours import build_index, search_index
 from stockyard.llm.passages import cut_repeated_passages
 from stockyard.llm.quality import quality_report
+from stockyard.llm.ranking import rank_documents
 from stockyard.llm.sampled_pieces import decode_pieces, sample_pieces
 from stockyard.llm.token_counts import count_tokens
 from stockyard.llm.token_store import read_token_shards, write_token_shards
@@ -109,3 +113,27 @@ def token_counts_job(spark: SparkSession, root: str, tokenizers: str | None = No
     counted = count_tokens(_table(spark, root, "documents"),
                            tokenizer_file("word_bpe_49k.json", tokenizers))
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def vector_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector, with how tight clusters are and a digest of each centroid."""
+    members, clusters = cluster_vectors(_table(spark, root, "embeddings"))
+    described = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"),
+        F.lit(clusters.agg(F.sum("inertia")).first()[0]).cast("long").alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+        .alias("centroid_sha256"))
+    # One row a cluster.
+    return members.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions."""
+    return rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def main_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page."""
+    found = extract_main_text(_table(spark, root, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
