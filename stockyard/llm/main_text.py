@@ -29,6 +29,8 @@ from stockyard.session import materialize
 LEAST_SHARE = 0.1
 #: The container of the article holds at least this share of a page's text.
 MOST_TEXT = 2 / 3
+#: Paths of all hosts are sent to every executor if they have at most this many characters.
+BROADCAST_CHARACTERS = 8 << 20
 #: A container is known by itself and so many containers around it.
 PATH_STEPS = 6
 
@@ -283,7 +285,9 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in blocks(batches, "html"):
+    # The page travels once, inside its row.
+    pages = (b.append_column("html", b.column("row").field("html")) for b in batches)
+    for part in blocks(pages, "html"):
         texts = [Page(source or "").text(paths or []) for source, paths in
                  zip(part.column("html").to_pylist(), part.column("paths").to_pylist())]
         yield pa.RecordBatch.from_arrays(
@@ -314,8 +318,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     readable address are taken as one host. Repeated rows vote and are returned each time.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
-    rows, kind = with_row(pages, "html", host.alias("host"))
-    paths = materialize(host_paths(rows), "host-paths")
-    found = spread_join(rows, paths.select("host", "paths"), "host", ["html"], "left",
-                        counts=paths.select("host", "n"))
-    return found.select("row", "html", "paths").mapInArrow(_extract, f"row {kind}, text string")
+    rows, kind = with_row(pages, host.alias("host"))
+    paths = materialize(host_paths(rows.select("host", "row.html")), "host-paths")
+    size = paths.agg(F.sum(F.length("host") + F.length(F.array_join("paths", " ")))).first()[0]
+    if (size or 0) <= BROADCAST_CHARACTERS:
+        found = rows.join(F.broadcast(paths), "host", "left")
+    else:
+        found = spread_join(rows, paths.select("host", "paths"), "host", ["row.html"], "left",
+                            counts=paths.select("host", "n"))
+    return found.select("row", "paths").mapInArrow(_extract, f"row {kind}, text string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from stockyard.llm import main_text
 from stockyard.llm.main_text import Page, extract_main_text
 
 KIND = "page_id long, url string, html string, text string, host int"
@@ -42,7 +43,10 @@ def test_broken_markup():
     assert own_text("<form id=page><div><p>All of it</p></div></form>") == "All of it"
 
 
-def test_pages_of_a_host_agree(spark):
+@pytest.mark.parametrize("most", [0, main_text.BROADCAST_CHARACTERS])
+def test_pages_of_a_host_agree(spark, monkeypatch, most):
+    monkeypatch.setattr(main_text, "BROADCAST_CHARACTERS", most)
+
     def page(text, box):
         return (f"<body><div class='text'><p>{text}</p></div>"
                 f"<div class='box{box}'><p>{PROSE} {PROSE}</p></div></body>")
