@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stockyard.session import get_session
-from stockyard.sources.schemas import INPUTS
 
 
 def data_dir(scale: str) -> str:
@@ -45,15 +44,16 @@ def odd() -> str:
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per input table under ``root``."""
+    """A DuckDB connection with one view per table under ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUTS:
-        path = os.path.join(root, f"{name}.parquet")
+    for file in os.listdir(root):
+        name, kind = os.path.splitext(file)
+        path = os.path.join(root, file)
+        if kind != ".parquet":
+            continue
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
-        elif not os.path.exists(path):
-            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 

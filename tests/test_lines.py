@@ -1,6 +1,5 @@
 """Typed loads of raw text lines: reasons against DuckDB, and typed values."""
 
-import os
 import tempfile
 
 import pytest
@@ -14,8 +13,6 @@ from stockyard.sources import lines
 def test_quarantine_matches_statement(spark, request, folder):
     root = request.getfixturevalue(folder)
     con = duck(root)
-    con.execute("CREATE VIEW log_lines AS SELECT * FROM "
-                f"read_parquet('{os.path.join(root, 'log_lines.parquet')}')")
     out = tempfile.mkdtemp(prefix="lines-")
     found = lines.typed_load_quarantine_job(spark, root, out_root=out)
     assert_same_rows(found, con, lines.QUARANTINE_SQL)

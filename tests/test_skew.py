@@ -43,6 +43,13 @@ def test_hot_key_is_dealt_to_many_tasks(spark, sides):
     assert len(sizes) == 8 and max(r["count"] for r in sizes) < 2000
 
 
+def test_spread_join_on_two_columns(sides):
+    left, right = (df.withColumn("half", F.col("key") % 2) for df in sides)
+    got = spread_join(left, right, ["key", "half"], ["row"], "left", least_rows=50)
+    want = left.join(right, ["key", "half"], "left")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_spread_join_of_empty_tables_and_other_kinds(sides):
     left, right = sides
     assert spread_join(left.where("false"), right, "key", ["row"]).count() == 0
