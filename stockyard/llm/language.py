@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.words import Words, blocks, byte_set
+from stockyard.llm.words import BLOCK_BYTES, Words, blocks, byte_set
 
 #: Everything in ASCII but letters ends a word.
 NOT_LETTER = byte_set(b for b in range(128) if not chr(b).isalpha())
@@ -122,8 +122,8 @@ def _viterbi(scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     begin, size = (np.cumsum(lengths) - lengths)[order], lengths[order]
     active = np.searchsorted(-size, -np.arange(size[0]), "left")
     best = scores[begin].copy()
-    back = np.zeros(scores.shape, np.int8)
-    every = np.arange(scores.shape[1], dtype=np.int8)
+    back = np.zeros(scores.shape, np.int16)
+    every = np.arange(scores.shape[1], dtype=np.int16)
     for t in range(1, size[0]):
         k = active[t]
         now = best[:k]
@@ -147,7 +147,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``spans`` lists the runs of words of one language in order, as ``lang`` and
     ``n_words`` (words are runs of letters). ``lang_pred`` is the language with the
     most bytes of words, the first by name if several have as many, and ``score``
-    its share. A text that is null or has no letters gets ``und``, 0 and no spans.
+    its share. A text that is null or has no letters gets ``und``, 0 and no spans. Repeated
+    rows are labelled each time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.languages, model.scores, model.allowed))
@@ -156,7 +157,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = LanguageModel(*shared.value)
         names = pa.array([*model.languages, UNDETERMINED])
         none = len(model.languages)
-        for part in blocks(batches):
+        # Every word has a score in every language.
+        for part in blocks(batches, limit=BLOCK_BYTES * 8 // max(none, 8)):
             words = Words(part.column("text"), NOT_LETTER)
             counts = words.counts()
             full = np.flatnonzero(counts)
@@ -173,9 +175,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     inside = np.repeat(mixed, counts[full])
                     if mixed.any():
                         path[inside] = _viterbi(scores[inside], counts[full][mixed])
-                size = np.zeros((len(words), none))
-                size[np.arange(len(words)), path] = words.last - words.first
-                size = np.add.reduceat(size, begin, axis=0)
+                size = np.bincount(
+                    np.repeat(np.arange(len(full)), counts[full]) * none + path,
+                    words.last - words.first, len(full) * none).reshape(-1, none)
                 label[full] = size.argmax(1)
                 share[full] = size.max(1) / size.sum(1)
                 # Bytes beyond ASCII may be signs; texts with ASCII letters need no second look.

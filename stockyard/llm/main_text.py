@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.rows import with_row
+from stockyard.llm.rows import from_row, with_row
 from stockyard.llm.words import blocks
 from stockyard.operators.skew import spread_join
 from stockyard.session import materialize
@@ -285,9 +285,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # The page travels once, inside its row.
-    pages = (b.append_column("html", b.column("row").field("html")) for b in batches)
-    for part in blocks(pages, "html"):
+    for part in blocks(from_row(batches, "html"), "html"):
         texts = [Page(source or "").text(paths or []) for source, paths in
                  zip(part.column("html").to_pylist(), part.column("paths").to_pylist())]
         yield pa.RecordBatch.from_arrays(

@@ -10,7 +10,8 @@ positions carry an anchor, and only windows around an anchor that occurs twice
 can be repeated; these are then hashed whole and counted.
 
 Counting needs one row per hash, never pairs of occurrences, so a passage that a
-third of all documents contain costs no more than its occurrences.
+third of all documents contain costs no more than its occurrences, and these are dealt
+to many tasks. Whole windows are told apart by 96 bits.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.rows import with_row
-from stockyard.llm.words import Words, blocks, signed, window_hashes
+from stockyard.llm.words import Words, blocks, mix, signed, window_hashes
+from stockyard.operators.skew import spread_join
 from stockyard.session import materialize
 
 WIDTH = 35
@@ -63,12 +65,14 @@ def _windows(width: int):
             np.add.at(steps, anchors + 1, -1)
             at = words.windows(width)
             at = at[np.cumsum(steps)[at] > 0]
-            hashes = window_hashes(words.hashes()[0], width)
+            own = words.hashes()[0]
+            hashes, more = window_hashes(own, width)[at], window_hashes(mix(~own), width)[at]
             texts = words.text_of_word()[at]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(hashes[at])), part.column("key").take(pa.array(texts)),
+                [pa.array(signed(hashes)), pa.array((more >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                 part.column("key").take(pa.array(texts)),
                  pa.array((at - words.bounds[:-1][texts]).astype(np.int32))],
-                ["hash", "key", "place"])
+                ["hash", "more", "key", "place"])
     return run
 
 
@@ -99,10 +103,11 @@ def _cut(width: int):
     return run
 
 
-def _repeated(rows: DataFrame) -> DataFrame:
-    """Places, by document, of the hashes that ``rows`` hold more than once."""
-    twice = rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return (rows.join(twice, "hash", "left_semi")
+def _repeated(rows: DataFrame, *hashes: str) -> DataFrame:
+    """Places, by document, of the ``hashes`` that ``rows`` hold more than once."""
+    twice = materialize(
+        rows.groupBy(*hashes).agg(F.count("*").alias("n")).where("n > 1"), "repeated")
+    return (spread_join(rows, twice.select(*hashes), hashes, ["key", "place"], "left_semi", twice)
             .groupBy("key").agg(F.collect_list("place").alias("places")))
 
 
@@ -120,12 +125,12 @@ def cut_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     if width < PERIOD + 3:
         raise ValueError(f"width must be at least {PERIOD + 3} words")
     keyed, kind = with_row(docs, F.xxhash64("doc_id", "text").alias("key"))
-    rows = "hash long, key long, place int"
-    anchors = keyed.select("key", "row.text").mapInArrow(_anchors(width), rows)
+    anchors = keyed.select("key", "row.text").mapInArrow(
+        _anchors(width), "hash long, key long, place int")
     # Both joins take the same columns, so that the texts are shuffled once for the two.
     columns = ["key", "row", "row.text", "places"]
-    shared = materialize(_repeated(anchors), "anchors")
+    shared = materialize(_repeated(anchors, "hash"), "anchors")
     windows = (keyed.join(shared, "key").select(*columns)
-               .mapInArrow(_windows(width), rows))
-    return (keyed.join(_repeated(windows), "key", "left").select(*columns)
+               .mapInArrow(_windows(width), "hash long, more int, key long, place int"))
+    return (keyed.join(_repeated(windows, "hash", "more"), "key", "left").select(*columns)
             .mapInArrow(_cut(width), f"row {kind}, text string, n_words long, n_removed long"))

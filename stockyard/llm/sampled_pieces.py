@@ -9,6 +9,9 @@ the step: the same row always gives the same pieces, on any cluster and after an
 Pieces never continue past a space, so a lattice is built once for each distinct word and
 remembered for later texts; all occurrences in a block are then drawn together. Chances are
 whole numbers of 2**-53, so a word's draws do not depend on the words around it.
+
+Memory is bounded: lattices are built for a few thousand words at a time, into arrays that
+are filled once and then begun anew. Decoding needs only the bytes of every piece.
 """
 
 from __future__ import annotations
@@ -24,33 +27,28 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.rows import with_row
+from stockyard.llm.rows import from_row, with_row
 from stockyard.llm.words import blocks, mix, take_runs
 
 SPACE_SIGN = "\u2581"
-#: Bytes of text whose words share their lattices.
-BLOCK_BYTES = 3 << 19
-#: Lattice edges that a Python worker remembers between blocks, 14 bytes each.
-REMEMBERED = 6_000_000
+#: Bytes of text whose words are drawn together.
+BLOCK_BYTES = 1 << 19
+#: Lattice edges after which a Python worker forgets all lattices, 14 bytes each, and new
+#: words whose lattices are built together.
+REMEMBERED, TOGETHER = 3_000_000, 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: What a lattice spans: spaces with the word after them, spaces alone, or a line end.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 
 
-class PieceSampler:
-    """Samples and decodes segmentations under one SentencePiece model (its bytes).
-
-    The weight of a piece is its probability to the power ``sharpness``. Byte-pair models
-    store merge ranks instead of probabilities; these are read as Zipf's law,
-    ``1 / (rank + 2)``. Characters without a piece are spelt as byte pieces.
-    """
+class PieceBytes:
+    """The bytes that every piece of a SentencePiece model (its own bytes) stands for."""
 
-    def __init__(self, model: bytes, sharpness: float):
+    def __init__(self, model: bytes):
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
-        number = range(own.get_piece_size())
-        bytes_of, pieces, scores = [b""] * len(number), {}, {}
-        self.byte_ids = np.full(256, own.unk_id())
-        for i in number:
+        self.size = own.get_piece_size()
+        bytes_of, self.pieces, self.byte_ids = [b""] * self.size, {}, np.full(256, own.unk_id())
+        for i in range(self.size):
             piece = own.id_to_piece(i)
             if own.is_byte(i):
                 bytes_of[i] = bytes([int(piece[1:-1], 16)])
@@ -58,13 +56,37 @@ class PieceSampler:
             elif not (own.is_control(i) or own.is_unknown(i) or own.is_unused(i)):
                 piece = piece.replace(SPACE_SIGN, " ")
                 bytes_of[i] = piece.encode()
-                pieces[piece], scores[piece] = i, own.get_score(i)
+                self.pieces[piece] = i, own.get_score(i)
         if (self.byte_ids == own.unk_id()).any():
             raise ValueError("the model has no byte pieces, so decoding would lose characters")
-        self.size = len(number)
+        self.flat = np.frombuffer(b"".join(bytes_of), np.uint8)
+        self.length = np.fromiter(map(len, bytes_of), np.int64, self.size)
+        self.begin = np.cumsum(self.length) - self.length
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The texts of consecutive runs of ``counts`` ids."""
+        data, lengths = take_runs(self.flat, self.begin, self.length, ids)
+        ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
+        texts = pa.Array.from_buffers(pa.large_string(), len(counts), [
+            None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+        return pc.utf8_slice_codeunits(texts, 1)
+
+
+class PieceSampler:
+    """Samples segmentations under one SentencePiece model (its bytes).
+
+    The weight of a piece is its probability to the power ``sharpness``. Byte-pair models
+    store merge ranks instead of probabilities; these are read as Zipf's law,
+    ``1 / (rank + 2)``. Characters without a piece are spelt as byte pieces.
+    """
+
+    def __init__(self, model: bytes, sharpness: float):
+        known = PieceBytes(model)
+        pieces, self.size, self.byte_ids = known.pieces, known.size, known.byte_ids
         self.longest = max(map(len, pieces))
-        if all(s == int(s) for s in scores.values()):
-            scores = {p: -np.log(2 + min(-s, self.size)) for p, s in scores.items()}
+        scores = np.array([score for _, score in pieces.values()])
+        if (scores == np.floor(scores)).all():
+            scores = -np.log(2 + np.minimum(-scores, self.size))
         hashes = np.ones(len(pieces), np.uint64)
         # Most runs of characters begin no piece; few of their hashes begin as those that do.
         self.begins = np.zeros(1 << 20, bool)
@@ -75,36 +97,49 @@ class PieceSampler:
             self.begins[hashes[long] >> np.uint64(44)] = True
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.ids = np.array(list(pieces.values()))[order]
-        self.scores = np.array(list(scores.values()))[order] * sharpness
+        self.ids = np.array([i for i, _ in pieces.values()])[order]
+        self.scores = scores[order] * sharpness
         self.unseen = -np.log(2 + self.size) * sharpness
-        self.flat = np.frombuffer(b"".join(bytes_of), np.uint8)
-        self.length = np.fromiter(map(len, bytes_of), np.int64, self.size)
-        self.begin = np.cumsum(self.length) - self.length
+        # Edges are sorted by the node they end at, longest first. Pages of these arrays take
+        # no memory before they are written to.
+        room = 2 * REMEMBERED
+        self.chance, self.number = np.empty(room, np.uint64), np.empty(room, np.int32)
+        self.width = np.empty(room, np.int16)
+        # The first edge of every node (-1: a unit's start), and the last node of every unit.
+        self.first, self.last = np.empty(room, np.int64), np.empty(room, np.int64)
         self._forget()
 
     def _forget(self) -> None:
-        """Drop all lattices: edges are sorted by the node they end at, longest first."""
         self.slots: dict[str, int] = {}
-        self.chance, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self.width = np.zeros(0, np.int16)
-        # The first edge of every node (-1: a unit's start), and the last node of every unit.
-        self.first, self.last = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.n_edges = self.n_nodes = 0
+
+    def _put(self, name: str, at: int, values: np.ndarray) -> None:
+        """Write ``values`` from place ``at`` on, into a longer array if they do not fit."""
+        array = getattr(self, name)
+        if at + len(values) > len(array):
+            array = np.concatenate([array[:at], np.empty(2 * len(values) + at, array.dtype)])
+            setattr(self, name, array)
+        array[at:at + len(values)] = values
 
     def _last_nodes(self, units: list[str]) -> np.ndarray:
         """The last node of every unit, with lattices built for those not yet known."""
-        if len(self.chance) > REMEMBERED:
+        if self.n_edges > REMEMBERED:
             self._forget()
-        new = [u for u in units if u not in self.slots]
-        if new:
-            chance, width, number, first, last = self._filter(new)
-            nodes, edges = len(self.first), len(self.chance)
-            self.slots.update(zip(new, range(len(self.last), len(self.last) + len(new))))
-            self.chance = np.append(self.chance, chance)
-            self.width = np.append(self.width, width.astype(np.int16))
-            self.number = np.append(self.number, number.astype(np.int32))
-            self.first = np.append(self.first, np.where(first < 0, -1, first + edges))
-            self.last = np.append(self.last, last + nodes)
+        # Units of like length are summed in few steps.
+        new = sorted((u for u in units if u not in self.slots), key=len)
+        at = 0
+        while at < len(new):
+            part = new[at:at + max(1, min(TOGETHER, 32 * TOGETHER // len(new[at])))]
+            chance, width, number, first, last = self._filter(part)
+            self._put("chance", self.n_edges, chance)
+            self._put("width", self.n_edges, width)
+            self._put("number", self.n_edges, number)
+            self._put("first", self.n_nodes, np.where(first < 0, -1, first + self.n_edges))
+            self._put("last", len(self.slots), last + self.n_nodes)
+            self.slots.update(zip(part, range(len(self.slots), len(self.slots) + len(part))))
+            self.n_edges += len(chance)
+            self.n_nodes += len(first)
+            at += len(part)
         return self.last[np.fromiter(map(self.slots.__getitem__, units), np.int64, len(units))]
 
     @staticmethod
@@ -227,14 +262,6 @@ class PieceSampler:
             upto = np.append(0, np.cumsum(length))[upto]
         return ids, np.diff(upto)
 
-    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-        """The texts of consecutive runs of ``counts`` ids."""
-        data, lengths = take_runs(self.flat, self.begin, self.length, ids)
-        ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
-        texts = pa.Array.from_buffers(pa.large_string(), len(counts), [
-            None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
-        return pc.utf8_slice_codeunits(texts, 1)
-
 
 @lru_cache(maxsize=1)
 def _sampler(model: bytes, sharpness: float) -> PieceSampler:
@@ -242,6 +269,11 @@ def _sampler(model: bytes, sharpness: float) -> PieceSampler:
     return PieceSampler(model, sharpness)
 
 
+@lru_cache(maxsize=1)
+def _piece_bytes(model: bytes) -> PieceBytes:
+    return PieceBytes(model)
+
+
 def sample_pieces(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFrame:
     """``row, pieces`` for every row of ``docs`` (doc_id, text).
 
@@ -255,7 +287,7 @@ def sample_pieces(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(shared.value, sharpness)
-        for part in blocks(batches, limit=BLOCK_BYTES):
+        for part in blocks(from_row(batches, "text"), limit=BLOCK_BYTES):
             texts = part.column("text")
             ids, counts = sampler.encode(texts, part.column("key").to_numpy(False))
             lists = pa.ListArray.from_arrays(
@@ -263,8 +295,7 @@ def sample_pieces(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFr
                 mask=texts.is_null())
             yield pa.RecordBatch.from_arrays([part.column("row"), lists], ["row", "pieces"])
 
-    rows, kind = with_row(
-        docs, "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("key"))
+    rows, kind = with_row(docs, F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("key"))
     return rows.mapInArrow(run, f"row {kind}, pieces array<int>")
 
 
@@ -278,15 +309,15 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = _sampler(shared.value, 1.0)
-        for batch in batches:
+        table = _piece_bytes(shared.value)
+        for batch in from_row(batches, "pieces"):
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 pieces = part.column("pieces")
-                texts = sampler.decode(pieces.flatten().to_numpy(False),
-                                       pc.fill_null(pieces.value_lengths(), 0).to_numpy(False))
+                texts = table.decode(pieces.flatten().to_numpy(False),
+                                     pc.fill_null(pieces.value_lengths(), 0).to_numpy(False))
                 texts = pc.if_else(pieces.is_null(), None, texts).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([part.column("row"), texts], ["row", "text"])
 
-    rows, kind = with_row(encoded, "pieces")
+    rows, kind = with_row(encoded)
     return rows.mapInArrow(run, f"row {kind}, text string")

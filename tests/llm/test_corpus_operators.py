@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -16,17 +18,19 @@ import pytest
 from tokenizers import Tokenizer
 
 from llm.conftest import ODD_TEXTS, SCHEMA, words
-from stockyard.llm.language import fit_languages, identify_languages
+from stockyard.llm.language import SWITCH, _viterbi, fit_languages, identify_languages
 from stockyard.llm.mixing import mix_sources
 from stockyard.llm.near_duplicates import near_duplicate_groups
 from stockyard.llm.neighbours import build_index, search_index
 from stockyard.llm.passages import cut_repeated_passages
 from stockyard.llm.quality import quality_report
-from stockyard.llm.sampled_pieces import decode_pieces, sample_pieces
+from stockyard.llm.sampled_pieces import (PieceBytes, PieceSampler, decode_pieces,
+                                          sample_pieces)
 from stockyard.llm.token_counts import MergeCounter, count_tokens
 from stockyard.llm.token_store import (WaveletMatrix, pack_shard, read_token_shards, unpack_shard,
                                        write_token_shards)
 from stockyard.llm.toxicity import fit_toxicity, score_toxicity
+from stockyard.operators import skew
 from stockyard.session import scratch_path
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -126,6 +130,16 @@ def test_repeated_passages_equal_brute_force(spark):
         assert got[i].n_removed == len(words(text)) - len(kept)
 
 
+def test_very_common_passage_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew.spread_join, "__defaults__", ("inner", None, 40))
+    rng = random.Random(6)
+    common = prose(rng, 50)
+    docs = [" ".join(prose(rng, 30) + common * (i % 3 == 0) + prose(rng, 30)) for i in range(300)]
+    got = {r.row.doc_id: words(r.text) for r in cut_repeated_passages(
+        spark.createDataFrame(list(enumerate(docs)), SCHEMA)).collect()}
+    assert [got[i] for i in range(300)] == cut_by_hand(docs, 35)
+
+
 def test_repeated_passages_odd_input(odd_docs, no_docs):
     rows = cut_repeated_passages(odd_docs).collect()
     assert len(rows) == odd_docs.count()
@@ -216,17 +230,17 @@ def test_sampled_pieces_are_lossless_and_reproducible(spark, odd_docs, no_docs):
 
 
 def test_pieces_are_drawn_with_their_probability():
-    from stockyard.llm.sampled_pieces import PieceSampler
     with open(PIECES, "rb") as file:
-        sampler = PieceSampler(file.read(), 0.5)
+        model = file.read()
+    sampler, table = PieceSampler(model, 0.5), PieceBytes(model)
     n = 40_000
     ids, counts = sampler.encode(pa.array(["the"] * n), np.arange(n))
     ends = np.cumsum(counts)
     drawn = Counter(tuple(ids[e - c:e]) for e, c in zip(ends, counts))
     # All ways to cut " the", each with the product of its pieces' weights.
     score = dict(zip(sampler.ids.tolist(), sampler.scores.tolist()))
-    piece = {sampler.flat[b:b + k].tobytes().decode("utf-8", "ignore"): i for i, (b, k) in
-             enumerate(zip(sampler.begin, sampler.length)) if i in score}
+    piece = {table.flat[b:b + k].tobytes().decode("utf-8", "ignore"): i for i, (b, k) in
+             enumerate(zip(table.begin, table.length)) if i in score}
 
     def ways(rest):
         if not rest:
@@ -243,6 +257,24 @@ def test_pieces_are_drawn_with_their_probability():
         assert abs(drawn[cut] / n - weight / total) < 0.01
 
 
+def test_sampler_memory_is_bounded_while_new_words_keep_coming():
+    code = f"""
+import random, resource
+import numpy as np, pyarrow as pa
+from stockyard.llm.sampled_pieces import BLOCK_BYTES, PieceSampler
+sampler = PieceSampler(open({PIECES!r}, "rb").read(), 1.0)
+rng, peak = random.Random(1), []
+for turn in range(20):
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 14))) for _ in range(BLOCK_BYTES // 9)]
+    sampler.encode(pa.array([" ".join(words)]), np.array([turn]))
+    peak.append(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10)
+print(peak[0], peak[-1])
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    first, last = map(int, done.stdout.split())
+    assert last < 420 and last - first < 200, (first, last)
+
+
 # neighbours
 
 def test_neighbours_recall_and_order(spark):
@@ -304,6 +336,26 @@ def test_language_of_mixed_and_odd_texts(spark, odd_docs, no_docs):
     assert identify_languages(odd_docs, fit_languages(no_docs)).count() == odd_docs.count()
 
 
+def test_best_path_among_200_languages_equals_plain_viterbi():
+    rng = np.random.default_rng(5)
+    scores = rng.normal(size=(400, 200)) * 3
+    for at, language in ((0, 180), (90, 3), (170, 199), (260, 129), (330, 60)):
+        scores[at:at + 80, language] += 9
+    best, back = scores[0], []
+    for row in scores[1:]:
+        # Coming from the same language costs nothing, from any other one a switch.
+        ways = best[:, None] - SWITCH * (1 - np.eye(200))
+        back.append(ways.argmax(0))
+        best = ways.max(0) + row
+    want = [int(best.argmax())]
+    for step in reversed(back):
+        want.append(int(step[want[-1]]))
+    lengths = np.array([400, 1])
+    got = _viterbi(np.concatenate([scores, scores[:1]]), lengths)
+    assert got[:400].tolist() == want[::-1] and got[400] == scores[0].argmax()
+    assert {180, 3, 199, 129, 60} <= set(want)
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     rng = random.Random(7)
     say = {"aa": "abcdefgh", "bb": "mnopqrst", "cc": "абвгде"}
@@ -374,5 +426,6 @@ def test_mixing_budgets(spark, odd_docs, no_docs):
     assert abs(share["mid"] - 400 * 4 ** (np.log(3) / np.log(8))) <= 2
     even = Counter(r.row.source for r in mix_sources(docs, entropy=np.log(4) - 1e-6).collect())
     assert max(even.values()) - min(even.values()) <= 20
-    assert mix_sources(odd_docs).select("row.doc_id").distinct().count() == 10
+    # Ten ids and the row without one.
+    assert mix_sources(odd_docs).select("row.doc_id").distinct().count() == len(ODD_TEXTS) + 1
     assert mix_sources(no_docs).count() == 0
