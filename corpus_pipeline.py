@@ -68,8 +68,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources up to one and a half times."""
-    return mix_sources(docs, max_passes=1.5).select("row.*")
+    """Every document at least once, those of small sources up to one and a half times, in the
+    order of the mixture."""
+    return (mix_sources(docs, max_passes=1.5).repartitionByRange("pass", "place")
+            .sortWithinPartitions("pass", "place").select("row.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

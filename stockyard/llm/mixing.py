@@ -1,12 +1,15 @@
 """Mixing of document sources to target weights.
 
-With ``p`` the share of all words that a source holds, its weight is ``p ** a``,
+With ``p`` the share of all tokens that a source holds, its weight is ``p ** a``,
 normalised. An exponent ``a`` of 1 keeps the corpus as it is, 0 gives every source
 the same weight. The exponent is found by bisection, either for the flattest mixture
 in which no source is repeated more often than allowed, or for a wanted entropy.
 
+Tokens are estimated from the length of a text in UTF-8, four bytes each: a short word in most
+alphabets, one or two signs in scripts without spaces.
+
 Weights become documents as permutations: a source whose budget is 2.3 times its
-words gives two whole passes over its documents and the first 0.3 of a third, in an
+tokens gives two whole passes over its documents and the first 0.3 of a third, in an
 order fixed by a hash. Everything is built-in DataFrame functions. The cut-off of the
 last pass comes from a histogram over the hash order, of which only the slice holding
 the cut-off is sorted, so a source may hold any share of all rows.
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stockyard.session import materialize
 
+BYTES_PER_TOKEN = 4
 #: Slices of the hash order of each source.
 SLICE_BITS = 12
 #: Exponents tried at once; 15 points halve the interval four times in one job.
@@ -63,33 +67,35 @@ def mixing_exponent(shares: DataFrame, max_passes: float | None, entropy: float
 
 def mixing_plan(docs: DataFrame, max_passes: float | None = 2.0, entropy: float | None = None,
                 seed: int = 0) -> DataFrame:
-    """``source, n_words, weight, passes, cut`` for every source with words in ``docs``.
+    """``source, n_tokens, weight, passes, cut`` for every source with text in ``docs``.
 
-    ``weight`` is the source's share of the mixture, ``passes`` how often its words
+    ``weight`` is the source's share of the mixture, ``passes`` how often its tokens
     are used. The budget is the smallest at which every source is used at least once.
     Documents whose order key is at most ``cut`` take part in the last, partial pass.
     A null source is a source of its own.
     """
+    tokens = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"),
+                    F.ceil(F.octet_length("text") / BYTES_PER_TOKEN))
     sized = materialize(docs.select(
-        "source", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n"),
+        "source", tokens.alias("n"),
         _order_key(seed).alias("key")).where("n > 0"), "mixing")
-    sources = sized.groupBy("source").agg(F.sum("n").alias("n_words"))
-    total = sources.agg(F.sum("n_words").alias("total"), F.max("n_words").alias("most")).first()
+    sources = sized.groupBy("source").agg(F.sum("n").alias("n_tokens"))
+    total = sources.agg(F.sum("n_tokens").alias("total"), F.max("n_tokens").alias("most")).first()
     if total["total"] is None:
         total = {"total": 1, "most": 1}
-    exponent = mixing_exponent(sources.select((F.col("n_words") / total["total"]).alias("share")),
+    exponent = mixing_exponent(sources.select((F.col("n_tokens") / total["total"]).alias("share")),
                                max_passes, entropy)
-    power = F.pow(F.col("n_words") / total["total"], F.lit(exponent))
+    power = F.pow(F.col("n_tokens") / total["total"], F.lit(exponent))
     sum_of_powers = sources.agg(F.sum(power)).first()[0] or 1.0
     weights = sources.select(
-        "source", "n_words", (power / sum_of_powers).alias("weight"),
-        F.pow(total["most"] / F.col("n_words"), F.lit(1 - exponent)).alias("passes"))
+        "source", "n_tokens", (power / sum_of_powers).alias("weight"),
+        F.pow(total["most"] / F.col("n_tokens"), F.lit(1 - exponent)).alias("passes"))
     weights = weights.withColumn(
-        "rest", (F.col("passes") - F.floor("passes")) * F.col("n_words"))
+        "rest", (F.col("passes") - F.floor("passes")) * F.col("n_tokens"))
 
     piece = F.shiftright("key", 62 - SLICE_BITS)
     ordered = Window.partitionBy("source").orderBy("slice")
-    # The slice in which the words of the partial pass run out.
+    # The slice in which the tokens of the partial pass run out.
     last = (sized.groupBy("source", piece.alias("slice")).agg(F.sum("n").alias("n"))
             .withColumn("upto", F.sum("n").over(ordered))
             .join(weights.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
@@ -105,7 +111,7 @@ def mixing_plan(docs: DataFrame, max_passes: float | None = 2.0, entropy: float
                 F.max(F.when(F.col("used") <= F.col("room"), F.col("key"))),
                 F.shiftleft(F.min("slice"), 62 - SLICE_BITS) - 1).alias("cut")))
     return (weights.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
-            .select("source", "n_words", "weight", "passes", F.coalesce("cut", F.lit(-1)).alias("cut")))
+            .select("source", "n_tokens", "weight", "passes", F.coalesce("cut", F.lit(-1)).alias("cut")))
 
 
 def mix_sources(docs: DataFrame, max_passes: float | None = 2.0, entropy: float | None = None,

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from llm.conftest import ODD_TEXTS, SCHEMA, words
 from stockyard.llm.language import SWITCH, _viterbi, fit_languages, identify_languages
-from stockyard.llm.mixing import mix_sources
+from stockyard.llm.mixing import mix_sources, mixing_plan
 from stockyard.llm.near_duplicates import near_duplicate_groups
 from stockyard.llm.neighbours import build_index, search_index
 from stockyard.llm.passages import cut_repeated_passages
@@ -426,6 +426,11 @@ def test_mixing_budgets(spark, odd_docs, no_docs):
     assert abs(share["mid"] - 400 * 4 ** (np.log(3) / np.log(8))) <= 2
     even = Counter(r.row.source for r in mix_sources(docs, entropy=np.log(4) - 1e-6).collect())
     assert max(even.values()) - min(even.values()) <= 20
+    # Half as many characters, which take three bytes each and no spaces: nearly equal shares.
+    unspaced = docs.selectExpr("doc_id", "source", "CASE WHEN source = 'low' THEN repeat('漢', 20) "
+                               "WHEN source = 'mid' THEN repeat('ab ', 20) END AS text")
+    plan = {r.source: r.n_tokens for r in mixing_plan(unspaced).collect()}
+    assert plan == {"mid": 400 * 15, "low": 200 * 15}
     # Ten ids and the row without one.
     assert mix_sources(odd_docs).select("row.doc_id").distinct().count() == len(ODD_TEXTS) + 1
     assert mix_sources(no_docs).count() == 0
