@@ -67,6 +67,16 @@ def minus_days(t, days: int) -> Column:
     return _col(t) - F.expr(f"INTERVAL {int(days)} DAYS")
 
 
+def minus_months(t, months: int) -> Column:
+    """The same day and time ``months`` earlier, or the last day of a month without such a day."""
+    return _col(t) - F.expr(f"INTERVAL {int(months)} MONTHS")
+
+
+def hour_start(number) -> Column:
+    """First second of the clock hour with index ``number``."""
+    return F.timestamp_add("HOUR", _col(number), ts_literal(EPOCH))
+
+
 def lookback(t, as_of, days: int) -> Column:
     """``as_of - days <= t <= as_of`` (both ends included)."""
     as_of = ts_literal(as_of) if not isinstance(as_of, Column) else as_of

@@ -9,8 +9,11 @@ new committed version (full refresh) and returns the published table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockyard.functions.time import parse_ts
 from stockyard.plans.orders import history as hist
+from stockyard.plans.orders import runs
 from stockyard.plans.orders import stages as st
 from stockyard.session import table_root
 from stockyard.sinks.refresh import publish_full_refresh, read_current
@@ -20,6 +23,8 @@ from stockyard.sources.tables import read_table
 AS_OF_AUDIT = "2026-11-15 00:00:00"
 CHANGES_FROM = "2026-11-20 00:00:00"
 CHANGES_TO = "2026-11-27 00:00:00"
+HISTORY_FROM = "2026-11-18 00:12:00"
+HISTORY_TO = "2026-11-25 12:12:00"
 
 
 def order_position_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
@@ -84,18 +89,30 @@ def order_stage_report_as_of_job(spark: SparkSession, root: str, as_of=AS_OF_AUD
     return st.order_stage_report(st.read_order_inputs(spark, root).up_to(as_of))
 
 
+def _moves(spark: SparkSession, root: str, from_as_of, to_as_of) -> DataFrame:
+    times = [parse_ts(from_as_of), parse_ts(to_as_of)]
+    return runs.stage_moves(runs.stages_at_runs(st.read_order_inputs(spark, root), times))
+
+
 def order_stage_changes_job(spark: SparkSession, root: str, from_as_of=CHANGES_FROM,
                             to_as_of=CHANGES_TO) -> DataFrame:
-    inputs = st.read_order_inputs(spark, root)
-    return st.compare_reports(st.order_stage_report(inputs.up_to(from_as_of)),
-                              st.order_stage_report(inputs.up_to(to_as_of)))
+    """Positions whose stage differs between two runs, or that only one of them has."""
+    moves = _moves(spark, root, from_as_of, to_as_of)
+    return moves.where(~F.col("stage_from").eqNullSafe(F.col("stage_to")))
 
 
 def stage_transition_matrix_job(spark: SparkSession, root: str, from_as_of=CHANGES_FROM,
                                 to_as_of=CHANGES_TO) -> DataFrame:
-    inputs = st.read_order_inputs(spark, root)
-    return st.transition_matrix(st.order_stage_report(inputs.up_to(from_as_of)),
-                                st.order_stage_report(inputs.up_to(to_as_of)))
+    """Positions per stage before and after; NULL stands for absent."""
+    return (_moves(spark, root, from_as_of, to_as_of).groupBy("stage_from", "stage_to")
+            .agg(F.count("*").alias("positions")).where("stage_from IS NOT NULL OR stage_to IS NOT NULL"))
+
+
+def order_stage_history_job(spark: SparkSession, root: str, start=HISTORY_FROM,
+                            end=HISTORY_TO) -> DataFrame:
+    """Each position's stages over the twice-daily runs of a period, as unbroken stretches."""
+    times = runs.scheduled_runs(start, end)
+    return runs.stage_history(runs.stages_at_runs(st.read_order_inputs(spark, root), times), times)
 
 
 def delivery_backlog_job(spark: SparkSession, root: str) -> DataFrame:

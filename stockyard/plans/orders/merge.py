@@ -1,121 +1,38 @@
 """Incremental upkeep of the order-position state table.
 
-The position snapshot is made of maxima only (latest item and status by
-``log_id``, latest change, latest start, greatest delivery date), so a state
-row is a partial aggregate: merging new log rows into it is "aggregate the
-new rows per position, union with the stored state, take the maxima again".
-That merge is commutative and idempotent: increments may come in any
-split, in any order, and merging one twice changes nothing.
-
-The table is log-structured: a merge only writes the increment's partial
-state as a new delta folder (its cost is the increment's size, not the
-table's), and readers combine the latest compacted base with the deltas
-it does not cover. Every ``compact_every`` merges a compaction writes a new
-base version, range-partitioned and sorted by ``position_id``, and the list of
-deltas in it, so a merge that overlaps a compaction is never taken for covered.
-A delta or base counts only once its write has committed, so a failed merge
-leaves the table as it was.
+The position snapshot is made of maxima, so the state of old and new log rows together is the
+maximum of both states. A merge is one Spark job: the stored state and the new rows' own state,
+grouped by position, become the table's next version. Increments may come in any split and
+order, and merging one twice changes nothing. A failed merge leaves the table as it was.
+Merges into one table must follow each other.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from stockyard.operators.latest import arg_max, max_if
-from stockyard.plans.orders.stages import DEFAULT_RULES, StageRules
-from stockyard.sinks.files import committed, list_dirs
-from stockyard.sinks.refresh import (VERSION_PREFIX, current_version, new_version_name,
-                                     publish_full_refresh)
 
-STATE_COLUMNS = ["position_id", "_item", "_status", "dt", "dt_start", "delivery_dt"]
+from stockyard.plans.orders.stages import (DEFAULT_RULES, StageRules, snapshot_from_parts,
+                                           snapshot_parts)
+from stockyard.sinks.refresh import publish_full_refresh, read_current
 
 
 def partial_state(order_log: DataFrame, rules: StageRules = DEFAULT_RULES) -> DataFrame:
-    """Per-position partial aggregate of marketplace rows (mergeable by maxima)."""
-    return (order_log.where(F.col("is_marketplace") == 1)
-            .groupBy("position_id")
-            .agg(arg_max(["item_id"], ["log_id"], where=F.col("item_id").isNotNull()).alias("_item"),
-                 arg_max(["status_id"], ["log_id"]).alias("_status"),
-                 F.max("dt").alias("dt"),
-                 max_if("dt", F.col("status_id") == rules.start_status).alias("dt_start"),
-                 F.max("delivery_dt").alias("delivery_dt")))
-
-
-def maxima(states: DataFrame) -> DataFrame:
-    """One row per position: the maxima over all its partial-state rows."""
-    return (states.groupBy("position_id")
-            .agg(*[F.max(c).alias(c) for c in STATE_COLUMNS if c != "position_id"]))
-
-
-def combine(state: DataFrame, increment: DataFrame) -> DataFrame:
-    """Upsert: positions of both sides combined by maxima, one row per position."""
-    return maxima(state.select(*STATE_COLUMNS).unionByName(increment.select(*STATE_COLUMNS)))
-
-
-def state_view(state: DataFrame) -> DataFrame:
-    """The state in the columns of the position snapshot."""
-    return state.select(
-        F.coalesce(F.col("_item.item_id"), F.lit(0).cast("long")).alias("item_id"),
-        "position_id", F.col("_status.status_id").alias("status_id"),
-        "dt", "dt_start", "delivery_dt")
-
-
-def _state_schema(spark: SparkSession, rules: StageRules) -> StructType:
-    empty = spark.createDataFrame(
-        [], "log_id bigint, position_id bigint, item_id bigint, status_id bigint, "
-            "dt timestamp_ntz, delivery_dt date, is_marketplace int")
-    return partial_state(empty, rules).schema
-
-
-DELTA_PREFIX = "merge="
-
-
-def _base(spark: SparkSession, table: str) -> tuple[set[str], str | None]:
-    """Names of the deltas that the latest base covers, and the base folder."""
-    path = current_version(spark, f"{table}/base")
-    if path is None:
-        return set(), None
-    version = path.rsplit(VERSION_PREFIX, 1)[1]
-    # One short name a merge.
-    names = spark.read.schema("delta string").parquet(f"{table}/covered/{version}").collect()
-    return {r["delta"] for r in names}, path
-
-
-def _open_deltas(spark: SparkSession, table: str, covered: set[str]) -> list[str]:
-    """Names of the committed deltas that are not in ``covered``."""
-    return [n for n in list_dirs(spark, f"{table}/delta")
-            if n.startswith(DELTA_PREFIX) and n not in covered
-            and committed(spark, f"{table}/delta/{n}")]
-
-
-def _state_of(spark: SparkSession, table: str, base: str | None, deltas: list[str],
-              rules: StageRules) -> DataFrame:
-    schema = _state_schema(spark, rules)
-    paths = ([base] if base else []) + [f"{table}/delta/{n}" for n in deltas]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return maxima(spark.read.schema(schema).parquet(*paths))
-
-
-def current_state(spark: SparkSession, table: str, rules: StageRules = DEFAULT_RULES) -> DataFrame:
-    """The stored state: the latest base combined with the other deltas (empty at first)."""
-    covered, base = _base(spark, table)
-    return _state_of(spark, table, base, _open_deltas(spark, table, covered), rules)
+    """The snapshot's maxima for every marketplace position in ``order_log``."""
+    return (order_log.where(F.col("is_marketplace") == 1).groupBy("position_id")
+            .agg(*[c.alias(name) for name, c in snapshot_parts(rules).items()]))
 
 
 def merge_increment(spark: SparkSession, table: str, rows: DataFrame,
-                    rules: StageRules = DEFAULT_RULES, compact_every: int = 8) -> str:
-    """Merge order-log ``rows`` into the state table at ``table``; returns the delta folder."""
-    name = new_version_name()[len(VERSION_PREFIX):]
-    delta = f"{table}/delta/{DELTA_PREFIX}{name}"
-    partial_state(rows, rules).write.mode("errorifexists").parquet(delta)
-    covered, base = _base(spark, table)
-    deltas = _open_deltas(spark, table, covered)
-    if len(deltas) >= compact_every:
-        (spark.createDataFrame([(n,) for n in sorted(covered.union(deltas))], "delta string")
-         .coalesce(1).write.mode("errorifexists").parquet(f"{table}/covered/{name}"))
-        publish_full_refresh(_state_of(spark, table, base, deltas, rules), f"{table}/base",
-                             sort_by=["position_id"], version=name)
-    return delta
+                    rules: StageRules = DEFAULT_RULES) -> str:
+    """Merge order-log ``rows`` into the state table at ``table``; returns its new version."""
+    new = partial_state(rows, rules)
+    both = read_current(spark, table, new.schema).unionByName(new)
+    merged = both.groupBy("position_id").agg(
+        *[F.max(c).alias(c) for c in new.columns if c != "position_id"])
+    return publish_full_refresh(merged, table, sort_by=["position_id"])
+
+
+def current_state(spark: SparkSession, table: str) -> DataFrame:
+    """The stored state in the columns of the position snapshot."""
+    return snapshot_from_parts(read_current(spark, table))

@@ -27,6 +27,7 @@ short arrays, and the claims join back on the unique ``position_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -70,6 +71,24 @@ PWP_COLUMNS = ["item_id", "position_id", "status_id", "mx", "dt", "dt_start", "d
 
 # --------------------------------------------------------------------------- snapshots
 
+def snapshot_parts(rules: StageRules = DEFAULT_RULES) -> dict[str, F.Column]:
+    """The snapshot's aggregates by name. All are maxima, so the snapshot of several sets of
+    rows is made of the maxima of theirs."""
+    return {
+        "item": arg_max(["item_id"], ["log_id"], where=F.col("item_id").isNotNull()),
+        "status": arg_max(["status_id"], ["log_id"]),
+        "dt": F.max("dt"),
+        "dt_start": max_if("dt", F.col("status_id") == rules.start_status),
+        "delivery_dt": F.max("delivery_dt")}
+
+
+def snapshot_from_parts(parts: DataFrame, *carry: str) -> DataFrame:
+    """The snapshot from rows of :func:`snapshot_parts`, with the columns ``carry``."""
+    return parts.select(
+        F.coalesce(F.col("item.item_id"), F.lit(0).cast("long")).alias("item_id"), "position_id",
+        F.col("status.status_id").alias("status_id"), "dt", "dt_start", "delivery_dt", *carry)
+
+
 def order_position_snapshot(order_log: DataFrame, rules: StageRules = DEFAULT_RULES) -> DataFrame:
     """Latest item, status, change time, start time and delivery date per position.
 
@@ -78,18 +97,9 @@ def order_position_snapshot(order_log: DataFrame, rules: StageRules = DEFAULT_RU
     ``log_id``; ties on ``log_id`` go to the greatest value. Repeated rows
     change nothing.
     """
-    agg = (order_log.where(F.col("is_marketplace") == 1)
-           .groupBy("position_id")
-           .agg(arg_max(["item_id"], ["log_id"], where=F.col("item_id").isNotNull()).alias("_item"),
-                arg_max(["status_id"], ["log_id"]).alias("_status"),
-                F.max("dt").alias("dt"),
-                max_if("dt", F.col("status_id") == rules.start_status).alias("dt_start"),
-                F.max("delivery_dt").alias("delivery_dt")))
-    return agg.select(
-        F.coalesce(F.col("_item.item_id"), F.lit(0).cast("long")).alias("item_id"),
-        "position_id",
-        F.col("_status.status_id").alias("status_id"),
-        "dt", "dt_start", "delivery_dt")
+    return snapshot_from_parts(
+        order_log.where(F.col("is_marketplace") == 1).groupBy("position_id")
+        .agg(*[c.alias(name) for name, c in snapshot_parts(rules).items()]))
 
 
 def active_positions(snapshot: DataFrame, rules: StageRules = DEFAULT_RULES) -> DataFrame:
@@ -166,16 +176,22 @@ def _first_not_in(arr, taken: list) -> F.Column:
 def assign_stages(pwp: DataFrame, evidence: DataFrame,
                   rules: StageRules = DEFAULT_RULES) -> DataFrame:
     """Apply the stage cascade; returns the report columns, one row per claimed position."""
-    ev = evidence.select(
-        "item_id",
-        F.col("state_id").isin(list(rules.state_codes)).alias("state_q"),
+    return claim_stages(pwp.join(evidence.drop("mx"), "item_id", "left"), rules)
+
+
+def claim_stages(known: DataFrame, rules: StageRules = DEFAULT_RULES, run: Sequence[str] = (),
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """The cascade over positions that stand beside their item's evidence.
+
+    Items of different ``run`` values are decided apart; those columns and ``carry`` stay.
+    """
+    run = list(run)
+    x = known.select(
+        *run, *carry, "item_id", "position_id", "status_id", "mx", "dt", "dt_start", "delivery_dt",
+        F.coalesce(F.col("state_id").isin(list(rules.state_codes)), F.lit(False)).alias("state_q"),
         "state_dt",
-        F.col("mx_type_id").isin(list(rules.place_types)).alias("place_q"),
+        F.coalesce(F.col("mx_type_id").isin(list(rules.place_types)), F.lit(False)).alias("place_q"),
         "place_dt", "op6_dt", "op5_dt")
-    x = pwp.join(ev, "item_id", "left").withColumns({
-        "state_q": F.coalesce("state_q", F.lit(False)),
-        "place_q": F.coalesce("place_q", F.lit(False)),
-    })
     early = [s for _, s in rules.early_status]
     not_early = ~F.col("status_id").isin(early) if early else F.lit(True)
     x = x.withColumns({
@@ -199,15 +215,15 @@ def assign_stages(pwp: DataFrame, evidence: DataFrame,
         F.when(F.col("elig6"), F.struct(F.lit(6).alias("kind"), neg_start.alias("o1"))),
         F.when(F.col("elig5"), F.struct(F.lit(5).alias("kind"), neg_start.alias("o1"))))
     cand_src = (x.where(F.col("item_q") | F.col("elig6") | F.col("elig5"))
-                .select("item_id", "position_id", "state_q", "place_q",
+                .select(*run, "item_id", "position_id", "state_q", "place_q",
                         F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"))
-                .select("item_id", "position_id", "state_q", "place_q", "_e.kind", "_e.o1"))
+                .select(*run, "item_id", "position_id", "state_q", "place_q", "_e.kind", "_e.o1"))
     limit = F.when(F.col("kind") == 0, 2).when(F.col("kind") == 6, 3).otherwise(4)
-    cands = (top_k(cand_src, ["item_id", "kind"], [F.col("o1").asc(), F.col("position_id").asc()],
+    cands = (top_k(cand_src, [*run, "item_id", "kind"], [F.col("o1").asc(), F.col("position_id").asc()],
                    4, rank_col="r", salt_buckets=rules.salt_buckets)
              .where(F.col("r") <= limit))
 
-    per_item = cands.groupBy("item_id").agg(
+    per_item = cands.groupBy(*run, "item_id").agg(
         F.max("state_q").alias("state_q"),
         F.max("place_q").alias("place_q"),
         F.transform(F.sort_array(F.collect_list(F.when(F.col("kind") == 0, F.struct("r", "position_id")))),
@@ -225,15 +241,15 @@ def assign_stages(pwp: DataFrame, evidence: DataFrame,
     per_item = per_item.withColumn(
         "c5", _first_not_in(F.col("op5"), [F.col("c9"), F.col("c8"), F.col("c6")]))
     claims = (per_item
-              .select(F.explode(F.array(
+              .select(*run, F.explode(F.array(
                   F.struct(F.col("c9").alias("position_id"), F.lit(9).alias("claim")),
                   F.struct(F.col("c8").alias("position_id"), F.lit(8).alias("claim")),
                   F.struct(F.col("c6").alias("position_id"), F.lit(6).alias("claim")),
                   F.struct(F.col("c5").alias("position_id"), F.lit(5).alias("claim")))).alias("c"))
-              .select("c.position_id", "c.claim")
+              .select(*run, "c.position_id", "c.claim")
               .where(F.col("position_id").isNotNull()))
 
-    y = x.join(claims, "position_id", "left")
+    y = x.join(claims, [*run, "position_id"], "left")
     claim, status = F.col("claim"), F.col("status_id")
     branches = [(claim == 9, 9, F.col("state_dt")), (claim == 8, 8, F.col("place_dt"))]
     branches += [(status == s, st, F.col("dt")) for st, s in rules.early_status]
@@ -243,7 +259,7 @@ def assign_stages(pwp: DataFrame, evidence: DataFrame,
     for cond, st, t in reversed(branches):
         stage = F.when(cond, F.lit(st).cast("long")).otherwise(stage)
         dt_stage = F.when(cond, t).otherwise(dt_stage)
-    return (y.select("item_id", "position_id", "mx", stage.alias("stage"),
+    return (y.select(*run, *carry, "item_id", "position_id", "mx", stage.alias("stage"),
                      dt_stage.alias("dt_stage"), "delivery_dt")
             .where(F.col("stage").isNotNull()))
 
@@ -280,14 +296,16 @@ def read_order_inputs(spark: SparkSession, root: str, validate: bool = True) ->
 class OrderStagePlan:
     """All intermediate results of one order-stage computation.
 
-    Every step is a lazy DataFrame. The cascade runs only when ``report`` is
-    first used, since it writes its input once to the shared folder.
+    The live positions are written to the shared folder; every later step is a lazy
+    DataFrame. The cascade runs only when ``report`` is first used, since it writes its input
+    there too.
     """
 
     def __init__(self, inputs: OrderInputs, rules: StageRules = DEFAULT_RULES):
         self.rules = rules
         self.snapshot = order_position_snapshot(inputs.order_log, rules)
-        self.active = active_positions(self.snapshot, rules)
+        # Written once, so that all that follows reads the order log a single time.
+        self.active = materialize(active_positions(self.snapshot, rules), "live-positions")
         # Histories are cut to the items of live positions before they are grouped.
         items = self.active.select("item_id").distinct()
 
@@ -362,22 +380,3 @@ def sample_for_audit(report: DataFrame, fraction: float = 0.01, seed: int = 17)
     scale = float(1 << 53)
     u = F.pmod(F.xxhash64(F.col("position_id"), F.lit(int(seed))), F.lit(1 << 53)) / F.lit(scale)
     return report.where(u < F.lit(float(fraction)))
-
-
-def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Positions whose stage differs between two reports, or that are in only one."""
-    a = before.select("position_id", F.col("stage").alias("stage_from"),
-                      F.col("dt_stage").alias("dt_stage_from"))
-    b = after.select("position_id", F.col("stage").alias("stage_to"),
-                     F.col("dt_stage").alias("dt_stage_to"))
-    return (a.join(b, "position_id", "full")
-            .where(~F.col("stage_from").eqNullSafe(F.col("stage_to")))
-            .select("position_id", "stage_from", "stage_to", "dt_stage_from", "dt_stage_to"))
-
-
-def transition_matrix(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Positions per (stage before, stage after); NULL stands for absent."""
-    a = before.select("position_id", F.col("stage").alias("stage_from"))
-    b = after.select("position_id", F.col("stage").alias("stage_to"))
-    return (a.join(b, "position_id", "full")
-            .groupBy("stage_from", "stage_to").agg(F.count(F.lit(1)).alias("positions")))

@@ -236,3 +236,17 @@ STAGE_5_OPERATION_SQL = stage_rows_sql(5)
 STAGE_4_STATUS_SQL = stage_rows_sql(4)
 STAGE_2_STATUS_SQL = stage_rows_sql(2)
 STAGE_1_STATUS_SQL = stage_rows_sql(1)
+
+_RUNS = [f"2026-11-{day} {hour}:12:00" for day in range(18, 26) for hour in ("00", "12")]
+
+#: The report of every run, then runs of equal stages by the difference of two numberings.
+ORDER_STAGE_HISTORY_SQL = f"""
+WITH reports AS (
+  {" UNION ALL ".join(
+      f"SELECT {i} run, TIMESTAMP '{run}' run_dt, position_id, stage FROM ({report_as_of_sql(run)})"
+      for i, run in enumerate(_RUNS))}),
+marked AS (SELECT *, run - row_number() OVER (PARTITION BY position_id, stage ORDER BY run) stretch
+           FROM reports)
+SELECT position_id, min(run_dt) first_run, max(run_dt) last_run, stage, count(*) runs
+FROM marked GROUP BY position_id, stage, stretch
+"""

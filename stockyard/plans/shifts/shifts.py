@@ -32,7 +32,7 @@ from stockyard.functions.time import (epoch_seconds, hour_diff, minus_days, pars
                                       seconds_between, ts_literal)
 from stockyard.operators.asof import asof_join
 from stockyard.operators.ordered import next_in_order
-from stockyard.session import ensure_checkpoint_dir
+from stockyard.session import ensure_checkpoint_dir, materialize
 
 DEFAULT_AS_OF = "2026-11-25 14:18:00"
 DAY = 86_400
@@ -128,7 +128,8 @@ def shift_starts(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
 def shift_intervals(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
                     rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
     """Shifts of every employee in each run's window (end NULL when open)."""
-    events = run_events(turnstile, as_of, rules)
+    # Several steps read these passes; writing them once reads the turnstile log once.
+    events = materialize(run_events(turnstile, as_of, rules), "passes")
     return intervals_from(starts_from_events(events, rules), events, rules)
 
 

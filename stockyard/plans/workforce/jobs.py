@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.plans.workforce import departments as dp
 from stockyard.plans.workforce import estimates as est
 from stockyard.plans.workforce import passes as ps
+from stockyard.plans.workforce import stays
 from stockyard.plans.workforce import work as wk
 from stockyard.sources.dictionaries import load_dictionary
 from stockyard.sources.tables import read_table
@@ -99,3 +100,16 @@ def approx_distinct_items_operated_job(spark: SparkSession, root: str) -> DataFr
 
 def approx_operation_heavy_hitters_job(spark: SparkSession, root: str) -> DataFrame:
     return est.operation_heavy_hitters(_operations(spark, root))
+
+
+def employee_timesheet_job(spark: SparkSession, root: str) -> DataFrame:
+    return stays.timesheet(_turnstile(spark, root))
+
+
+def office_occupancy_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    return stays.occupancy(_turnstile(spark, root))
+
+
+def operations_month_to_date_job(spark: SparkSession, root: str,
+                                 as_of="2026-10-31 14:18:00") -> DataFrame:
+    return wk.operations_month_to_date(_operations(spark, root), _prodtype(spark, root), as_of)

@@ -138,3 +138,42 @@ SELECT d.department_id, d.direct,
                              WHERE a.ancestor_id = d.department_id), 0))::BIGINT total
 FROM direct d
 """
+
+#: Every second with an entry, with the employee's next pass found by a correlated minimum.
+_ENTRIES = """
+entries AS (
+  SELECT employee_id, dt, min(office_id) office_id,
+         (SELECT min(n.dt) FROM turnstile n WHERE n.employee_id = t.employee_id AND n.dt > t.dt) next_dt
+  FROM turnstile t WHERE is_in = 1 GROUP BY employee_id, dt)"""
+
+EMPLOYEE_TIMESHEET_SQL = f"""
+WITH {_ENTRIES},
+stays AS (SELECT * FROM entries e WHERE date_diff('hour', dt, next_dt) <= 22 AND EXISTS (
+  SELECT 1 FROM turnstile x WHERE x.employee_id = e.employee_id AND x.dt = e.next_dt AND x.is_in = 0)),
+split AS (SELECT employee_id, dt, next_dt, unnest([dt::DATE, dt::DATE + 1])::DATE AS "day" FROM stays),
+cut AS (SELECT employee_id, "day", date_diff('second', greatest(dt, "day"::TIMESTAMP),
+                                           least(next_dt, ("day" + 1)::TIMESTAMP)) inside FROM split)
+SELECT employee_id, "day", sum(inside)::BIGINT inside_seconds, count(*) stays
+FROM cut WHERE inside > 0 GROUP BY employee_id, "day"
+"""
+
+OFFICE_OCCUPANCY_HOURLY_SQL = f"""
+WITH {_ENTRIES},
+hours AS (SELECT unnest(generate_series(date_trunc('hour', min(dt)), max(dt), INTERVAL 1 HOUR)) "hour"
+          FROM turnstile)
+SELECT "hour", office_id, count(*) people
+FROM hours JOIN entries ON dt <= "hour" AND "hour" <= dt + INTERVAL 22 HOUR
+                       AND (next_dt IS NULL OR next_dt > "hour")
+GROUP BY "hour", office_id
+"""
+
+OPERATIONS_MONTH_TO_DATE_SQL = """
+WITH marked AS (
+  SELECT prodtype_id, dt BETWEEN '2026-10-01 00:00:00' AND '2026-10-31 14:18:00' this,
+         dt BETWEEN '2026-09-01 00:00:00' AND '2026-09-30 14:18:00' before FROM operations),
+counted AS (
+  SELECT coalesce(ProdTypePart_id, 0) ProdTypePart_id, count(*) FILTER (this) qty_opers,
+         count(*) FILTER (before) prev_qty_opers
+  FROM marked LEFT JOIN dim_prodtype USING (prodtype_id) WHERE this OR before GROUP BY 1)
+SELECT *, CASE WHEN prev_qty_opers > 0 THEN qty_opers / prev_qty_opers - 1 END growth FROM counted
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.lookup import lookup
-from stockyard.functions.time import lookback, seconds_between, truncate_to
+from stockyard.functions.time import (lookback, minus_months, parse_ts, seconds_between,
+                                      truncate_to, ts_literal)
 from stockyard.operators.latest import arg_max
 from stockyard.operators.topk import top_k
 
@@ -111,3 +112,17 @@ def hourly_volume(operations: DataFrame, dim_prodtype: DataFrame) -> DataFrame:
     ops = with_group(operations.select("prodtype_id", "dt"), dim_prodtype)
     return (ops.groupBy("ProdTypePart_id", truncate_to("dt", "HOUR").alias("hour"))
             .agg(F.count(F.lit(1)).alias("operations")))
+
+
+def operations_month_to_date(operations: DataFrame, dim_prodtype: DataFrame, as_of) -> DataFrame:
+    """Operations per group from the first of ``as_of``'s month to ``as_of``, against the same
+    stretch of the month before, which ends with that month at the latest."""
+    begin = ts_literal(parse_ts(as_of).replace(day=1, hour=0, minute=0, second=0, microsecond=0))
+    end = ts_literal(as_of)
+    this, before = (F.col("dt").between(a, b) for a, b in
+                    ((begin, end), (minus_months(begin, 1), minus_months(end, 1))))
+    by_type = (operations.where(this | before).groupBy("prodtype_id")
+               .agg(F.count_if(this).alias("qty_opers"), F.count_if(before).alias("prev_qty_opers")))
+    return (with_group(by_type, dim_prodtype).groupBy("ProdTypePart_id")
+            .agg(F.sum("qty_opers").alias("qty_opers"), F.sum("prev_qty_opers").alias("prev_qty_opers"))
+            .withColumn("growth", F.try_divide("qty_opers", "prev_qty_opers") - 1))

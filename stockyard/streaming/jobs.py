@@ -26,8 +26,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from stockyard.functions.time import truncate_to
 from stockyard.operators.latest import arg_max
-from stockyard.plans.orders.merge import partial_state, state_view
-from stockyard.plans.orders.stages import item_last_place
+from stockyard.plans.orders.stages import item_last_place, order_position_snapshot
 from stockyard.plans.shifts import shifts as sh
 from stockyard.session import table_root
 from stockyard.sinks.files import committed, list_dirs
@@ -54,10 +53,6 @@ def presence(turnstile: DataFrame) -> DataFrame:
                       F.col("_l.is_in").cast("int").alias("last_is_in"))
 
 
-def position_state(order_log: DataFrame) -> DataFrame:
-    return state_view(partial_state(order_log))
-
-
 def operations_per_minute(operations: DataFrame) -> DataFrame:
     return (operations.groupBy(truncate_to("dt", "MINUTE").alias("minute"), "prodtype_id")
             .agg(F.count(F.lit(1)).alias("operations")))
@@ -83,7 +78,8 @@ def turnstile_presence_stream_job(spark: SparkSession, root: str, out_root: str
 
 def order_position_state_stream_job(spark: SparkSession, root: str, out_root: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
-    return _keyed_stream(spark, root, "order_log", "position_state", position_state,
+    return _keyed_stream(spark, root, "order_log", "position_state",
+                         order_position_snapshot,
                          ["position_id"], POSITION_STATE, out_root, max_files_per_trigger)
 
 

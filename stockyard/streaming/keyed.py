@@ -5,24 +5,21 @@ with the declared schema, so new files are picked up as they land.
 
 :class:`KeyedTableSink` is a ``foreachBatch`` sink for a streaming
 aggregation in update mode. Every micro-batch carries the new absolute value
-of each changed key; the sink appends those rows as the batch's delta and
-readers take the newest value per key. Replacing a key by its absolute value
-is idempotent, and a batch whose delta already committed is skipped, so a
-restart from the query checkpoint neither loses nor repeats anything.
+of each changed key and is written as plain Parquet under its batch id; the
+table is the value of the latest batch for every key. A batch that is run
+again after a restart writes the same values, which changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stockyard.sinks.files import committed, is_dir, list_dirs
-from stockyard.sinks.refresh import VERSION_PREFIX, current_version, publish_full_refresh
+from stockyard.sinks.refresh import VERSION_PREFIX
 from stockyard.sources.schemas import INPUTS
 from stockyard.sources.tables import table_path
 
@@ -52,74 +49,24 @@ def batch_done(spark: SparkSession, table: str, batch_id: int) -> bool:
 
 
 class KeyedTableSink:
-    """Upsert each micro-batch into a table keyed by ``keys``, log-structured.
+    """A table of the columns of ``schema``, one row for each value of ``keys``."""
 
-    A batch only appends its changed rows, tagged with the batch id, as a
-    delta folder; the table is the newest row per key over the latest
-    compacted base and the deltas after it. Every ``compact_every`` batches
-    the sink writes a new base version (one aggregation) so reads stay
-    short. Writing a batch therefore costs its own rows, not the table's.
-    """
-
-    def __init__(self, table: str, keys: list[str], schema: StructType, compact_every: int = 16):
+    def __init__(self, table: str, keys: list[str], schema: StructType):
         self.table, self.keys, self.schema = table.rstrip("/"), list(keys), schema
-        self.compact_every = compact_every
-        self.bases, self.deltas = f"{self.table}/base", f"{self.table}/delta"
-
-    def _base(self, spark: SparkSession) -> tuple[int, str | None]:
-        """Batch id covered by the latest committed base, and its folder."""
-        path = current_version(spark, self.bases)
-        if path is None:
-            return -1, None
-        return int(path.rsplit(VERSION_PREFIX, 1)[1][1:13]), path
-
-    def _delta_paths(self, spark: SparkSession, after: int) -> dict[int, str]:
-        """Batch id -> committed delta folder, for batches after ``after``."""
-        found: dict[int, str] = {}
-        for name in sorted(list_dirs(spark, self.deltas)):
-            if not name.startswith("batch=b"):
-                continue
-            batch_id = int(name[len("batch=b"):len("batch=b") + 12])
-            # Folders the base already covers are skipped without touching them.
-            if batch_id > after and batch_id not in found \
-                    and committed(spark, f"{self.deltas}/{name}"):
-                found[batch_id] = f"{self.deltas}/{name}"
-        return found
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*self.schema.fieldNames()).withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy("batch").parquet(self.table))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        covered, base = self._base(spark)
-        deltas = self._delta_paths(spark, covered)
-        parts = []
-        if base is not None:
-            parts.append(spark.read.schema(self.schema).parquet(base)
-                         .withColumn("_batch", F.lit(covered).cast("long")))
-        if deltas:
-            paths = [deltas[i] for i in sorted(deltas)]
-            parts.append(spark.read.schema(self._delta_schema()).parquet(*paths))
-        if not parts:
+        if not is_dir(spark, self.table):
             return spark.createDataFrame([], self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
+        rows = spark.read.schema(StructType([*self.schema.fields, StructField("batch", LongType())]))
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(
-            F.max(F.struct("_batch", *values)).alias("_v"))
-        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
-            *self.schema.fieldNames())
-
-    def _delta_schema(self) -> StructType:
-        return StructType([*self.schema.fields, StructField("_batch", LongType(), False)])
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        covered, _ = self._base(spark)
-        if batch_id <= covered or batch_id in self._delta_paths(spark, covered):
-            return
-        # Every attempt writes a new folder; readers take the first committed one.
-        delta = f"{self.deltas}/batch={batch_version(batch_id)}-{uuid.uuid4().hex[:8]}"
-        (batch.select(*self.schema.fieldNames()).withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("errorifexists").parquet(delta))
-        if len(self._delta_paths(spark, covered)) >= self.compact_every:
-            publish_full_refresh(self.current(spark), self.bases, sort_by=self.keys,
-                                 version=f"{batch_version(batch_id)}-{uuid.uuid4().hex[:8]}")
+        newest = F.max(F.struct("batch", *values)).alias("newest")
+        return (rows.parquet(self.table).groupBy(*self.keys).agg(newest)
+                .select(*[c if c in self.keys else F.col(f"newest.{c}").alias(c)
+                          for c in self.schema.fieldNames()]))
 
 
 def run_to_end(query_builder, checkpoint: str):

@@ -1,10 +1,15 @@
 """Order-stage queries against their DuckDB statements, on two table folders."""
 
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from stockyard.plans.orders import jobs
+from stockyard.plans.orders import jobs, merge
+from stockyard.plans.orders import stages as st
 from stockyard.plans.orders import statements as ref
+from stockyard.sources.tables import read_table
 
 CASES = [
     (jobs.order_position_snapshot_job, ref.ORDER_POSITION_SNAPSHOT_SQL),
@@ -22,6 +27,7 @@ CASES = [
     (jobs.order_stage_report_as_of_job, ref.ORDER_STAGE_REPORT_AS_OF_SQL),
     (jobs.order_stage_changes_job, ref.ORDER_STAGE_CHANGES_SQL),
     (jobs.stage_transition_matrix_job, ref.STAGE_TRANSITION_MATRIX_SQL),
+    (jobs.order_stage_history_job, ref.ORDER_STAGE_HISTORY_SQL),
 ]
 
 
@@ -32,22 +38,17 @@ def test_matches_statements(spark, request, folder, job, sql):
     assert_same_rows(job(spark, root), duck(root), sql)
 
 
-def test_merge_that_overlaps_a_compaction_is_kept(spark, monkeypatch):
-    import tempfile
-    from stockyard.plans.orders import merge
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_merged_increments_equal_the_snapshot(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    log = read_table(spark, root, "order_log")
     table = tempfile.mkdtemp(prefix="state-")
+    # Parts that share positions, in no order of time, one of them merged twice.
+    for part in (2, 0, 1, 0):
+        merge.merge_increment(spark, table, log.where(F.col("log_id") % 3 == part))
+    assert_same_rows(merge.current_state(spark, table), duck(root), ref.ORDER_POSITION_SNAPSHOT_SQL)
+
 
-    def rows(position):
-        return spark.createDataFrame(
-            [(position, position, 7, 18, "2026-11-01 08:00:00", None, 1)],
-            "log_id long, position_id long, item_id long, status_id long, dt string, "
-            "delivery_dt date, is_marketplace int").selectExpr(
-            "* EXCEPT (dt)", "CAST(dt AS timestamp_ntz) AS dt")
-
-    # The second merge began earlier, so its name sorts first, and commits after the compaction.
-    names = iter(["version=2", "version=1"])
-    monkeypatch.setattr(merge, "new_version_name", lambda: next(names))
-    merge.merge_increment(spark, table, rows(1), compact_every=1)
-    merge.merge_increment(spark, table, rows(2), compact_every=9)
-    found = merge.current_state(spark, table).select("position_id").collect()
-    assert sorted(r[0] for r in found) == [1, 2]
+def test_order_log_is_read_once(spark, small):
+    plan = st.plan_order_stages(st.read_order_inputs(spark, small))
+    assert "order_log" not in " ".join(plan.evidence.inputFiles() + plan.report.inputFiles())

@@ -79,14 +79,14 @@ def test_long_shift_alerts_match_batch_at_latest_pass(spark, small):
     assert sorted(map(tuple, replay.collect())) == sorted(map(tuple, out.collect()))
 
 
-def test_keyed_sink_compacts_and_skips_replayed_batches(spark):
+def test_keyed_sink_keeps_the_latest_value_and_takes_a_batch_twice(spark):
     from stockyard.streaming.keyed import KeyedTableSink
     schema = "k long, v long"
-    sink = KeyedTableSink(tempfile.mkdtemp(prefix="keyed-"), ["k"],
-                          spark.createDataFrame([], schema).schema, compact_every=2)
+    sink = KeyedTableSink(tempfile.mkdtemp(prefix="keyed-") + "/table", ["k"],
+                          spark.createDataFrame([], schema).schema)
+    assert sink.current(spark).count() == 0
     # Made-up micro-batches: absolute values per changed key.
-    batches = [[(1, 10), (2, 20)], [(2, 21)], [(3, 30)], [(1, 11)], [(4, 40)]]
-    for i, rows in enumerate(batches):
+    batches = [[(1, 10), (2, 20)], [(2, 21)], [(3, 30)], [(1, 9)], [(4, 40)]]
+    for i, rows in [*enumerate(batches), (3, batches[3])]:
         sink(spark.createDataFrame(rows, schema), i)
-    sink(spark.createDataFrame([(1, 999)], schema), 3)  # a replayed batch id changes nothing
-    assert sorted(map(tuple, sink.current(spark).collect())) == [(1, 11), (2, 21), (3, 30), (4, 40)]
+    assert sorted(map(tuple, sink.current(spark).collect())) == [(1, 9), (2, 21), (3, 30), (4, 40)]

@@ -22,6 +22,9 @@ CASES = [
     (jobs.operation_type_sequence_job, ref.OPERATION_TYPE_SEQUENCE_SQL),
     (jobs.department_ancestry_job, ref.DEPARTMENT_ANCESTRY_SQL),
     (jobs.department_headcount_rollup_job, ref.DEPARTMENT_HEADCOUNT_ROLLUP_SQL),
+    (jobs.employee_timesheet_job, ref.EMPLOYEE_TIMESHEET_SQL),
+    (jobs.office_occupancy_hourly_job, ref.OFFICE_OCCUPANCY_HOURLY_SQL),
+    (jobs.operations_month_to_date_job, ref.OPERATIONS_MONTH_TO_DATE_SQL),
 ]
 
 
