@@ -196,7 +196,8 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids of every text."""
         texts = pc.fill_null(texts, "")
-        if self.plain:
+        # The library composes letters with marks before it lowers their case.
+        if self.plain and not pc.any(pc.match_substring_regex(texts, r"\p{M}")).as_py():
             plain = pc.replace_substring_regex(pc.ascii_lower(texts), AFTER_LETTER, r"\1 \2")
             if all(pc.sum(pc.count_substring(plain, t.content)).as_py()
                    == pc.sum(pc.count_substring(texts, t.content)).as_py() for t in self.special):

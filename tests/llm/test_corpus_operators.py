@@ -27,8 +27,8 @@ from stockyard.llm.quality import quality_report
 from stockyard.llm.sampled_pieces import (PieceBytes, PieceSampler, decode_pieces,
                                           sample_pieces)
 from stockyard.llm.token_counts import MergeCounter, count_tokens
-from stockyard.llm.token_store import (WaveletMatrix, pack_shard, read_token_shards, unpack_shard,
-                                       write_token_shards)
+from stockyard.llm.token_store import (WaveletMatrix, _Encoder, pack_shard, read_token_shards,
+                                       unpack_shard, write_token_shards)
 from stockyard.llm.toxicity import fit_toxicity, score_toxicity
 from stockyard.operators import skew
 from stockyard.session import scratch_path
@@ -211,6 +211,18 @@ def test_token_store_round_trip(spark, shard_tokens):
         start += len(ids)
 
 
+def test_token_ids_of_letters_with_marks_equal_the_library():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = _Encoder(file.read(), 1)
+    rng = random.Random(14)
+    texts = ["I\u0307\u0338 x", "I\u0338\u0307"] + [
+        "".join(rng.choice("aIEi .,\u0307\u0338\u0301\u0327") for _ in range(30)) for _ in range(200)]
+    for text in texts:
+        ids, _ = encoder.encode(pa.array([text]))
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == [*want, 1], ascii(text)
+
+
 def test_token_store_empty(spark, no_docs):
     folder = scratch_path(spark, "tokens")
     assert read_token_shards(write_token_shards(no_docs, VOCABULARY, folder), folder).count() == 0
