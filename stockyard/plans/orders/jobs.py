@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.time import parse_ts
+from stockyard.plans.orders import activity
 from stockyard.plans.orders import history as hist
 from stockyard.plans.orders import runs
 from stockyard.plans.orders import stages as st
@@ -115,6 +116,10 @@ def order_stage_history_job(spark: SparkSession, root: str, start=HISTORY_FROM,
     return runs.stage_history(runs.stages_at_runs(st.read_order_inputs(spark, root), times), times)
 
 
+def idle_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    return activity.idle_positions(st.read_order_inputs(spark, root))
+
+
 def delivery_backlog_job(spark: SparkSession, root: str) -> DataFrame:
     return st.delivery_backlog(order_stage_report_compute(spark, root))
 

@@ -132,6 +132,23 @@ WITH {_CASCADE_CTES}
 SELECT delivery_dt, stage, count(*)::BIGINT positions FROM report GROUP BY delivery_dt, stage
 """
 
+IDLE_POSITIONS_SQL = f"""
+WITH {_CASCADE_CTES},
+seen AS (
+  SELECT position_id, dt, 'order_log' log FROM r0
+  UNION ALL SELECT position_id, o.dt, 'operations' FROM r0 JOIN operations o USING (item_id)
+  UNION ALL SELECT position_id, s.dt, 'item_states' FROM r0 JOIN item_states s USING (item_id)
+  UNION ALL SELECT position_id, p.dt, 'item_places' FROM r0 JOIN item_places p USING (item_id)
+            WHERE p.isdeleted = 0),
+newest AS (SELECT * FROM seen QUALIFY
+           row_number() OVER (PARTITION BY position_id ORDER BY dt DESC, log) = 1),
+ends AS (SELECT greatest((SELECT max(dt) FROM order_log), (SELECT max(dt) FROM operations),
+                         (SELECT max(dt) FROM item_states), (SELECT max(dt) FROM item_places)) t)
+SELECT r0.position_id, r0.item_id, r0.mx, report.stage, n.dt last_dt, n.log last_log,
+       date_diff('second', n.dt, t) idle_seconds
+FROM ends, r0 JOIN newest n USING (position_id) LEFT JOIN report USING (position_id)
+"""
+
 SHARED_ITEM_POSITIONS_SQL = f"""
 SELECT item_id, count(*)::BIGINT positions, list_sort(list(position_id)) position_ids
 FROM ({ACTIVE_MARKETPLACE_POSITIONS_SQL}) a GROUP BY item_id HAVING count(*) >= 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockyard.plans.places import flow
 from stockyard.plans.places import places as pl
 from stockyard.sources.dictionaries import check_dictionary
 from stockyard.sources.tables import read_table
@@ -37,3 +38,8 @@ def item_place_at_operation_job(spark: SparkSession, root: str) -> DataFrame:
 def item_state_at_operation_job(spark: SparkSession, root: str) -> DataFrame:
     return pl.item_state_at_operation(read_table(spark, root, "operations"),
                                       read_table(spark, root, "item_states"))
+
+
+def storage_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    dim, rows = _dim_place(spark, root)
+    return flow.storage_flow(read_table(spark, root, "item_places"), dim, rows)

@@ -44,3 +44,20 @@ o AS (SELECT o.item_id, o.employee_id, o.prodtype_id, o.dt,
 SELECT o.item_id, o.employee_id, o.prodtype_id, o.dt, sv.state_id, o.state_dt
 FROM o LEFT JOIN sv ON sv.item_id = o.item_id AND sv.dt = o.state_dt
 """
+
+#: All columns but exit_seconds, which is the solution of a system of equations.
+STORAGE_MOVES_SQL = """
+WITH m AS (SELECT item_id, dt, max(mx) mx FROM item_places
+           WHERE isdeleted = 0 AND item_id > 0 GROUP BY item_id, dt),
+arrivals AS (SELECT * FROM m QUALIFY mx IS DISTINCT FROM lag(mx) OVER (PARTITION BY item_id ORDER BY dt)),
+stays AS (SELECT *, lead(mx) OVER w next_mx, lead(dt) OVER w next_dt FROM arrivals
+          WINDOW w AS (PARTITION BY item_id ORDER BY dt)),
+typed AS (
+  SELECT coalesce(a.mx_type_id, 0) from_type, date_diff('second', dt, next_dt) stay,
+         CASE WHEN next_mx <> 0 THEN coalesce(b.mx_type_id, 0) END to_type
+  FROM stays s LEFT JOIN dim_place a ON a.mx = s.mx LEFT JOIN dim_place b ON b.mx = s.next_mx
+  WHERE s.mx <> 0 AND next_mx IS NOT NULL)
+SELECT from_type, to_type, count(*) moves, avg(stay) mean_seconds,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_type) share
+FROM typed GROUP BY from_type, to_type
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.plans.workforce import departments as dp
 from stockyard.plans.workforce import estimates as est
 from stockyard.plans.workforce import passes as ps
+from stockyard.plans.workforce import paths, productivity
 from stockyard.plans.workforce import stays
 from stockyard.plans.workforce import work as wk
 from stockyard.sources.dictionaries import load_dictionary
@@ -113,3 +114,12 @@ def office_occupancy_hourly_job(spark: SparkSession, root: str) -> DataFrame:
 def operations_month_to_date_job(spark: SparkSession, root: str,
                                  as_of="2026-10-31 14:18:00") -> DataFrame:
     return wk.operations_month_to_date(_operations(spark, root), _prodtype(spark, root), as_of)
+
+
+def department_productivity_job(spark: SparkSession, root: str) -> DataFrame:
+    return productivity.department_productivity(_turnstile(spark, root), _operations(spark, root),
+                                                load_dictionary(spark, root, "dim_employee"))
+
+
+def frequent_operation_paths_job(spark: SparkSession, root: str, percent: float = 1) -> DataFrame:
+    return paths.frequent_operation_paths(_operations(spark, root), percent)

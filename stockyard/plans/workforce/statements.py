@@ -177,3 +177,15 @@ counted AS (
   FROM marked LEFT JOIN dim_prodtype USING (prodtype_id) WHERE this OR before GROUP BY 1)
 SELECT *, CASE WHEN prev_qty_opers > 0 THEN qty_opers / prev_qty_opers - 1 END growth FROM counted
 """
+
+DEPARTMENT_PRODUCTIVITY_SQL = f"""
+WITH sheet AS ({EMPLOYEE_TIMESHEET_SQL}),
+parts AS (
+  SELECT "day", employee_id, inside_seconds, 0 ops FROM sheet
+  UNION ALL SELECT dt::DATE, employee_id, 0, 1 FROM operations)
+SELECT "day", coalesce(e.department_id, 0) dept_id,
+       count(DISTINCT p.employee_id) FILTER (p.employee_id <> 0) employees,
+       sum(inside_seconds)::BIGINT inside_seconds, sum(ops)::BIGINT operations,
+       sum(ops) * 3600 / nullif(sum(inside_seconds), 0) ops_per_hour
+FROM parts p LEFT JOIN dim_employee e USING (employee_id) GROUP BY 1, 2
+"""

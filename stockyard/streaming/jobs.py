@@ -34,6 +34,7 @@ from stockyard.sinks.refresh import publish_full_refresh, read_current
 from stockyard.sources.dictionaries import load_validated_dictionaries
 from stockyard.sources.schemas import (ITEM_PLACE, LONG_SHIFT_ALERTS, OPERATIONS_PER_MINUTE,
                                        POSITION_STATE, PRESENCE, TURNSTILE)
+from stockyard.streaming.alert_changes import AlertChangeSink
 from stockyard.streaming.keyed import KeyedTableSink, batch_done, batch_version, run_to_end, stream_log
 
 
@@ -207,3 +208,10 @@ def long_shift_alert_stream_job(spark: SparkSession, root: str, out_root: str |
     run_to_end(writer, f"{home}/checkpoint")
     return sink.current(spark)
 
+
+def long_shift_alert_changes_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The log of long-shift alerts opened and closed by each six hours of delivered passes."""
+    home = _home(spark, root, "long_shift_alert_changes", out_root)
+    sink = AlertChangeSink(home)
+    run_to_end(stream_log(spark, root, "turnstile").writeStream.foreachBatch(sink), f"{home}/checkpoint")
+    return sink.changes(spark)

@@ -58,13 +58,17 @@ class KeyedTableSink:
         (batch.select(*self.schema.fieldNames()).withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy("batch").parquet(self.table))
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table after all batches, or as it stood ``before`` a batch."""
         if not is_dir(spark, self.table):
             return spark.createDataFrame([], self.schema)
         rows = spark.read.schema(StructType([*self.schema.fields, StructField("batch", LongType())]))
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         newest = F.max(F.struct("batch", *values)).alias("newest")
-        return (rows.parquet(self.table).groupBy(*self.keys).agg(newest)
+        table = rows.parquet(self.table)
+        if before is not None:
+            table = table.where(F.col("batch") < before)
+        return (table.groupBy(*self.keys).agg(newest)
                 .select(*[c if c in self.keys else F.col(f"newest.{c}").alias(c)
                           for c in self.schema.fieldNames()]))
 

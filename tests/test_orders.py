@@ -22,6 +22,7 @@ CASES = [
     (jobs.stage_counts_job, ref.STAGE_COUNTS_SQL),
     (jobs.unstaged_positions_job, ref.UNSTAGED_POSITIONS_SQL),
     (jobs.delivery_backlog_job, ref.DELIVERY_BACKLOG_SQL),
+    (jobs.idle_positions_job, ref.IDLE_POSITIONS_SQL),
     (jobs.shared_item_positions_job, ref.SHARED_ITEM_POSITIONS_SQL),
     (jobs.operation_position_asof_job, ref.OPERATION_POSITION_ASOF_SQL),
     (jobs.order_stage_report_as_of_job, ref.ORDER_STAGE_REPORT_AS_OF_SQL),

@@ -24,6 +24,7 @@ CASES = [
     (jobs.department_headcount_rollup_job, ref.DEPARTMENT_HEADCOUNT_ROLLUP_SQL),
     (jobs.employee_timesheet_job, ref.EMPLOYEE_TIMESHEET_SQL),
     (jobs.office_occupancy_hourly_job, ref.OFFICE_OCCUPANCY_HOURLY_SQL),
+    (jobs.department_productivity_job, ref.DEPARTMENT_PRODUCTIVITY_SQL),
     (jobs.operations_month_to_date_job, ref.OPERATIONS_MONTH_TO_DATE_SQL),
 ]
 
