@@ -8,6 +8,8 @@ new committed version (full refresh) and returns the published table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from stockyard.plans.orders import activity
 from stockyard.plans.orders import history as hist
 from stockyard.plans.orders import runs
 from stockyard.plans.orders import stages as st
+from stockyard.plans.orders.incremental import IncrementalStageReport
 from stockyard.session import table_root
 from stockyard.sinks.refresh import publish_full_refresh, read_current
 from stockyard.sources.schemas import ORDER_STAGE_REPORT
@@ -116,6 +119,19 @@ def order_stage_history_job(spark: SparkSession, root: str, start=HISTORY_FROM,
     return runs.stage_history(runs.stages_at_runs(st.read_order_inputs(spark, root), times), times)
 
 
+def order_stage_report_incremental_job(spark: SparkSession, root: str, start=HISTORY_FROM,
+                                       end=HISTORY_TO, out_root: str | None = None) -> DataFrame:
+    """Update the report by the twice-daily runs from ``start`` to ``end``; returns all changes.
+
+    A later call with a later ``end`` reads only log rows that came after the last run.
+    """
+    tag = hashlib.sha1(f"{root.rstrip('/')} {start}".encode()).hexdigest()[:12]
+    report = IncrementalStageReport(
+        spark, out_root or table_root(spark, f"order_stage_report_incremental/{tag}"))
+    report.update(st.read_order_inputs(spark, root), runs.scheduled_runs(start, end))
+    return report.changes()
+
+
 def idle_positions_job(spark: SparkSession, root: str) -> DataFrame:
     return activity.idle_positions(st.read_order_inputs(spark, root))
 

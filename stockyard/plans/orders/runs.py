@@ -51,36 +51,53 @@ def _carried(parts: DataFrame, key: str, values: Sequence[str], n_runs: int) ->
         *[F.max(v).over(order).alias(v) for v in values])
 
 
-def stages_at_runs(inputs: OrderInputs, runs: Sequence[dt.datetime],
+#: What an item's stage depends on, each a maximum over the item's history.
+EVIDENCE = ["place", "state", "op6_dt", "op5_dt"]
+
+
+def positions_seen(inputs: OrderInputs, runs: Sequence[dt.datetime],
                    rules: StageRules = DEFAULT_RULES) -> DataFrame:
-    """``run, until`` and the report's columns: each row stands in the reports of the runs
-    from number ``run`` up to, not including, ``until`` of ``runs`` (ascending times)."""
-    parts = snapshot_parts(rules)
+    """Snapshot parts of every marketplace position, by the run that first sees their rows."""
     log = _seen(inputs.order_log.where("is_marketplace = 1"), runs)
-    positions = _carried(log.groupBy("position_id", "run").agg(
-        *[c.alias(name) for name, c in parts.items()]), "position_id", list(parts), len(runs))
-    live = materialize(active_positions(snapshot_from_parts(positions, "run", "until"), rules),
-                       "live-positions")
-    items = live.select("item_id").distinct()
+    return log.groupBy("position_id", "run").agg(
+        *[c.alias(name) for name, c in snapshot_parts(rules).items()])
+
+
+def items_seen(inputs: OrderInputs, runs: Sequence[dt.datetime], rules: StageRules = DEFAULT_RULES,
+               items: DataFrame | None = None) -> DataFrame:
+    """:data:`EVIDENCE` of every item (of ``items``), by the run that first sees its rows."""
 
     def by_item(history: DataFrame, **values: Column) -> DataFrame:
-        return (_seen(history, runs).join(items, "item_id", "left_semi").groupBy("item_id", "run")
-                .agg(*[c.alias(name) for name, c in values.items()]))
+        rows = _seen(history, runs)
+        if items is not None:
+            rows = rows.join(items, "item_id", "left_semi")
+        return rows.groupBy("item_id", "run").agg(*[c.alias(name) for name, c in values.items()])
 
     is6, is5 = (F.col("prodtype_id").isin(list(t)) for t in (rules.op6_types, rules.op5_types))
-    changes = [
-        by_item(inputs.item_places.where("isdeleted = 0 AND mx != 0"), place=arg_max(["mx"], ["dt"])),
-        by_item(inputs.item_states.where("state_id IS NOT NULL"),
-                state=arg_max(["state_id"], ["dt"])),
-        by_item(inputs.operations.where(is6 | is5), op6_dt=max_if("dt", is6), op5_dt=max_if("dt", is5)),
-        live.select("item_id", "run"),
-        live.where(F.col("until") < len(runs)).select("item_id", F.col("until").alias("run"))]
-    every = changes[0]
-    for more in changes[1:]:
-        every = every.unionByName(more, allowMissingColumns=True)
-    values = ["place", "state", "op6_dt", "op5_dt"]
-    evidence = _carried(every.groupBy("item_id", "run").agg(*[F.max(v).alias(v) for v in values]),
-                        "item_id", values, len(runs))
+    places = by_item(inputs.item_places.where("isdeleted = 0 AND mx != 0"), place=arg_max(["mx"], ["dt"]))
+    states = by_item(inputs.item_states.where("state_id IS NOT NULL"), state=arg_max(["state_id"], ["dt"]))
+    work = by_item(inputs.operations.where(is6 | is5), op6_dt=max_if("dt", is6), op5_dt=max_if("dt", is5))
+    return (places.unionByName(states, allowMissingColumns=True)
+            .unionByName(work, allowMissingColumns=True)
+            .groupBy("item_id", "run").agg(*[F.max(v).alias(v) for v in EVIDENCE]))
+
+
+def live_at_runs(positions: DataFrame, n_runs: int, rules: StageRules = DEFAULT_RULES) -> DataFrame:
+    """Live positions from rows of :func:`positions_seen`, each row with the runs it stands for."""
+    carried = _carried(positions, "position_id", list(snapshot_parts(rules)), n_runs)
+    return materialize(active_positions(snapshot_from_parts(carried, "run", "until"), rules),
+                       "live-positions")
+
+
+def decide_stages(live: DataFrame, seen: DataFrame, inputs: OrderInputs, n_runs: int,
+                  rules: StageRules = DEFAULT_RULES) -> DataFrame:
+    """Stages of ``live`` positions by what runs have ``seen`` of their items, decided at each
+    run with something new about an item."""
+    every = (seen.unionByName(live.select("item_id", "run"), allowMissingColumns=True)
+             .unionByName(live.where(F.col("until") < n_runs)
+                          .select("item_id", F.col("until").alias("run")), allowMissingColumns=True))
+    evidence = _carried(every.groupBy("item_id", "run").agg(*[F.max(v).alias(v) for v in EVIDENCE]),
+                        "item_id", EVIDENCE, n_runs)
     known = evidence.select(
         "item_id", "run", "until", F.col("state.state_id").alias("state_id"),
         F.col("state.dt").alias("state_dt"), F.col("place.dt").alias("place_dt"), "op6_dt", "op5_dt",
@@ -93,6 +110,33 @@ def stages_at_runs(inputs: OrderInputs, runs: Sequence[dt.datetime],
     return claim_stages(decided, rules, run=["run"], carry=["until"])
 
 
+def stages_at_runs(inputs: OrderInputs, runs: Sequence[dt.datetime],
+                   rules: StageRules = DEFAULT_RULES) -> DataFrame:
+    """``run, until`` and the report's columns: each row stands in the reports of the runs
+    from number ``run`` up to, not including, ``until`` of ``runs`` (ascending times)."""
+    live = live_at_runs(positions_seen(inputs, runs, rules), len(runs), rules)
+    seen = items_seen(inputs, runs, rules, live.select("item_id").distinct())
+    return decide_stages(live, seen, inputs, len(runs), rules)
+
+
+def report_changes(stages: DataFrame, runs: Sequence[dt.datetime]) -> DataFrame:
+    """Report rows that were inserted, updated or deleted at each run, from rows of
+    :func:`stages_at_runs`. Before the first run the report is empty."""
+    values = ["item_id", "mx", "stage", "dt_stage", "delivery_dt"]
+    order, times = Window.partitionBy("position_id").orderBy("run"), F.array(*map(ts_literal, runs))
+    row = F.struct(*values)
+    beside = stages.select(
+        "position_id", "run", "until", row.alias("row"), F.lag(row).over(order).alias("old"),
+        F.coalesce(F.lag("until").over(order) == F.col("run"), F.lit(False)).alias("stood"),
+        F.coalesce(F.lead("run").over(order) == F.col("until"), F.lit(False)).alias("stays"))
+    came = beside.where(~F.col("stood") | ~F.col("row").eqNullSafe(F.col("old"))).select(
+        "run", "position_id", F.when(F.col("stood"), "update").otherwise("insert").alias("change"), "row.*")
+    gone = beside.where(~F.col("stays") & (F.col("until") < len(runs))).select(
+        F.col("until").alias("run"), "position_id", F.lit("delete").alias("change"))
+    return (came.unionByName(gone, allowMissingColumns=True)
+            .withColumn("run", F.get(times, F.col("run"))))
+
+
 def stage_moves(stages: DataFrame) -> DataFrame:
     """``position_id`` with stage and stage time at the first and at the second of two runs."""
 
