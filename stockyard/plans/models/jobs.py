@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.functions.time import parse_ts
 from stockyard.plans.models import anomalies, clusters, shift_models, stage_forecast, volume
 from stockyard.plans.orders import stages as st
+from stockyard.plans.orders.runs import scheduled_runs, stages_at_runs
 from stockyard.plans.shifts.shifts import DEFAULT_AS_OF
 from stockyard.sources.dictionaries import load_dictionary
 from stockyard.sources.tables import read_table
@@ -50,6 +54,7 @@ def stage_time_forecast_job(spark: SparkSession, root: str, as_of=None) -> DataF
     inputs = st.read_order_inputs(spark, root)
     if as_of is not None:
         inputs = inputs.up_to(as_of)
-    run_time = as_of or inputs.order_log.agg(F.max("dt")).first()[0] or DEFAULT_AS_OF
-    plan = st.plan_order_stages(inputs)
-    return stage_forecast.stage_time_forecast(plan.active, plan.report, inputs.order_log, run_time)
+    run_time = parse_ts(as_of or inputs.order_log.agg(F.max("dt")).first()[0] or DEFAULT_AS_OF)
+    times = scheduled_runs(run_time - timedelta(days=stage_forecast.LEARN_DAYS), run_time)
+    active = st.active_positions(st.order_position_snapshot(inputs.order_log))
+    return stage_forecast.stage_time_forecast(active, stages_at_runs(inputs, times), len(times), run_time)

@@ -81,26 +81,58 @@ def test_clusters_and_stage_forecast_invariants(spark, small):
 
 
 def test_past_stage_forecast_beats_one_median(spark):
-    # The smallest tables have only four positions to compare at this moment.
+    """Over all staged positions, those that have not moved two weeks later included.
+
+    For these it is only known that they take longer, so a prediction is wrong by the time it
+    lies before the end of the two weeks.
+    """
+    from stockyard.plans.models.stage_forecast import stage_steps
+    from stockyard.plans.orders import runs, stages
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    now = "2026-11-15 00:00:00"
-    con = duck(root)
-    actual = dict(con.execute(f"""SELECT position_id, min(dt) FROM order_log
-                                  WHERE dt > '{now}' GROUP BY 1""").fetchall())
-    median = con.execute(f"""
-        SELECT median(gap) FROM (
-          SELECT date_diff('second', dt, lead(dt) OVER (PARTITION BY position_id ORDER BY dt, log_id)) gap
-          FROM (SELECT DISTINCT * FROM order_log) WHERE dt <= '{now}')""").fetchone()[0]
-    ours = one = 0
-    for r in jobs.stage_time_forecast_job(spark, root, as_of=now).collect():
-        if r["position_id"] in actual:
-            truth = actual[r["position_id"]]
-            plain = max(r["last_dt"] + dt.timedelta(seconds=median), dt.datetime.fromisoformat(now))
-            ours += abs((r["predicted_next_dt"] - truth).total_seconds())
-            one += abs((plain - truth).total_seconds())
+    now = dt.datetime(2026, 11, 15)
+    inputs = stages.read_order_inputs(spark, root)
+    # A position's first new stage after the moment, and how long stages took before it.
+    times = runs.scheduled_runs(now - dt.timedelta(days=28), now + dt.timedelta(days=14))
+    steps = stage_steps(runs.stages_at_runs(inputs, times)).orderBy("run").collect()
+    moved = {}
+    for s in steps:
+        if times[s["run"]] > now and s["since"] > now:
+            moved.setdefault(s["position_id"], s["since"])
+    known = sorted(s["seconds"] for s in steps if (s["seconds"] or 0) > 0
+                   and s["since"] + dt.timedelta(seconds=s["seconds"]) <= now)
+    median = dt.timedelta(seconds=known[len(known) // 2])
+
+    def error(position, predicted):
+        if position in moved:
+            return abs((predicted - moved[position]).total_seconds())
+        return max((times[-1] - predicted).total_seconds(), 0)
+
+    rows = [r for r in jobs.stage_time_forecast_job(spark, root, as_of=str(now)).collect()
+            if r["stage"] is not None]
+    ours = sum(error(r["position_id"], r["predicted_next_dt"]) for r in rows)
+    one = sum(error(r["position_id"], max(r["since"] + median, now)) for r in rows)
     assert 0 < ours < one
 
 
+def test_stage_forecast_uses_those_that_waited_longer(spark):
+    from stockyard.plans.models.stage_forecast import stage_time_forecast
+    # Made-up report rows: positions 1 to 4 took 1, 2, 3 and 4 hours from stage 2 to stage 4;
+    # position 5 has been at stage 2 for two and a half hours, over two rows; 6 has no stage.
+    day, hour = dt.datetime(2026, 11, 1), dt.timedelta(hours=1)
+    rows = [r for p in (1, 2, 3, 4) for r in ((p, 0, 1, 2, day), (p, 1, 3, 4, day + p * hour))]
+    rows += [(5, 0, 1, 2, day), (5, 1, 3, 2, day + hour)]
+    stages = spark.createDataFrame(rows, "position_id long, run int, until int, stage long, "
+                                         "dt_stage timestamp_ntz")
+    active = spark.createDataFrame([(p, p, day) for p in range(1, 7)],
+                                   "position_id long, item_id long, dt timestamp_ntz")
+    got = {r["position_id"]: r for r in
+           stage_time_forecast(active, stages, 3, day + 2.5 * hour).collect()}
+    assert len(got) == 6
+    assert (got[5]["stage"], got[5]["since"], got[5]["samples"]) == (2, day, 4)
+    assert got[5]["predicted_next_dt"] in (day + 3 * hour, day + 4 * hour)
+    assert got[6]["stage"] is None and got[6]["predicted_next_dt"] > day + 2.5 * hour
+
+
 def test_forgotten_exit_is_imputed_and_not_learned_from(spark):
     from stockyard.plans.models import shift_models
     # Made-up passes for the test: ten-hour days, but no exit on 1 November.
