@@ -36,7 +36,7 @@ def replayed(root):
 def test_changes_equal_a_replay(spark, request, folder):
     root = request.getfixturevalue(folder)
     want = replayed(root)
-    assert folder == "odd" or len(want) > 20
+    assert folder == "odd" or {c[-1] for c in want} == {"opened", "closed"}
     source, home = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
     passes = read_table(spark, root, "turnstile").where(F.col("load_dt") < UNTIL)
     # Deliveries up to a block's end, then the rest after a restart.
