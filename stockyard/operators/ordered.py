@@ -1,4 +1,4 @@
-"""Row-to-row steps within a key (next row, running maximum), safe for hot keys.
+"""Row-to-row steps within a key (next row, running maximum and sums), safe for hot keys.
 
 A plain ``lead()`` or running ``max()`` over ``Window.partitionBy(key)``
 sorts every row of a key in one task. Here each key is also split by a
@@ -66,3 +66,23 @@ def max_before(df: DataFrame, by: Sequence[str], order: str, value: str, bucket:
     x = x.join(carry, [*by, _B], "left")
     return (x.withColumn(name, F.greatest("__ord_in", "__ord_carry"))
             .drop(_B, "__ord_in", "__ord_carry"))
+
+
+def sums_before(df: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column,
+                out: dict[str, str]) -> DataFrame:
+    """Add ``out`` columns (source -> name): sums over the key's rows strictly before in ``order``.
+
+    ``order`` must be a total order within a key, and ``bucket`` must not decrease along it.
+    The first row of a key gets zeros.
+    """
+    by = list(by)
+    x = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*by, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    wb = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (x.groupBy(*by, _B).agg(*[F.sum(s).alias(f"__ord_b{d}") for s, d in out.items()])
+             .select(*by, _B, *[F.sum(f"__ord_b{d}").over(wb).alias(f"__ord_b{d}")
+                                for d in out.values()]))
+    x = x.select("*", *[F.sum(s).over(w).alias(d) for s, d in out.items()]).join(carry, [*by, _B])
+    zero = F.lit(0)
+    return x.withColumns({d: F.coalesce(d, zero) + F.coalesce(f"__ord_b{d}", zero)
+                          for d in out.values()}).drop(_B, *[f"__ord_b{d}" for d in out.values()])

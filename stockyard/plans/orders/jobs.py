@@ -19,6 +19,7 @@ from stockyard.plans.orders import history as hist
 from stockyard.plans.orders import runs
 from stockyard.plans.orders import stages as st
 from stockyard.plans.orders.incremental import IncrementalStageReport
+from stockyard.plans.orders.timeline import item_timeline
 from stockyard.session import table_root
 from stockyard.sinks.refresh import publish_full_refresh, read_current
 from stockyard.sources.schemas import ORDER_STAGE_REPORT
@@ -136,6 +137,10 @@ def idle_positions_job(spark: SparkSession, root: str) -> DataFrame:
     return activity.idle_positions(st.read_order_inputs(spark, root))
 
 
+def item_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    return item_timeline(st.read_order_inputs(spark, root, validate=False))
+
+
 def delivery_backlog_job(spark: SparkSession, root: str) -> DataFrame:
     return st.delivery_backlog(order_stage_report_compute(spark, root))
 

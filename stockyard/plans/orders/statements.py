@@ -267,3 +267,14 @@ marked AS (SELECT *, run - row_number() OVER (PARTITION BY position_id, stage OR
 SELECT position_id, min(run_dt) first_run, max(run_dt) last_run, stage, count(*) runs
 FROM marked GROUP BY position_id, stage, stretch
 """
+
+ITEM_TIMELINE_SQL = """
+WITH events AS (
+  SELECT item_id, dt, 'order_log' log, status_id::VARCHAR code, position_id, NULL::BIGINT employee_id FROM order_log
+  UNION SELECT item_id, dt, 'item_places', mx::VARCHAR, NULL, NULL FROM item_places WHERE isdeleted = 0
+  UNION SELECT item_id, dt, 'item_states', state_id::VARCHAR, NULL, NULL FROM item_states
+  UNION SELECT item_id, dt, 'operations', prodtype_id::VARCHAR, NULL, employee_id FROM operations)
+SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY dt, log, code NULLS FIRST, position_id NULLS FIRST,
+                             employee_id NULLS FIRST) event_no
+FROM events WHERE item_id > 0
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.plans.places import flow
+from stockyard.plans.places import fifo, flow
 from stockyard.plans.places import places as pl
 from stockyard.sources.dictionaries import check_dictionary
 from stockyard.sources.tables import read_table
@@ -43,3 +43,7 @@ def item_state_at_operation_job(spark: SparkSession, root: str) -> DataFrame:
 def storage_flow_job(spark: SparkSession, root: str) -> DataFrame:
     dim, rows = _dim_place(spark, root)
     return flow.storage_flow(read_table(spark, root, "item_places"), dim, rows)
+
+
+def storage_fifo_breaks_job(spark: SparkSession, root: str) -> DataFrame:
+    return fifo.storage_fifo_breaks(read_table(spark, root, "item_places"))

@@ -61,3 +61,18 @@ SELECT from_type, to_type, count(*) moves, avg(stay) mean_seconds,
        count(*) / sum(count(*)) OVER (PARTITION BY from_type) share
 FROM typed GROUP BY from_type, to_type
 """
+
+STORAGE_FIFO_BREAKS_SQL = """
+WITH m AS (SELECT item_id, dt, max(mx) mx FROM item_places
+           WHERE isdeleted = 0 AND item_id > 0 GROUP BY item_id, dt),
+arrivals AS (SELECT * FROM m QUALIFY mx IS DISTINCT FROM lag(mx) OVER (PARTITION BY item_id ORDER BY dt)),
+stays AS (SELECT item_id, mx, dt, lead(dt) OVER (PARTITION BY item_id ORDER BY dt) until FROM arrivals),
+counted AS (
+  SELECT s.mx, s.until, (SELECT count(*) FROM stays o
+                         WHERE o.mx = s.mx AND o.dt < s.dt AND s.until IS NOT NULL
+                           AND (o.until IS NULL OR o.until > s.until)) breaks
+  FROM stays s WHERE s.mx <> 0)
+SELECT mx, count(*) stays, count(until) departures, count(*) FILTER (WHERE breaks > 0) early_departures,
+       sum(breaks)::BIGINT breaks
+FROM counted GROUP BY mx
+"""

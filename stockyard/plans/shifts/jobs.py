@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.time import parse_ts
 from stockyard.plans.shifts import shifts as sh
+from stockyard.plans.shifts.late_data import late_data_audit
 from stockyard.session import table_root
 from stockyard.sinks.snapshots import RUN_KEY, append_runs, read_snapshots, written_runs
 from stockyard.sources.dictionaries import load_dictionary, load_validated_dictionaries
@@ -173,3 +174,9 @@ def long_shift_backfill_job(spark: SparkSession, root: str, start=BACKFILL_START
     """Run (or resume) the backfill and return every stored row of the period."""
     target = long_shift_backfill(spark, root, start, end)
     return read_snapshots(spark, target, LONG_SHIFT_REPORT)
+
+
+def long_shift_late_data_audit_job(spark: SparkSession, root: str, start=BACKFILL_START,
+                                   end=BACKFILL_END) -> DataFrame:
+    """Alerts that the hourly runs from ``start`` to ``end`` raised wrongly or missed."""
+    return late_data_audit(_turnstile(spark, root), hourly_runs(start, end))

@@ -168,20 +168,22 @@ def shift_history(turnstile: DataFrame, rules: ShiftRules = DEFAULT_SHIFT_RULES)
         .alias("length_seconds"))
 
 
-def latest_pass_times(turnstile: DataFrame, as_of,
-                      recent_days: int = 1) -> dict[_dt.datetime, _dt.datetime | None]:
+def latest_pass_times(turnstile: DataFrame, as_of, recent_days: int = 1,
+                      loaded: bool = False) -> dict[_dt.datetime, _dt.datetime | None]:
     """Latest pass of anyone at or before each run time, over the whole history.
 
     The latest pass before a run normally lies in its last day, so the first
     aggregation reads only ``[first run - recent_days, last run]`` (Parquet
     skips everything older). A run with no pass in that range falls back to
     a scan of all history up to it. Either way one value per run reaches the
-    Spark driver and folds into the plan as a literal.
+    Spark driver and folds into the plan as a literal. With ``loaded``, only passes that had
+    reached the store by the run (``load_dt``) count.
     """
     runs = as_runs(as_of)
+    seen = F.greatest("dt", "load_dt") if loaded else F.col("dt")
 
     def per_run(df: DataFrame, todo: list) -> dict:
-        aggs = [F.max(F.when(F.col("dt") <= ts_literal(a), F.col("dt"))).alias(f"r{i}")
+        aggs = [F.max(F.when(seen <= ts_literal(a), F.col("dt"))).alias(f"r{i}")
                 for i, a in enumerate(todo)]
         row = df.agg(*aggs).first()
         return {a: row[f"r{i}"] for i, a in enumerate(todo)}

@@ -150,3 +150,10 @@ SELECT s.employee_id, s.office_id, s.dt_smena_start, coalesce(w.qty_opers, 0) qt
        coalesce(w.items, 0) items, w.last_dt
 FROM open_s s LEFT JOIN work w USING (employee_id, dt_smena_start)
 """
+
+
+def long_shift_alerts_sql(as_of: str, passes: str = "turnstile") -> str:
+    """Alerts of one run over the passes in the table named ``passes``."""
+    return f"""WITH {shift_ctes(as_of).replace("FROM turnstile", f"FROM {passes}")}
+SELECT DISTINCT TIMESTAMP '{as_of}' as_of, employee_id, dt_smena_start
+FROM open_s WHERE age_h BETWEEN 15 AND 22 AND employee_id IN (SELECT employee_id FROM avg_d)"""

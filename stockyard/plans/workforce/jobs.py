@@ -123,3 +123,7 @@ def department_productivity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_operation_paths_job(spark: SparkSession, root: str, percent: float = 1) -> DataFrame:
     return paths.frequent_operation_paths(_operations(spark, root), percent)
+
+
+def office_workload_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    return stays.workload(_turnstile(spark, root), _operations(spark, root))

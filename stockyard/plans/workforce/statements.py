@@ -189,3 +189,16 @@ SELECT "day", coalesce(e.department_id, 0) dept_id,
        sum(ops) * 3600 / nullif(sum(inside_seconds), 0) ops_per_hour
 FROM parts p LEFT JOIN dim_employee e USING (employee_id) GROUP BY 1, 2
 """
+
+OFFICE_WORKLOAD_HOURLY_SQL = """
+WITH passes AS (SELECT employee_id, dt, max(is_in) is_in, min(office_id) FILTER (WHERE is_in = 1) office_id
+                FROM turnstile GROUP BY employee_id, dt),
+placed AS (
+  SELECT o.dt, o.employee_id,
+         CASE WHEN p.is_in = 1 AND floor(epoch(o.dt) / 3600) - floor(epoch(p.dt) / 3600) <= 22
+              THEN p.office_id END office_id
+  FROM operations o ASOF LEFT JOIN passes p ON o.employee_id = p.employee_id AND o.dt >= p.dt)
+SELECT date_trunc('hour', dt) AS hour, office_id, count(*) operations,
+       count(DISTINCT employee_id) FILTER (WHERE employee_id <> 0) employees
+FROM placed GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.time import (epoch_seconds, hour_diff, hour_number, hour_start,
                                       seconds_between)
+from stockyard.operators.asof import asof_join
 from stockyard.operators.ordered import next_in_order
 
 DAY = 86_400
@@ -75,3 +76,28 @@ def occupancy(turnstile: DataFrame, max_hours: int = MAX_HOURS) -> DataFrame:
             .select(F.explode(F.sequence("hour", F.col("until") - 1)).alias("hour"),
                     "office_id", "people")
             .withColumn("hour", hour_start("hour")))
+
+
+def workload(turnstile: DataFrame, operations: DataFrame, max_hours: int = MAX_HOURS) -> DataFrame:
+    """``hour, office_id, operations, employees``: work done in each office per clock hour.
+
+    An operation belongs to the office where its employee was inside: their latest pass up to
+    that second, at any office, is an entry at most ``max_hours`` clock hours earlier. Other
+    work, such as that of automated accounts, has no office and forms a group of its own.
+    Operations are summed for each employee and second first, so an account that does a large
+    share of all work costs no more than a row a second.
+    """
+    is_in = F.col("is_in") == 1
+    passes = turnstile.groupBy("employee_id", "dt").agg(
+        F.max(is_in).alias("entry"), F.min(F.when(is_in, F.col("office_id"))).alias("office_id"))
+    work = operations.groupBy("employee_id", "dt").agg(F.count("*").alias("n"))
+    placed = asof_join(work, passes, "employee_id", "dt", "dt",
+                       {"dt": "pass_dt", "entry": "entry", "office_id": "office_id"},
+                       strict=False, bucket_seconds=DAY)
+    inside = F.col("entry") & (hour_diff("pass_dt", "dt") <= max_hours)
+    return (placed.groupBy(hour_number("dt").alias("hour"),
+                           F.when(inside, F.col("office_id")).alias("office_id"))
+            .agg(F.sum("n").alias("operations"),
+                 F.count_distinct(F.when(F.col("employee_id") != 0, F.col("employee_id")))
+                 .alias("employees"))
+            .withColumn("hour", hour_start("hour")))
