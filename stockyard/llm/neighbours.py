@@ -128,9 +128,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def build_index(vectors: DataFrame) -> DataFrame:
     """Graphs over all rows of ``vectors`` (vec_id, embedding), written once.
 
-    Returns ``shard, node, ids, embedding, edges, entry``: a row for each distinct vector
-    with its smallest ids. Rows without ``vec_id`` and vectors that are null, zero or not
-    finite take no part. All vectors must have the same length.
+    Returns ``length, shard, node, ids, embedding, edges, entry``: a row for each distinct
+    vector with its smallest ids. Rows without ``vec_id`` and vectors that are null, zero or
+    not finite take no part. A shard holds vectors of one length, since no others compare.
     """
     usable = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("vec_id"),
@@ -146,13 +146,14 @@ def build_index(vectors: DataFrame) -> DataFrame:
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("first").reset_index(drop=True)
         edges, entry = build_graph(_unit(np.stack(rows["embedding"])))
-        return pd.DataFrame({"shard": rows["shard"], "node": np.arange(len(rows)),
-                             "ids": rows["ids"], "embedding": rows["embedding"],
+        return pd.DataFrame({"length": rows["length"], "shard": rows["shard"],
+                             "node": np.arange(len(rows)), "ids": rows["ids"], "embedding": rows["embedding"],
                              "edges": list(edges), "entry": entry})
 
     graphs = (distinct.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
-              .withColumn("first", F.col("ids")[0]).groupBy("shard").applyInPandas(
-                  build, "shard int, node int, ids array<long>, embedding array<double>, "
+              .withColumns({"first": F.col("ids")[0], "length": F.size("embedding")})
+              .groupBy("length", "shard").applyInPandas(
+                  build, "length int, shard int, node int, ids array<long>, embedding array<double>, "
                          "edges array<int>, entry int"))
     return materialize(graphs, "graphs")
 
@@ -161,7 +162,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = B
     """``query_id, rank, vec_id, score``: the ``k`` nearest found for every query.
 
     ``queries`` (vec_id, embedding) follow the rules of :func:`build_index`; a row of the
-    index with the query's own id is no answer to it. ``score`` is the cosine in double
+    index with the query's own id is no answer to it, nor is a vector of another length.
+    ``score`` is the cosine in double
     precision; ties go to the smaller ``vec_id``. ``k`` is at most 20.
     """
     if not 1 <= k <= MOST:
@@ -174,7 +176,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = B
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     # The stated queries meet every shard, block by block.
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-    sent = asked.withColumn("shard", every(shards))
+    sent = asked.withColumns({"length": F.size("embedding"), "shard": every(shards)})
+    group = ["length", "shard", "block"]
 
     def search(graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         columns = ["query_id", "vec_id", "score"]
@@ -195,8 +198,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = B
                 out += [(query, i, -s) for s, i in sorted(near)[:k]]
         return pd.DataFrame(out, columns=columns)
 
-    found = (index.withColumn("block", every(blocks)).groupBy("shard", "block")
-             .cogroup(sent.groupBy("shard", "block"))
+    found = (index.withColumn("block", every(blocks)).groupBy(*group)
+             .cogroup(sent.groupBy(*group))
              .applyInPandas(search, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

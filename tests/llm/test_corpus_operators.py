@@ -325,6 +325,31 @@ def test_neighbours_odd_input(spark):
     assert search_index(build_index(empty), frame).count() == 0
 
 
+def test_neighbours_over_shards_query_blocks_and_lengths(spark, monkeypatch):
+    from stockyard.llm import neighbours
+    monkeypatch.setattr(neighbours, "SHARD", 400)
+    monkeypatch.setattr(neighbours, "QUERIES", 20)
+    rng = np.random.default_rng(5)
+    # Every third vector has 8 components instead of 12; only equal lengths can be near.
+    vectors = [rng.normal(size=8 if i % 3 == 0 else 12) for i in range(1500)]
+    frame = spark.createDataFrame([(i, v.tolist(), "own column") for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, shard string")
+    index = build_index(frame)
+    assert index.select("length", "shard").distinct().count() == 8
+    rows = search_index(index, frame.where("vec_id % 25 = 0")).collect()
+    assert len(rows) == 300
+    hits = 0
+    for query in range(0, 1500, 25):
+        alike = [i for i, v in enumerate(vectors) if len(v) == len(vectors[query]) and i != query]
+        table = np.stack([vectors[i] for i in alike])
+        score = table @ vectors[query] / np.linalg.norm(table, axis=1) / np.linalg.norm(vectors[query])
+        best = {alike[i] for i in np.argsort(-score)[:5]}
+        found = [r.vec_id for r in rows if r.query_id == query]
+        assert set(found) <= set(alike)
+        hits += len(best & set(found))
+    assert hits >= 0.9 * 300
+
+
 # language, toxicity, quality, mixing
 
 def test_language_of_mixed_and_odd_texts(spark, odd_docs, no_docs):
