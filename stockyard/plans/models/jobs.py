@@ -28,6 +28,7 @@ def operations_volume_forecast_job(spark: SparkSession, root: str,
 
 def long_shift_risk_model_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return shift_models.long_shift_risk(read_table(spark, root, "turnstile"),
+                                        read_table(spark, root, "operations"),
                                         _dim(spark, root, "dim_employee"), as_of)
 
 

@@ -1,6 +1,7 @@
 """Model-based queries: quality bars, held-out checks and invariants."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -179,12 +180,56 @@ def test_risk_and_expected_end_match_a_brute_force_count(spark):
     age = 10
     s_n, s_long, s_hours = rate(everyone, age)
     p_staff = s_long / s_n
-    p_dept = (s_long + w * p_staff) / (s_n + w)
+    # One department cannot differ from others, so it counts like the staff. The employees'
+    # rates, 2 of 4 and 0 of 6, differ so much that one pseudo shift, the least, is enough.
+    p_dept = p_staff
     e_n, e_long, e_hours = rate(lengths[1], age)
     assert got[1]["age_h"] == age
-    assert abs(got[1]["p_long"] - (e_long + w * p_dept) / (e_n + w)) < 1e-9
+    assert abs(got[1]["p_long"] - (e_long + p_dept) / (e_n + 1)) < 1e-9
     m_staff = s_hours / s_n
     m_dept = (s_hours + w * m_staff) / (s_n + w)
     expected = max((e_hours + w * m_dept) / (e_n + w), age + 0.5)
     assert abs(got[1]["expected_hours"] - expected) < 1e-9
     assert set(got) == {1, 2}
+
+
+def test_risk_compares_shifts_in_the_same_state_of_work(spark):
+    from stockyard.plans.models import shift_models
+    # Made-up passes for the test: on odd days all three work from the second hour on and stay 16
+    # hours, on even days nobody works and all leave after 9. On the last day only 1 has worked.
+    rows, work = [], []
+    for day in range(1, 21):
+        for e in (1, 2, 3):
+            end = f"2026-10-{day + 1:02d} 00:00:00" if day % 2 else f"2026-10-{day:02d} 17:00:00"
+            rows += [(e, 1, f"2026-10-{day:02d} 08:00:00", 1), (e, 1, end, 0)]
+            if day % 2:
+                work.append((e, f"2026-10-{day:02d} 09:30:00"))
+    rows += [(e, 1, "2026-10-22 08:00:00", 1) for e in (1, 2)] + [(3, 1, "2026-10-22 12:30:00", 1)]
+    work += [(1, "2026-10-22 09:10:00"), (2, "2026-10-22 13:30:00"), (None, "2026-10-22 09:00:00")]
+    operations = spark.createDataFrame(work, "employee_id long, dt string").withColumn(
+        "dt", F.col("dt").cast("timestamp_ntz"))
+    dims = spark.createDataFrame([(1, 10), (2, 20)], "employee_id long, department_id long")
+    got = {r["employee_id"]: r for r in shift_models.long_shift_risk(
+        _passes(spark, rows), operations, dims, "2026-10-22 12:40:00").collect()}
+    assert (got[1]["worked"], got[2]["worked"], got[3]["worked"]) == (True, False, False)
+    assert got[1]["p_long"] == 1 and got[2]["p_long"] == 0 and 0 <= got[3]["p_long"] <= 1
+
+
+def test_past_risk_beats_the_staff_wide_rate(spark):
+    """On shifts that were open at two past moments, by log loss against what happened."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    lengths = {(r["employee_id"], r["dt_smena_start"]): r["length_seconds"] / 3600
+               for r in shift_jobs.shift_history_job(spark, root).collect() if r["length_seconds"]}
+
+    def loss(p, long_):
+        return -math.log(min(max(p if long_ else 1 - p, 1e-6), 1))
+
+    ours = staff = 0.0
+    for now in (dt.datetime(2026, 11, 13, 21, 30), dt.datetime(2026, 11, 17, 14, 18)):
+        past = [h >= 15 for (_, start), h in lengths.items() if start + dt.timedelta(hours=h) < now]
+        for r in jobs.long_shift_risk_model_job(spark, root, now).collect():
+            hours = lengths.get((r["employee_id"], r["dt_smena_start"]))
+            if r["age_h"] < 15 and hours:
+                ours += loss(r["p_long"], hours >= 15)
+                staff += loss(sum(past) / len(past), hours >= 15)
+    assert 0 < ours < staff
