@@ -77,6 +77,16 @@ def tag_runs(df: DataFrame, runs: Sequence[_dt.datetime], days: int, time_col: s
     return inside.withColumn(RUN, F.explode(mine))
 
 
+def rows_of_runs(df: DataFrame, who: DataFrame, days: int) -> DataFrame:
+    """Rows inside the window of each run that ``who`` names for their employee, one copy per run.
+
+    ``who`` holds ``as_of`` and ``employee_id``. Rows of other employees are never copied.
+    """
+    runs = who.groupBy("employee_id").agg(F.collect_set(RUN).alias("_runs"))
+    inside = F.filter("_runs", lambda a: F.col("dt").between(minus_days(a, days), a))
+    return df.join(runs, "employee_id").withColumn(RUN, F.explode(inside)).drop("_runs")
+
+
 def previous_event(events: DataFrame, rows: DataFrame | None = None,
                    bucket_seconds: int | None = DAY, by=(RUN, "employee_id")) -> DataFrame:
     """Add ``prev_dt``/``prev_is_in``: the employee's latest pass strictly before each row."""
@@ -128,8 +138,13 @@ def shift_starts(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
 def shift_intervals(turnstile: DataFrame, as_of=DEFAULT_AS_OF,
                     rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
     """Shifts of every employee in each run's window (end NULL when open)."""
+    return intervals_from_events(run_events(turnstile, as_of, rules), rules)
+
+
+def intervals_from_events(events: DataFrame, rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
+    """Shifts of the given passes, which carry the run they belong to."""
     # Several steps read these passes; writing them once reads the turnstile log once.
-    events = materialize(run_events(turnstile, as_of, rules), "passes")
+    events = materialize(events, "passes")
     return intervals_from(starts_from_events(events, rules), events, rules)
 
 
@@ -238,9 +253,13 @@ def open_long_shifts(open_: DataFrame, rollup: DataFrame,
 def recent_operation_counts(operations: DataFrame, dim_prodtype: DataFrame, as_of=DEFAULT_AS_OF,
                             rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
     """Operations per run, employee and type over the run's last ``operations_days`` days."""
-    ops = tag_runs(operations.select("employee_id", "prodtype_id", "dt")
-                   .where(F.col("employee_id").isNotNull()),
-                   as_runs(as_of), rules.operations_days)
+    return count_operations(tag_runs(operations.select("employee_id", "prodtype_id", "dt")
+                                     .where(F.col("employee_id").isNotNull()),
+                                     as_runs(as_of), rules.operations_days), dim_prodtype)
+
+
+def count_operations(ops: DataFrame, dim_prodtype: DataFrame) -> DataFrame:
+    """Operations per run, employee and type."""
     counts = ops.groupBy(RUN, "employee_id", "prodtype_id").agg(F.count(F.lit(1)).alias("qty_opers"))
     counts = lookup(counts, dim_prodtype, "prodtype_id", "prodtype_id",
                     {"ProdTypePart_id": "ProdTypePart_id"}, default=0)
@@ -258,6 +277,34 @@ def avg_shift_duration(intervals: DataFrame) -> DataFrame:
             .agg(F.bround(F.avg(shift_hours()), 0).cast("double").alias("avg_smena_duration")))
 
 
+def long_open_entries(turnstile: DataFrame, latest: dict,
+                      rules: ShiftRules = DEFAULT_SHIFT_RULES) -> DataFrame:
+    """``as_of, employee_id`` where the employee's last pass before the run is an entry of the
+    age of a long shift.
+
+    A shift is open only if it started with the employee's last pass, so all open long shifts
+    are among these. Each pass is looked at once for all runs, beside the next one.
+    """
+    known = {run: last for run, last in latest.items() if last is not None}
+    if not known:
+        return turnstile.select(F.col("dt").alias(RUN), "employee_id").limit(0)
+    oldest = min(known.values()) - _dt.timedelta(hours=rules.max_open_h + 1)
+    passes = (turnstile.where(F.col("dt").between(ts_literal(oldest), ts_literal(max(known)))
+                              & F.col("employee_id").isNotNull())
+              .groupBy("employee_id", "dt").agg(F.max(F.col("is_in") == 1).alias("entry")))
+    bucket = F.floor(epoch_seconds("dt") / F.lit(rules.bucket_seconds)).cast("long")
+    last = next_in_order(passes, ["employee_id"], ["dt"], bucket, {"dt": "next_dt"}).where(
+        F.col("entry") & (F.col("next_dt").isNull()
+                          | (hour_diff("dt", "next_dt") >= rules.min_open_h)))
+    runs = F.array(*[F.struct(ts_literal(run).alias("run"), ts_literal(end).alias("latest"))
+                     for run, end in known.items()])
+    long_open = F.filter(runs, lambda r: (
+        (F.col("dt") <= r["run"]) & (F.col("next_dt").isNull() | (F.col("next_dt") > r["run"]))
+        & hour_diff("dt", r["latest"]).between(rules.min_open_h, rules.max_open_h)))
+    return last.select(F.explode(long_open).alias("r"), "employee_id").select(
+        F.col("r.run").alias(RUN), "employee_id")
+
+
 REPORT_COLUMNS = ["employee_id", "office_id", "dt_smena_start", "parent2_dept_id", "prodtype_id",
                   "diff_h", "avg_smena_duration", "ProdTypePart_id", "qty_opers", "dt_last_load"]
 
@@ -269,20 +316,24 @@ def long_shift_report(turnstile: DataFrame, operations: DataFrame, rollup: DataF
     """One row per open long shift and operation type of its employee, per run.
 
     Employees without a closed shift are dropped; an employee without recent
-    operations gets one row of zeros. ``dt_last_load`` is the run time.
+    operations gets one row of zeros. ``dt_last_load`` is the run time. Passes and operations
+    are copied to a run only for employees who may have an open long shift then.
     """
     runs = as_runs(as_of)
     latest = latest if latest is not None else latest_pass_times(turnstile, runs)
+    days = rules.lookback_days
+    passes = turnstile.select("employee_id", "office_id", "dt", "is_in").where(
+        F.col("dt").between(minus_days(ts_literal(runs[0]), days), ts_literal(runs[-1])))
+    events = rows_of_runs(passes, long_open_entries(turnstile, latest, rules), days)
     # The intervals feed the flagged shifts, the employee filter and the
     # averages; a reliable checkpoint computes them once per batch of runs.
     ensure_checkpoint_dir(turnstile.sparkSession)
-    intervals = shift_intervals(turnstile, runs, rules).checkpoint()
+    intervals = intervals_from_events(events, rules).checkpoint()
     flagged = open_long_shifts(open_shifts(intervals, latest), rollup, rules)
     who = flagged.select(RUN, "employee_id").distinct()
-    ops = recent_operation_counts(operations.join(who.select("employee_id").distinct(),
-                                                  "employee_id", "left_semi"),
-                                  dim_prodtype, runs, rules).join(who, [RUN, "employee_id"],
-                                                                  "left_semi")
+    recent = operations.select("employee_id", "prodtype_id", "dt").where(F.col("dt").between(
+        minus_days(ts_literal(runs[0]), rules.operations_days), ts_literal(runs[-1])))
+    ops = count_operations(rows_of_runs(recent, who, rules.operations_days), dim_prodtype)
     avg = avg_shift_duration(intervals.join(who, [RUN, "employee_id"], "left_semi"))
     zero = F.lit(0).cast("long")
     out = (flagged.join(ops, [RUN, "employee_id"], "left")

@@ -61,3 +61,24 @@ def test_backfill_resumes_and_never_repeats(spark, odd):
     assert len(written_runs(spark, out)) == len(runs)
     assert_same_rows(read_snapshots(spark, out, LONG_SHIFT_REPORT), duck(odd),
                      _report_union_sql(runs))
+
+
+def test_report_copies_passes_only_where_a_shift_may_be_long(spark, odd, monkeypatch):
+    from stockyard.plans.shifts import shifts
+    copied = []
+    write = shifts.materialize
+
+    def counted(df, purpose):
+        out = write(df, purpose)
+        copied.append(out.count())
+        return out
+
+    monkeypatch.setattr(shifts, "materialize", counted)
+    runs = jobs.hourly_runs("2026-11-20 00:18:00", "2026-11-20 23:18:00")
+    report = jobs.long_shift_report_compute(spark, odd, runs)
+    texts = [r.strftime("%Y-%m-%d %H:%M:%S") for r in runs]
+    assert_same_rows(report, duck(odd), _report_union_sql(texts))
+    # Every run's whole window would be about 24 times the passes of two weeks.
+    passes = duck(odd).execute("SELECT count(*) FROM turnstile WHERE dt BETWEEN "
+                               "'2026-11-06 00:18:00' AND '2026-11-20 23:18:00'").fetchone()[0]
+    assert 0 < sum(copied) < 6 * passes
