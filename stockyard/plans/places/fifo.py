@@ -5,8 +5,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from stockyard.functions.time import epoch_seconds
 from stockyard.operators.ordered import max_before, sums_before
@@ -14,28 +17,39 @@ from stockyard.plans.places.flow import storage_stays
 from stockyard.session import materialize
 
 DAY = 86_400
-#: Arrival times are compared digit by digit, in base 8; 11 digits last until the year 2242.
-BITS, DIGITS = 3, 11
+#: Stays of a place are numbered by arrival. Numbers are compared digit by digit, in base 8.
+BITS = 3
+#: The last digits are compared together, in blocks of 512 stays.
+BLOCK_DIGITS = 3
+BLOCK = 1 << BITS * BLOCK_DIGITS
 #: Stands for the end of a stay that has not ended.
-OPEN = 1 << BITS * DIGITS
+OPEN = 1 << 33
 
 
-def _overtakings(stays: DataFrame) -> DataFrame:
-    """``mx, breaks``: pairs of stays in one place of which the later-begun one ended first.
+@F.pandas_udf(LongType())
+def _pairs_in_block(begin: pd.Series, end: pd.Series, n: pd.Series) -> pd.Series:
+    """Pairs of stays in each block of which the later-begun one ended first."""
+    return pd.Series([int(k @ ((b[:, None] < b) & (e[:, None] > e)) @ k)
+                      for b, e, k in zip(begin, end, n)], dtype="int64")
+
 
-    Two arrival times are in order if, at the first digit where they differ, the earlier one has
-    the smaller digit. So for each digit position, stays with equal leading digits form a group,
+def _pairs_between_blocks(numbered: DataFrame) -> DataFrame:
+    """``mx, breaks``: the same pairs among stays of different blocks of one place.
+
+    Two numbers are in order if, at the first digit where they differ, the earlier one has the
+    smaller digit. So for each digit position, stays with equal leading digits form a group,
     and running counts for each digit, from the latest end to the earliest, give the pairs
-    decided there. Every pair is counted once, without being formed: the work grows with the
-    number of stays, and a busy place is spread over groups and days.
+    decided there. Every pair is counted once, without being formed.
     """
     size = 1 << BITS
-    digit = F.expr(f"shiftright(begin, {BITS} * position) & {size - 1}")
-    counts = [F.count_if(F.col("digit") == d).alias(f"n{d}") for d in range(size)]
+    top = F.expr(f"cast((length(bin(size - 1)) - 1) div {BITS} AS int)")
+    digit = F.expr(f"shiftright(number, {BITS} * position) & {size - 1}")
+    counts = [F.sum(F.when(F.col("digit") == d, F.col("n")).otherwise(0)).alias(f"n{d}")
+              for d in range(size)]
     group = ["mx", "position", "leading"]
-    cells = (stays.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(DIGITS - 1))))
+    cells = (numbered.withColumn("position", F.explode(F.sequence(F.lit(BLOCK_DIGITS), top)))
              .withColumns({"digit": digit,
-                           "leading": F.expr(f"shiftright(begin, {BITS} * (position + 1))")})
+                           "leading": F.expr(f"shiftright(number, {BITS} * (position + 1))")})
              .groupBy(*group, (-F.col("end")).alias("back")).agg(*counts))
     outlasting = sums_before(cells, group, ["back"], F.floor(F.col("back") / DAY),
                              {f"n{d}": f"before{d}" for d in range(size - 1)})
@@ -44,6 +58,28 @@ def _overtakings(stays: DataFrame) -> DataFrame:
     return outlasting.groupBy("mx").agg(F.sum(reduce(add, pairs)).alias("breaks"))
 
 
+def _overtakings(stays: DataFrame) -> DataFrame:
+    """``mx, breaks``: pairs of stays in one place of which the later-begun one ended first.
+
+    Most places have few stays, which are compared in one block. Only the stays of places with
+    more are numbered and cut into blocks, so a busy place is spread over many tasks, and the
+    work grows with the number of stays. Stays with the same begin and end are one row.
+    """
+    spans = stays.groupBy("mx", "begin", "end").agg(F.count("*").alias("n"))
+    busy = spans.groupBy("mx").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK)
+    numbered = materialize(
+        sums_before(spans.join(busy, "mx").withColumn("one", F.lit(1)), ["mx"], ["begin", "end"],
+                    F.floor(F.col("begin") / DAY), {"one": "number"}).drop("one"), "numbered-stays")
+    block = F.expr(f"shiftright(number, {BITS * BLOCK_DIGITS})").alias("block")
+    columns = ["mx", "begin", "end", "n"]
+    near = (spans.join(busy, "mx", "left_anti").select(*columns, F.lit(0).cast("long").alias("block"))
+            .unionByName(numbered.select(*columns, block))
+            .groupBy("mx", "block").agg(*[F.collect_list(c).alias(c) for c in columns[1:]])
+            .select("mx", _pairs_in_block("begin", "end", "n").alias("breaks")))
+    return (near.unionByName(_pairs_between_blocks(numbered))
+            .groupBy("mx").agg(F.sum("breaks").alias("breaks")))
+
+
 def storage_fifo_breaks(item_places: DataFrame) -> DataFrame:
     """``mx, stays, departures, early_departures, breaks`` for every place that held an item.
 

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows, duck
 from stockyard.plans.orders.jobs import item_timeline_job
 from stockyard.plans.orders.statements import ITEM_TIMELINE_SQL
+from stockyard.plans.places import fifo
 from stockyard.plans.places.fifo import storage_fifo_breaks
 from stockyard.plans.places.jobs import storage_fifo_breaks_job
 from stockyard.plans.places.statements import STORAGE_FIFO_BREAKS_SQL
@@ -40,6 +41,34 @@ def test_fifo_breaks_of_nested_stays(spark):
     assert storage_fifo_breaks(df.limit(0)).count() == 0
 
 
+def test_fifo_breaks_of_busy_places(spark):
+    # Made-up stays: place 7 has several blocks of them, many with the same begin or end.
+    import numpy as np
+    draw = np.random.default_rng(5)
+    begin, length = draw.integers(0, 3000, 6000), draw.integers(1, 2000, 6000)
+    end = np.where(draw.random(6000) < 0.1, fifo.OPEN, begin + length)
+    place = np.where(np.arange(6000) < 5800, 7, 8)
+    stays = spark.createDataFrame(list(zip(place.tolist(), begin.tolist(), end.tolist())),
+                                  "mx long, begin long, end long")
+    want = {}
+    for mx in (7, 8):
+        b, e = begin[place == mx], end[place == mx]
+        want[mx] = int(((b[:, None] < b) & (e[:, None] > e)).sum())
+    assert dict(map(tuple, fifo._overtakings(stays).select("mx", "breaks").collect())) == want
+
+
+def test_fifo_breaks_do_not_copy_the_stays_of_small_places(spark, small):
+    stays = fifo.storage_stays(read_table(spark, small, "item_places")).selectExpr(
+        "mx", "unix_seconds(cast(dt AS timestamp)) AS begin",
+        "coalesce(unix_seconds(cast(next_dt AS timestamp)), 1L << 33) AS end")
+    numbered = []
+    write = fifo.materialize
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fifo, "materialize", lambda df, what: numbered.append(write(df, what)) or numbered[-1])
+        fifo._overtakings(stays.where("mx != 0")).collect()
+    assert [df.count() for df in numbered] == [0]
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_late_data_audit_equals_both_reports(spark, request, folder):
     root = request.getfixturevalue(folder)
