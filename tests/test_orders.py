@@ -50,6 +50,22 @@ def test_merged_increments_equal_the_snapshot(spark, request, folder):
     assert_same_rows(merge.current_state(spark, table), duck(root), ref.ORDER_POSITION_SNAPSHOT_SQL)
 
 
+def test_small_increments_do_not_rewrite_the_whole_state(spark, small):
+    log = read_table(spark, small, "order_log").where("is_marketplace = 1")
+    table = tempfile.mkdtemp(prefix="state-")
+    whole = spark.read.parquet(merge.merge_increment(spark, table, log)).count()
+    # Made-up changes: one position after the other gets a later status.
+    ids = sorted(r[0] for r in log.select("position_id").distinct().collect())[:2]
+    for i, position in enumerate(ids, 1):
+        change = log.where(F.col("position_id") == position).withColumns(
+            {"log_id": F.lit(1 << 60), "status_id": F.lit(77).cast("long")})
+        written = spark.read.parquet(merge.merge_increment(spark, table, change)).count()
+        assert written == i < whole
+    state = merge.current_state(spark, table)
+    assert state.count() == whole
+    assert sorted(r.position_id for r in state.where("status_id = 77").collect()) == ids
+
+
 def test_order_log_is_read_once(spark, small):
     plan = st.plan_order_stages(st.read_order_inputs(spark, small))
     assert "order_log" not in " ".join(plan.evidence.inputFiles() + plan.report.inputFiles())
