@@ -18,7 +18,6 @@ def idle_positions(inputs: OrderInputs, rules: StageRules = DEFAULT_RULES) -> Da
     every position look stuck.
     """
     plan = plan_order_stages(inputs, rules)
-    items = plan.active.select("item_id").distinct()
     # Reverse alphabetical order, so that the greatest struct has the first name.
     logs = {"order_log": inputs.order_log, "operations": inputs.operations,
             "item_states": inputs.item_states, "item_places": inputs.item_places}
@@ -30,10 +29,16 @@ def idle_positions(inputs: OrderInputs, rules: StageRules = DEFAULT_RULES) -> Da
         if name == "order_log":
             continue
         rows = log.where("isdeleted = 0") if name == "item_places" else log
-        latest = (rows.join(items, "item_id", "left_semi").groupBy("item_id")
-                  .agg(F.max("dt").alias("dt")).withColumn("log", F.lit(order[name])))
-        touched = latest if touched is None else touched.unionByName(latest)
-    by_item = touched.groupBy("item_id").agg(F.max(F.struct("dt", "log")).alias("item_last"))
+        rows = rows.select("item_id", *[(F.col("dt") if other == name else
+                                         F.lit(None).cast("timestamp_ntz")).alias(other)
+                                        for other in logs if other != "order_log"])
+        touched = rows if touched is None else touched.unionByName(rows)
+    # Plain maxima, one for each log, are kept in a hash table: no log is sorted, and what a
+    # task holds grows with its items and not with their rows.
+    by_item = touched.groupBy("item_id").agg(*[F.max(c).alias(c) for c in touched.columns[1:]])
+    by_item = by_item.select("item_id", F.greatest(*[
+        F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("dt"), F.lit(order[c]).alias("log")))
+        for c in touched.columns[1:]]).alias("item_last"))
     now = F.lit(ends.agg(F.max("dt")).first()[0]).cast("timestamp_ntz")
     last = F.greatest(F.struct("dt", F.lit(order["order_log"]).alias("log")), "item_last")
     return (plan.pwp.join(by_item, "item_id", "left")

@@ -306,16 +306,12 @@ class OrderStagePlan:
         self.snapshot = order_position_snapshot(inputs.order_log, rules)
         # Written once, so that all that follows reads the order log a single time.
         self.active = materialize(active_positions(self.snapshot, rules), "live-positions")
-        # Histories are cut to the items of live positions before they are grouped.
-        items = self.active.select("item_id").distinct()
-
-        def live(history: DataFrame) -> DataFrame:
-            return history.join(items, "item_id", "left_semi")
-
-        self.last_place = item_last_place(live(inputs.item_places))
+        # Histories are grouped before they meet the live positions: only one row per item and
+        # input split is then shuffled and sorted, and not every row of the history.
+        self.last_place = item_last_place(inputs.item_places)
         self.pwp = positions_with_place(self.active, self.last_place)
-        self.latest_state = item_latest_state(live(inputs.item_states))
-        self.op_times = operation_group_times(live(inputs.operations), rules)
+        self.latest_state = item_latest_state(inputs.item_states)
+        self.op_times = operation_group_times(inputs.operations, rules)
         self.evidence = item_stage_evidence(self.pwp, self.latest_state, self.last_place,
                                             inputs.dim_place, self.op_times,
                                             inputs.dim_place_rows)

@@ -66,6 +66,14 @@ def test_small_increments_do_not_rewrite_the_whole_state(spark, small):
     assert sorted(r.position_id for r in state.where("status_id = 77").collect()) == ids
 
 
+def test_histories_are_grouped_before_they_are_joined(spark, small, capsys):
+    # A join of whole histories would sort every row of them in its tasks.
+    jobs.idle_positions_job(spark, small).explain()
+    jobs.item_stage_evidence_job(spark, small).explain()
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and "LeftSemi" not in plans
+
+
 def test_order_log_is_read_once(spark, small):
     plan = st.plan_order_stages(st.read_order_inputs(spark, small))
     assert "order_log" not in " ".join(plan.evidence.inputFiles() + plan.report.inputFiles())
